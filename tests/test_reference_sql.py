@@ -29,3 +29,12 @@ def test_matches_reference_sql(spark, sf001, name):
     actual = getattr(entrypoints, name)(spark, sf001).toPandas()
     expected = _duck(sf001, STATEMENTS[name])
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    """The copy with NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    actual = getattr(entrypoints, name)(spark, odd).toPandas()
+    expected = _duck(odd, STATEMENTS[name])
+    assert_same_rows(actual, expected)
