@@ -3,6 +3,7 @@
 from aguacero.functions.calendar import (
     MONTH_NAMES,
     date_parts,
+    date_text,
     month_name_full,
     month_name_short,
     weekday_from_monday,
@@ -33,7 +34,7 @@ from aguacero.functions.rounding import (
 
 __all__ = [
     "EXACT", "HALF_AWAY", "HALF_EVEN", "MONTH_NAMES", "RAIN_CATEGORIES", "SEASONS",
-    "date_parts", "exact", "exact_extreme", "exact_mean", "exact_sum", "month_name_full",
+    "date_parts", "date_text", "exact", "exact_extreme", "exact_mean", "exact_sum", "month_name_full",
     "month_name_short", "nan_to_null", "positive_zero", "rain_category", "round2_even",
     "round2_half_away", "round_ratio", "season", "season_rank", "sunshine_hours",
     "weekday_from_monday", "weekday_from_sunday",

@@ -45,3 +45,8 @@ def date_parts(d: Column) -> dict[str, Column]:
         "month": F.month(d).cast("int"),
         "day": F.dayofmonth(d).cast("int"),
     }
+
+
+def date_text(d: Column) -> Column:
+    """ISO ``yyyy-MM-dd`` text of a date, for loading into text-typed targets; NULL stays NULL."""
+    return F.date_format(d, "yyyy-MM-dd")

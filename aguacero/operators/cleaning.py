@@ -26,6 +26,14 @@ _NULLS = "{}__nulls"
 _NON_NULL = "{}__non_null"
 
 
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Lower-case column names and turn each space into ``_``; colliding names are rejected."""
+    names = [c.lower().replace(" ", "_") for c in df.columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"column names collide once normalised: {df.columns}")
+    return df.toDF(*names)
+
+
 def drop_exact_duplicates(daily: DataFrame) -> DataFrame:
     """Each distinct row once; NULL equals NULL. Rows differing anywhere both stay."""
     return daily.distinct()
@@ -78,10 +86,11 @@ def clean_daily(daily: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     """Drop exact duplicates, then fill gaps with medians of the deduplicated rows.
 
     Rows made equal by filling stay separate; rows with a NULL date stay.
+    Column names are normalised last, as the cleaning step always has.
     """
     dedup = drop_exact_duplicates(daily)
     cols = _fill_columns(dedup, keys, columns)
-    return fill_from(dedup, group_medians(dedup, keys, cols, accuracy), keys, cols)
+    return normalize_column_names(fill_from(dedup, group_medians(dedup, keys, cols, accuracy), keys, cols))
 
 
 def approx_clean_daily(daily: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aguacero.sources.tables import DEFAULT_KEYS, STORED_MEASURES, stored_measures_clean
@@ -12,32 +12,34 @@ from aguacero.sources.tables import DEFAULT_KEYS, STORED_MEASURES, stored_measur
 CURRENT_COLUMNS = ("location_id", "date", *STORED_MEASURES, "run_id", "loaded_at")
 
 
-def latest_per_day(rows: DataFrame, order: Sequence[Column | str] = ("loaded_at", "run_id"),
+def latest_per_day(rows: DataFrame, order: Sequence[str] = ("loaded_at", "run_id"),
                    keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """One row per key and date: the greatest by ``order``, then by the six measures.
 
-    Measures compare in column order with NULL lowest. Taking the maximum of a
-    struct is associative, commutative and idempotent, so merging batches in any
-    split, in any order, or twice, gives the same result; it runs as a hash
-    aggregation with map-side combining.
+    Measures compare in column order with NULL lowest. Every column of ``rows``
+    is kept. Taking the maximum of a struct is associative, commutative and
+    idempotent, so merging batches in any split, in any order, or twice, gives
+    the same result; it runs as a hash aggregation with map-side combining, so a
+    location holding many rows is combined before the shuffle.
     """
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    values = [c for c in rows.columns if c not in (*keys, "date")]
     ranked = F.struct(
-        *[c.alias(f"__o{i}") for i, c in enumerate(order_cols)],
-        *[F.col(m).alias(m) for m in STORED_MEASURES],
-        F.col("run_id").alias("run_id"),
-        F.col("loaded_at").alias("loaded_at"),
+        *[F.col(o).alias(f"__o{i}") for i, o in enumerate(order)],
+        *[F.col(m).alias(f"__m{i}") for i, m in enumerate(STORED_MEASURES)],
+        *[F.col(c).alias(c) for c in values],
     )
     best = rows.groupBy(*keys, "date").agg(F.max(ranked).alias("__best"))
-    return best.select(
-        *keys, "date", *[F.col(f"__best.{m}").alias(m) for m in STORED_MEASURES],
-        F.col("__best.run_id").alias("run_id"), F.col("__best.loaded_at").alias("loaded_at"),
-    )
+    return best.select(*keys, "date", *[F.col(f"__best.{c}").alias(c) for c in values])
+
+
+def landed_rows(observations: DataFrame) -> DataFrame:
+    """Landed rows with NaN read as NULL and undated rows left out, in the current table's columns."""
+    return stored_measures_clean(observations).where(F.col("date").isNotNull()).select(*CURRENT_COLUMNS)
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Upsert a batch of landed rows into the current table (NULL dates excluded)."""
-    rows = stored_measures_clean(batch).where(F.col("date").isNotNull()).select(*CURRENT_COLUMNS)
+    rows = landed_rows(batch)
     if current is not None:
         rows = current.select(*CURRENT_COLUMNS).unionByName(rows)
     return latest_per_day(rows, keys=keys)

@@ -1,45 +1,54 @@
 """Upserts into the current daily table, and the resumable replay of runs.
 
 The current table holds one row per location and day: the latest landed value.
-Each merge writes a new committed version of the table (see
-:class:`~aguacero.plans.storage.VersionedTable`), so a merge never overwrites
-the folder it reads, and re-running a merge after a stop gives the same table.
+It is a :class:`~aguacero.plans.storage.LatestTable`, so an upsert writes only
+the batch (reduced to one row per location-day) and commits it; reading the
+table reduces the base and the committed batches. A batch applied twice, or a
+job restarted after a stop, leaves the same table.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aguacero.operators.history import CURRENT_COLUMNS, latest_per_day, merge_latest
-from aguacero.plans.storage import VersionedTable, join_path
-from aguacero.sources.tables import STORED_MEASURES, stored_measures_clean
+from aguacero.operators.history import CURRENT_COLUMNS, landed_rows, latest_per_day
+from aguacero.plans.storage import CommitLog, LatestTable, join_path
+from aguacero.sources.tables import STORED_MEASURES
 
 CURRENT_SCHEMA = T.StructType(
     [T.StructField("location_id", T.LongType()), T.StructField("date", T.DateType())]
     + [T.StructField(m, T.DoubleType()) for m in STORED_MEASURES]
     + [T.StructField("run_id", T.LongType()), T.StructField("loaded_at", T.TimestampType())]
 )
+# Replayed rows also carry the position of their run in the application order.
+REPLAY_SCHEMA = T.StructType(CURRENT_SCHEMA.fields + [T.StructField("apply_seq", T.LongType())])
 
 
-def current_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, join_path(folder, "current"), CURRENT_SCHEMA)
+def current_table(spark: SparkSession, folder: str) -> LatestTable:
+    """The current daily table kept under ``folder``: latest ``loaded_at``, then ``run_id``, wins."""
+    return LatestTable(spark, join_path(folder, "current"), CURRENT_SCHEMA,
+                       lambda rows: latest_per_day(rows, ("loaded_at", "run_id")))
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, folder: str, batch_name: str) -> DataFrame:
-    """Upsert one batch of landed rows; undated rows are set aside with a count.
+def merge_batch(spark: SparkSession, batch: DataFrame, folder: str, batch_name: str,
+                compact_after: int = 64) -> DataFrame:
+    """Upsert one batch of landed rows; undated rows are set aside.
 
-    The batch is merged into the committed table with the latest-value rule; the
-    undated rows of the batch are written to ``undated/<batch_name>``
-    (overwritten, so a repeated batch is not counted twice).
+    Undated rows of the batch go to ``undated/<batch_name>`` (overwritten, so a
+    repeated batch is not counted twice). After ``compact_after`` batches the
+    table is compacted into a new base. Returns the current table.
     """
     table = current_table(spark, folder)
-    undated = batch.where(F.col("date").isNull())
-    undated.write.mode("overwrite").parquet(join_path(folder, "undated", f"batch={batch_name}"))
-    merged = merge_latest(table.read(), batch)
-    table.commit(merged, batch=batch_name)
-    return table.read()
+    batch.where(F.col("date").isNull()).write.mode("overwrite").parquet(
+        join_path(folder, "undated", f"batch_{batch_name}"))
+    table.add(landed_rows(batch), batch_name)
+    if table.deltas_since_base() >= compact_after:
+        table.compact(batch_name)
+    return table.read().select(*CURRENT_COLUMNS)
 
 
 def incremental_merge(spark: SparkSession, observations: DataFrame, folder: str,
@@ -50,38 +59,72 @@ def incremental_merge(spark: SparkSession, observations: DataFrame, folder: str,
 
 def undated_count(spark: SparkSession, folder: str) -> int:
     """Rows set aside for having no date, over all merged batches."""
-    return int(spark.read.parquet(join_path(folder, "undated")).count())
+    return int(spark.read.parquet(join_path(folder, "undated", "*")).count())
 
 
 def successful_runs(fetch_runs: DataFrame) -> list[tuple]:
-    """Successful runs as ``(as_of, run_id)`` in application order (a small driver list)."""
+    """Successful runs as ``(as_of, run_id)`` in application order (one row per run)."""
     rows = fetch_runs.where(F.col("state") == "success").select("as_of", "run_id").collect()
     return sorted((r["as_of"], r["run_id"]) for r in rows)
 
 
+def _stage_runs(spark: SparkSession, observations: DataFrame, runs: list[tuple], folder: str) -> str:
+    """Write the successful runs' rows once, partitioned by application position.
+
+    The run list is a small driver-side table (one row per run) and is broadcast.
+    Rows are rebalanced by run before the write, so each run's partition is
+    written by a few tasks (large runs split across several) rather than by
+    every task. Staging is skipped when the same run list was staged before.
+    """
+    digest = hashlib.sha1(repr(runs).encode()).hexdigest()[:16]
+    path = join_path(folder, "staged", f"runs_{digest}")
+    log = CommitLog(spark, join_path(folder, "staged", "_commits"))
+    if any(r.get("digest") == digest for r in log.records()):
+        return path
+    order = spark.createDataFrame([(run_id, i + 1) for i, (_, run_id) in enumerate(runs)],
+                                  "run_id BIGINT, apply_seq BIGINT")
+    staged = landed_rows(observations).join(F.broadcast(order), "run_id")
+    staged.repartition("apply_seq").write.mode("overwrite").partitionBy("apply_seq").parquet(path)
+    log.append({"digest": digest})
+    return path
+
+
 def run_replay(spark: SparkSession, observations: DataFrame, fetch_runs: DataFrame, folder: str,
-               stop_after: int | None = None) -> DataFrame:
+               stop_after: int | None = None, compact_after: int = 64) -> DataFrame:
     """Apply successful runs in order of ``as_of`` then ``run_id``; resume after a stop.
 
-    Each run's rows upsert the table and the run is committed with the table
-    version, so a restart continues after the last committed run: no run is
-    applied twice or skipped. A row of a later-applied run always wins over an
-    earlier run's row; within a run the latest-value rule decides.
-    ``stop_after`` stops after that many runs (for a controlled interruption).
+    Each run's rows are committed as one delta carrying the run's position, so a
+    row of a later-applied run always wins over an earlier run's row and, within
+    a run, the latest-value rule decides. Progress is the commit log itself: a
+    restart continues after the last committed run, so no run is applied twice
+    or skipped. A step reads only its own run's staged partition.
+    ``stop_after`` stops after that many runs (a controlled interruption).
     """
-    table = VersionedTable(spark, join_path(folder, "replay"), CURRENT_SCHEMA)
-    last = table.last_commit()
-    done = (last["as_of"], last["run_id"]) if last else None
-    pending = [r for r in successful_runs(fetch_runs) if done is None or (str(r[0]), r[1]) > (done[0], done[1])]
-    rows = stored_measures_clean(observations).where(F.col("date").isNotNull()).select(*CURRENT_COLUMNS)
-    applied = 0
-    for as_of, run_id in pending:
-        if stop_after is not None and applied >= stop_after:
-            break
-        run_rows = rows.where(F.col("run_id") == F.lit(run_id)).select(
-            *CURRENT_COLUMNS, F.lit(1).alias("__rank"))
-        current = table.read().select(*CURRENT_COLUMNS, F.lit(0).alias("__rank"))
-        best = latest_per_day(current.unionByName(run_rows), order=("__rank", "loaded_at", "run_id"))
-        table.commit(best, as_of=str(as_of), run_id=run_id)
-        applied += 1
-    return table.read()
+    runs = successful_runs(fetch_runs)
+    table = LatestTable(spark, join_path(folder, "replay"), REPLAY_SCHEMA,
+                        lambda rows: latest_per_day(rows, ("apply_seq", "loaded_at", "run_id")))
+    done = set(table.committed("run_id"))
+    pending = [(i + 1, as_of, run_id) for i, (as_of, run_id) in enumerate(runs) if run_id not in done]
+    if pending and (stop_after is None or stop_after > 0):
+        staged = _stage_runs(spark, observations, runs, folder)
+        for applied, (seq, as_of, run_id) in enumerate(pending):
+            if stop_after is not None and applied >= stop_after:
+                break
+            rows = spark.read.schema(REPLAY_SCHEMA).parquet(join_path(staged, f"apply_seq={seq}")) \
+                if _has_rows(spark, staged, seq) else spark.createDataFrame([], REPLAY_SCHEMA)
+            table.add(rows.withColumn("apply_seq", F.lit(seq).cast("long")), f"{seq:08d}",
+                      run_id=run_id, as_of=str(as_of))
+            if table.deltas_since_base() >= compact_after:
+                table.compact(f"{seq:08d}")
+    return table.read().select(*CURRENT_COLUMNS)
+
+
+def _has_rows(spark: SparkSession, staged: str, seq: int) -> bool:
+    """Whether the staged folder has a partition for this run (a run may have landed nothing)."""
+    try:
+        spark.read.parquet(join_path(staged, f"apply_seq={seq}")).schema
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise

@@ -1,22 +1,26 @@
-"""Where jobs keep their outputs, and a versioned table with a commit log.
+"""Where jobs keep their outputs: a commit log and a latest-value table.
 
 Jobs write under a caller-given folder, normally a shared one that every
-executor can reach (the session's checkpoint folder on a cluster). A
-:class:`VersionedTable` writes each new state of a table to its own version
-folder and then appends a commit record; readers see only committed versions,
-so a job stopped between the two steps leaves the previous state intact and a
-restart simply writes the same version again. Because each version is a
-separate folder, a new state can be computed from the previous one without
-overwriting a path that is being read.
+executor can reach (the session's checkpoint folder on a cluster).
+
+:class:`LatestTable` keeps one row per key as a *base* plus *deltas*. Adding a
+batch writes only that batch, reduced to one row per key, as a delta and then
+appends a commit record; readers reduce the base and the committed deltas with
+the same latest-value rule. The rule (maximum of a struct) is associative,
+commutative and idempotent, so this merge-on-read gives exactly the table an
+in-place upsert would, a batch costs work in proportion to its own size rather
+than the table's, and a batch written twice (after a restart) changes nothing.
+:meth:`LatestTable.compact` folds the deltas into a new base. Uncommitted
+folders (a job stopped between writing and committing) are never read.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -32,47 +36,97 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
+def _missing_path(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
 @dataclass
-class VersionedTable:
-    """A Parquet table stored as numbered versions plus a commit log."""
+class CommitLog:
+    """Append-only JSON commit records under a folder, one small file per commit."""
+
+    spark: SparkSession
+    folder: str
+
+    def __post_init__(self) -> None:
+        self._cache: list[dict] | None = None
+
+    def records(self) -> list[dict]:
+        """All records in commit order (a short driver-side list, read once per log object)."""
+        if self._cache is not None:
+            return list(self._cache)
+        try:
+            rows = self.spark.read.schema("seq BIGINT, record STRING").json(join_path(self.folder, "c_*")).collect()
+        except Exception as exc:  # an absent log means nothing was committed yet
+            if _missing_path(exc):
+                rows = []
+            else:
+                raise
+        self._cache = [{"seq": r["seq"], **json.loads(r["record"])} for r in sorted(rows, key=lambda r: r["seq"])]
+        return list(self._cache)
+
+    def append(self, record: dict) -> int:
+        seq = max((r["seq"] for r in self.records()), default=0) + 1
+        row = self.spark.createDataFrame([(seq, json.dumps(record, default=str))], "seq BIGINT, record STRING")
+        row.coalesce(1).write.mode("overwrite").json(join_path(self.folder, f"c_{seq:010d}"))
+        self._cache = self.records() + [{"seq": seq, **json.loads(json.dumps(record, default=str))}]
+        return seq
+
+
+@dataclass
+class LatestTable:
+    """One row per key, kept as a compacted base plus committed deltas.
+
+    ``reduce`` turns any union of rows (base and deltas) into one row per key; it
+    must be associative, commutative and idempotent. ``schema`` lists the stored
+    columns, including any ordering column the rule reads.
+    """
 
     spark: SparkSession
     root: str
     schema: T.StructType
+    reduce: Callable[[DataFrame], DataFrame]
 
-    @property
-    def _log(self) -> str:
-        return join_path(self.root, "_commits")
+    def __post_init__(self) -> None:
+        self.log = CommitLog(self.spark, join_path(self.root, "_commits"))
 
-    def _version_path(self, version: int) -> str:
-        return join_path(self.root, f"v={version:08d}")
+    def _live(self) -> tuple[str | None, list[str]]:
+        base, deltas = None, []
+        for r in self.log.records():
+            if r["kind"] == "base":
+                base, deltas = r["path"], []
+            else:
+                deltas.append(r["path"])
+        return base, deltas
 
-    def last_commit(self) -> dict | None:
-        """The latest commit record, or None before the first commit."""
-        try:
-            log = self.spark.read.schema("version BIGINT, meta STRING").json(self._log)
-            row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        except Exception as exc:  # an absent log folder means no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        if not row:
-            return None
-        return {"version": row[0]["version"], **json.loads(row[0]["meta"] or "{}")}
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
 
     def read(self) -> DataFrame:
-        """The committed state; an empty frame before the first commit."""
-        last = self.last_commit()
-        if last is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(last["version"]))
-
-    def commit(self, df: DataFrame, **meta) -> int:
-        """Write ``df`` as the next version, then record the commit; returns the version."""
-        last = self.last_commit()
-        version = 1 if last is None else last["version"] + 1
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            self._version_path(version))
-        record = self.spark.createDataFrame([(version, json.dumps(meta, default=str))], "version BIGINT, meta STRING")
-        record.coalesce(1).write.mode("overwrite").json(join_path(self._log, f"v={version:08d}"))
-        return version
+        """The current table: the base and every committed delta, reduced."""
+        base, deltas = self._live()
+        paths = ([base] if base else []) + deltas
+        if not paths:
+            return self._empty()
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return self.reduce(rows) if deltas else rows
+
+    def add(self, batch: DataFrame, name: str, **meta) -> None:
+        """Commit one batch of rows (any number per key) as a reduced delta."""
+        path = join_path(self.root, "deltas", f"d_{name}")
+        self.reduce(batch).select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
+        self.log.append({"kind": "delta", "path": path, "name": name, **meta})
+
+    def compact(self, name: str) -> None:
+        """Fold every committed delta into a new base."""
+        path = join_path(self.root, "base", f"b_{name}")
+        self.read().select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
+        self.log.append({"kind": "base", "path": path, "name": name})
+
+    def deltas_since_base(self) -> int:
+        return len(self._live()[1])
+
+    def committed(self, key: str) -> list:
+        """Values of ``key`` in the metadata of committed deltas, in commit order."""
+        return [r[key] for r in self.log.records() if r["kind"] == "delta" and key in r]
+

@@ -143,3 +143,12 @@ def test_null_counts_and_log(spark):
     assert log == {"temperature_2m_mean": (1, 14.0), "precipitation_sum": (1, 1.0), "sunshine_hours": (1, 6.0)}
     counts = cleaning.null_counts(dirty_daily(spark)).collect()
     assert len(counts) == 6 and all(r.rows == 8 for r in counts)
+
+
+def test_column_names_normalised_and_collisions_rejected(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, 2.0)], "`Location Id` BIGINT, `Wind  Speed` DOUBLE")
+    assert cleaning.normalize_column_names(df).columns == ["location_id", "wind__speed"]
+    with pytest.raises(ValueError):
+        cleaning.normalize_column_names(spark.createDataFrame([(1, 2)], "`A b` INT, a_b INT"))

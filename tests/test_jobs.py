@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aguacero import entrypoints
 from aguacero.operators import cleaning, exploration, history
 from aguacero.plans import etl, merge, refresh
+from aguacero.plans.storage import LatestTable
 from aguacero.sources.sinks import TableMismatch, create_table, table_refresh
 from aguacero.sources.tables import daily_rows, read_table
 from aguacero.streaming import jobs as streams
@@ -43,6 +44,9 @@ def test_replay_resumes_after_a_stop(spark, sf0001, scratch):
     assert_same_rows(resumed.toPandas(), full.toPandas())
     again = merge.run_replay(spark, obs, runs, folder)
     assert_same_rows(again.toPandas(), full.toPandas())
+    log = LatestTable(spark, os.path.join(folder, "replay"), merge.REPLAY_SCHEMA, lambda d: d).log.records()
+    applied = [r["run_id"] for r in log if r["kind"] == "delta"]
+    assert applied == [run_id for _, run_id in merge.successful_runs(runs)]
 
 
 def test_table_refresh_is_idempotent_and_checks_columns(spark, sf0001, scratch):

@@ -100,3 +100,16 @@ def test_request_plan(spark):
     assert got[0].url == ("https://example.test/archive?latitude=38.118&longitude=-9.5&start_date=2020-01-01"
                           "&end_date=2024-06-01&daily=temperature_2m_max,temperature_2m_min,temperature_2m_mean,"
                           "precipitation_sum,wind_speed_10m_max,sunshine_duration&timezone=Europe/Madrid")
+
+
+def test_fetch_with_an_injected_transport(spark):
+    from aguacero.sources.fetch import fetch_payloads
+
+    # made-up responses standing in for the provider
+    def fake(url, timeout):
+        return (200, '{"daily": {}}') if "latitude=1.0" in url else (503, '{"error": true}')
+
+    reqs = spark.createDataFrame([(1, "https://example.test/a?latitude=1.0"), (2, "https://example.test/a?latitude=2.0")],
+                                 "location_id BIGINT, url STRING")
+    got = {r.location_id: (r.http_status, r.attempt, r.body) for r in fetch_payloads(reqs, fake, 2).collect()}
+    assert got == {1: (200, 1, '{"daily": {}}'), 2: (503, 1, '{"error": true}')}
