@@ -20,7 +20,7 @@ from aguacero.operators import cleaning, enrichment, exploration, history, model
 from aguacero.plans import etl, merge, refresh
 from aguacero.plans.storage import join_path, shared_folder
 from aguacero.sources import csv_text, payloads, requests, tables
-from aguacero.sources.tables import daily_rows, read_table
+from aguacero.sources.tables import daily_rows, read_table, spread
 from aguacero.streaming import jobs as streams
 
 BASE_URL = "https://archive.meteo-provider.test/v1/archive"
@@ -46,6 +46,14 @@ def _models(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
     return models.build_all(_daily(spark, sf_dir))
 
 
+def _payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spread(read_table(spark, sf_dir, "payloads"))
+
+
+def _csv_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spread(read_table(spark, sf_dir, "csv_files"))
+
+
 def _rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "quality_rules")
 
@@ -66,7 +74,7 @@ def _latest_as_of(spark: SparkSession, sf_dir: str):
 def _busiest_run(spark: SparkSession, sf_dir: str) -> int:
     """The run with the most successful responses (latest run on a tie)."""
     row = (
-        read_table(spark, sf_dir, "payloads").where(F.col("http_status") == 200)
+        _payloads(spark, sf_dir).where(F.col("http_status") == 200)
         .groupBy("run_id").count().orderBy(F.col("count").desc(), F.col("run_id").desc()).first()
     )
     return int(row["run_id"])
@@ -81,7 +89,7 @@ def sunshine_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def normalize_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return csv_text.normalize_names(read_table(spark, sf_dir, "csv_files"))
+    return csv_text.normalize_names(_csv_files(spark, sf_dir))
 
 
 def drop_exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -158,22 +166,22 @@ def profile_diff_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def etl_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return etl.etl_run(spark, read_table(spark, sf_dir, "payloads"), _busiest_run(spark, sf_dir),
+    return etl.etl_run(spark, _payloads(spark, sf_dir), _busiest_run(spark, sf_dir),
                        _folder(spark, sf_dir, "etl_run"))
 
 
 def scheduled_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return refresh.scheduled_refresh(spark, read_table(spark, sf_dir, "payloads"), _rules(spark, sf_dir),
+    return refresh.scheduled_refresh(spark, _payloads(spark, sf_dir), _rules(spark, sf_dir),
                                      _busiest_run(spark, sf_dir), _folder(spark, sf_dir, "scheduled_refresh"))
 
 
 def standalone_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return etl.standalone_transform(spark, read_table(spark, sf_dir, "csv_files"),
+    return etl.standalone_transform(spark, _csv_files(spark, sf_dir),
                                     _folder(spark, sf_dir, "standalone_transform"))
 
 
 def extract_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return etl.extract_landing(spark, read_table(spark, sf_dir, "payloads"), _busiest_run(spark, sf_dir),
+    return etl.extract_landing(spark, _payloads(spark, sf_dir), _busiest_run(spark, sf_dir),
                                _folder(spark, sf_dir, "extract_landing"))
 
 
@@ -224,17 +232,17 @@ def date_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    pl = read_table(spark, sf_dir, "payloads")
+    pl = _payloads(spark, sf_dir)
     return history.run_summary(read_table(spark, sf_dir, "fetch_runs"), pl, payloads.payload_validation(pl),
                                _obs(spark, sf_dir))
 
 
 def fetch_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return history.fetch_failures(read_table(spark, sf_dir, "payloads"))
+    return history.fetch_failures(_payloads(spark, sf_dir))
 
 
 def csv_header_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return csv_text.csv_header_audit(read_table(spark, sf_dir, "csv_files"))
+    return csv_text.csv_header_audit(_csv_files(spark, sf_dir))
 
 
 def request_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -242,15 +250,15 @@ def request_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def payload_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return payloads.payload_validation(read_table(spark, sf_dir, "payloads"))
+    return payloads.payload_validation(_payloads(spark, sf_dir))
 
 
 def payload_to_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return payloads.payload_to_rows(read_table(spark, sf_dir, "payloads"))
+    return payloads.payload_to_rows(_payloads(spark, sf_dir))
 
 
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return csv_text.csv_scan(read_table(spark, sf_dir, "csv_files"))
+    return csv_text.csv_scan(_csv_files(spark, sf_dir))
 
 
 def raw_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -107,24 +107,15 @@ def run_replay(spark: SparkSession, observations: DataFrame, fetch_runs: DataFra
     pending = [(i + 1, as_of, run_id) for i, (as_of, run_id) in enumerate(runs) if run_id not in done]
     if pending and (stop_after is None or stop_after > 0):
         staged = _stage_runs(spark, observations, runs, folder)
+        present = {r[0] for r in spark.read.parquet(staged).select("apply_seq").distinct().collect()}
         for applied, (seq, as_of, run_id) in enumerate(pending):
             if stop_after is not None and applied >= stop_after:
                 break
             rows = spark.read.schema(REPLAY_SCHEMA).parquet(join_path(staged, f"apply_seq={seq}")) \
-                if _has_rows(spark, staged, seq) else spark.createDataFrame([], REPLAY_SCHEMA)
+                if seq in present else spark.createDataFrame([], REPLAY_SCHEMA)
             table.add(rows.withColumn("apply_seq", F.lit(seq).cast("long")), f"{seq:08d}",
                       run_id=run_id, as_of=str(as_of))
             if table.deltas_since_base() >= compact_after:
                 table.compact(f"{seq:08d}")
     return table.read().select(*CURRENT_COLUMNS)
 
-
-def _has_rows(spark: SparkSession, staged: str, seq: int) -> bool:
-    """Whether the staged folder has a partition for this run (a run may have landed nothing)."""
-    try:
-        spark.read.parquet(join_path(staged, f"apply_seq={seq}")).schema
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise

@@ -1,10 +1,9 @@
 """Provider responses: validation with a rejection reason, and daily rows.
 
 A response body is a JSON object whose ``daily`` member holds seven parallel
-arrays. Parsing stays in the JVM: the body is read as a map of member texts, the
-``daily`` member again as a map, and each array as an array of element texts,
-from which lengths, dates and numbers are checked with higher-order functions.
-No Python runs per row, and a body is parsed once for both validation and rows.
+arrays. Parsing stays in the JVM (``from_json`` and higher-order functions for
+lengths, dates and numbers); no Python runs per row, and one parse serves both
+validation and rows.
 """
 
 from __future__ import annotations
@@ -29,57 +28,91 @@ def _arr(name: str) -> str:
 
 
 def _bad_date(t: Column) -> Column:
-    return t.isNull() | ~t.rlike(_DATE_TEXT) | F.try_to_date(t, "yyyy-MM-dd").isNull()
+    """Not a ``yyyy-MM-dd`` text naming a real calendar day (the pattern makes the cast strict)."""
+    return t.isNull() | ~t.rlike(_DATE_TEXT) | t.try_cast("date").isNull()
 
 
 def _bad_number(e: Column) -> Column:
     return e.isNotNull() & e.try_cast("double").isNull()
 
 
-def parse_bodies(payloads: DataFrame) -> DataFrame:
-    """Add ``reason`` (NULL when accepted) and the parsed arrays to each response.
+_FAST_SCHEMA = (
+    "struct<daily: struct<time: array<string>, "
+    + ", ".join(f"{m}: array<double>" for m in STORED_MEASURES)
+    + ">, __corrupt: string>"
+)
+
 
-    Only responses with HTTP status 200 are considered. Measure arrays are parsed
-    as element texts: a JSON string element keeps its quotes in the member text,
-    so any quote in a measure array marks a non-number.
+def _slow_path(body: Column) -> Column:
+    """Reason and arrays of a body the typed parse could not accept, member by member.
+
+    The body is read as a map of member texts and ``daily`` again as a map, so
+    each failure can be named. Measure arrays are read as element texts: a JSON
+    string element keeps its quotes in the member text, so any quote in a
+    measure array marks a non-number (a NaN token is written back quoted too).
     """
-    ok = payloads.where(F.col("http_status") == 200)
-    top = F.from_json(F.col("body"), "map<string,string>")
+    top = F.from_json(body, "map<string,string>")
     daily = F.from_json(top.getItem("daily"), "map<string,string>")
     raw = {n: daily.getItem(n) for n in DAILY_ARRAYS}
-    staged = ok.select(
-        "payload_id", "run_id", "location_id",
-        F.col("body").isNull().alias("__body_null"),
-        top.isNull().alias("__not_json"),
-        daily.isNull().alias("__no_daily"),
-        *[raw[n].alias(f"__raw_{n}") for n in DAILY_ARRAYS],
-    )
-    parsed = staged.select(
-        "*",
-        *[F.from_json(F.col(f"__raw_{n}"), "array<string>").alias(_arr(n)) for n in DAILY_ARRAYS],
-    )
-    arrays = [F.col(_arr(n)) for n in DAILY_ARRAYS]
+    arrays = {n: F.from_json(raw[n], "array<string>") for n in DAILY_ARRAYS}
     missing = F.lit(False)
-    for a in arrays:
+    for a in arrays.values():
         missing = missing | a.isNull()
-    sizes = [F.size(a) for a in arrays]
+    sizes = [F.size(arrays[n]) for n in DAILY_ARRAYS]
     mismatch = F.lit(False)
-    for s in sizes[1:]:
-        mismatch = mismatch | (s != sizes[0])
+    for size in sizes[1:]:
+        mismatch = mismatch | (size != sizes[0])
     bad_value = F.lit(False)
     for n in STORED_MEASURES:
-        bad_value = bad_value | F.col(f"__raw_{n}").contains('"') | F.exists(F.col(_arr(n)), _bad_number)
+        bad_value = bad_value | raw[n].contains('"') | F.exists(arrays[n], _bad_number)
     reason = (
-        F.when(F.col("__body_null"), F.lit(REASONS[0]))
-        .when(F.col("__not_json"), F.lit(REASONS[1]))
-        .when(F.col("__no_daily"), F.lit(REASONS[2]))
+        F.when(body.isNull(), F.lit(REASONS[0]))
+        .when(top.isNull(), F.lit(REASONS[1]))
+        .when(daily.isNull(), F.lit(REASONS[2]))
         .when(missing, F.lit(REASONS[3]))
         .when(mismatch, F.lit(REASONS[4]))
-        .when(F.exists(F.col(_arr("time")), _bad_date), F.lit(REASONS[5]))
+        .when(F.exists(arrays["time"], _bad_date), F.lit(REASONS[5]))
         .when(bad_value, F.lit(REASONS[6]))
     )
-    return parsed.select("payload_id", "run_id", "location_id", reason.alias("reason"),
-                         *[F.col(_arr(n)) for n in DAILY_ARRAYS])
+    return F.struct(
+        reason.alias("reason"),
+        arrays["time"].alias("time"),
+        *[F.transform(arrays[m], lambda e: e.try_cast("double")).alias(m) for m in STORED_MEASURES],
+    )
+
+
+def parse_bodies(payloads: DataFrame) -> DataFrame:
+    """Add ``reason`` (NULL when accepted) and the parsed arrays to each response.
+
+    Only responses with HTTP status 200 are considered. Each body is parsed once
+    with the expected types; a body that parses cleanly, holds all seven arrays
+    with equal lengths, real dates and no NaN is accepted at once. Only the
+    others (a few percent) take the slower member-by-member path that names the
+    first failing reason, so the cost is one typed parse per response.
+    """
+    ok = payloads.where(F.col("http_status") == 200)
+    fast = F.from_json(F.col("body"), _FAST_SCHEMA, {"columnNameOfCorruptRecord": "__corrupt"})
+    staged = ok.select("payload_id", "run_id", "location_id", "body", fast.alias("__f"))
+    arrays = {n: F.col(f"__f.daily.{n}") for n in DAILY_ARRAYS}
+    accepted = F.col("body").isNotNull() & F.col("__f.__corrupt").isNull() & F.col("__f.daily").isNotNull()
+    for a in arrays.values():
+        accepted = accepted & a.isNotNull()
+    for n in STORED_MEASURES:
+        has_nan = F.coalesce(F.array_contains(arrays[n], F.lit(float("nan"))), F.lit(False))
+        accepted = accepted & (F.size(arrays[n]) == F.size(arrays["time"])) & ~has_nan
+    accepted = F.coalesce(accepted & ~F.exists(arrays["time"], _bad_date), F.lit(False))
+    checked = staged.select(
+        "payload_id", "run_id", "location_id", "__f", accepted.alias("__fast"), "body",
+    ).select(
+        "payload_id", "run_id", "location_id", "__f", "__fast",
+        F.when(~F.col("__fast"), _slow_path(F.col("body"))).alias("__s"),
+    )
+    pick = {n: F.when(F.col("__fast"), F.col(f"__f.daily.{n}")).otherwise(F.col(f"__s.{n}")) for n in DAILY_ARRAYS}
+    return checked.select(
+        "payload_id", "run_id", "location_id",
+        F.when(F.col("__fast"), F.lit(None).cast("string")).otherwise(F.col("__s.reason")).alias("reason"),
+        *[pick[n].alias(_arr(n)) for n in DAILY_ARRAYS],
+    )
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -100,8 +133,8 @@ def rows_from_parsed(parsed: DataFrame) -> DataFrame:
         "payload_id",
         "location_id",
         F.to_date("time", "yyyy-MM-dd").alias("date"),
-        *[nan_to_null(F.col(m).try_cast("double")).alias(m) for m in MEASURES],
-        sunshine_hours(F.col("sunshine_duration").try_cast("double")).alias("sunshine_hours"),
+        *[nan_to_null(m).alias(m) for m in MEASURES],
+        sunshine_hours("sunshine_duration").alias("sunshine_hours"),
     )
 
 

@@ -57,3 +57,18 @@ def distinct_sunshine_hours(observations: DataFrame) -> DataFrame:
         .distinct()
         .select("sunshine_duration", sunshine_hours("sunshine_duration").alias("sunshine_hours"))
     )
+
+
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Spread rows over the cluster's cores when they arrive in fewer partitions.
+
+    Heavy per-row work (parsing response bodies or file texts) on a table whose
+    files are small on disk would otherwise run in one or two tasks. Inputs that
+    already have enough partitions are left as they are, so large landings are
+    not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = cores * per_core
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
