@@ -111,10 +111,11 @@ def run_replay(spark: SparkSession, observations: DataFrame, fetch_runs: DataFra
         for applied, (seq, as_of, run_id) in enumerate(pending):
             if stop_after is not None and applied >= stop_after:
                 break
-            rows = spark.read.schema(REPLAY_SCHEMA).parquet(join_path(staged, f"apply_seq={seq}")) \
-                if seq in present else spark.createDataFrame([], REPLAY_SCHEMA)
-            table.add(rows.withColumn("apply_seq", F.lit(seq).cast("long")), f"{seq:08d}",
-                      run_id=run_id, as_of=str(as_of))
+            if seq in present:
+                table.add_folder(join_path(staged, f"apply_seq={seq}"), f"{seq:08d}", base_path=staged,
+                                 run_id=run_id, as_of=str(as_of))
+            else:
+                table.add(spark.createDataFrame([], REPLAY_SCHEMA), f"{seq:08d}", run_id=run_id, as_of=str(as_of))
             if table.deltas_since_base() >= compact_after:
                 table.compact(f"{seq:08d}")
     return table.read().select(*CURRENT_COLUMNS)

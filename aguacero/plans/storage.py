@@ -17,6 +17,7 @@ folders (a job stopped between writing and committing) are never read.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -41,35 +42,71 @@ def _missing_path(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
+def _local_dir(path: str) -> str | None:
+    """The filesystem path of a ``file:`` or plain path, or None for other stores."""
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" not in path and path.startswith("/"):
+        return path
+    return None
+
+
 @dataclass
 class CommitLog:
-    """Append-only JSON commit records under a folder, one small file per commit."""
+    """Append-only JSON commit records under a folder, one small record per commit.
+
+    On a local filesystem the driver writes each record itself (write to a
+    temporary name, then an atomic rename); on any other store a record is a
+    one-row JSON dataset written by Spark. Either way a record is visible only
+    once complete.
+    """
 
     spark: SparkSession
     folder: str
 
     def __post_init__(self) -> None:
         self._cache: list[dict] | None = None
-
-    def records(self) -> list[dict]:
-        """All records in commit order (a short driver-side list, read once per log object)."""
-        if self._cache is not None:
-            return list(self._cache)
+        self._local = _local_dir(self.folder)
+
+    def _read_all(self) -> list[tuple[int, str]]:
+        if self._local is not None:
+            if not os.path.isdir(self._local):
+                return []
+            out = []
+            for name in os.listdir(self._local):
+                if name.startswith("c_") and name.endswith(".json"):
+                    with open(os.path.join(self._local, name), encoding="utf-8") as f:
+                        row = json.load(f)
+                    out.append((row["seq"], row["record"]))
+            return out
         try:
             rows = self.spark.read.schema("seq BIGINT, record STRING").json(join_path(self.folder, "c_*")).collect()
         except Exception as exc:  # an absent log means nothing was committed yet
             if _missing_path(exc):
-                rows = []
-            else:
-                raise
-        self._cache = [{"seq": r["seq"], **json.loads(r["record"])} for r in sorted(rows, key=lambda r: r["seq"])]
+                return []
+            raise
+        return [(r["seq"], r["record"]) for r in rows]
+
+    def records(self) -> list[dict]:
+        """All records in commit order (a short driver-side list, read once per log object)."""
+        if self._cache is None:
+            self._cache = [{"seq": seq, **json.loads(rec)} for seq, rec in sorted(self._read_all())]
         return list(self._cache)
 
     def append(self, record: dict) -> int:
         seq = max((r["seq"] for r in self.records()), default=0) + 1
-        row = self.spark.createDataFrame([(seq, json.dumps(record, default=str))], "seq BIGINT, record STRING")
-        row.coalesce(1).write.mode("overwrite").json(join_path(self.folder, f"c_{seq:010d}"))
-        self._cache = self.records() + [{"seq": seq, **json.loads(json.dumps(record, default=str))}]
+        text = json.dumps(record, default=str)
+        if self._local is not None:
+            os.makedirs(self._local, exist_ok=True)
+            final = os.path.join(self._local, f"c_{seq:010d}.json")
+            tmp = os.path.join(self._local, f".c_{seq:010d}.json.tmp")
+            with open(tmp, "w", encoding="utf-8") as f:
+                json.dump({"seq": seq, "record": text}, f)
+            os.replace(tmp, final)
+        else:
+            row = self.spark.createDataFrame([(seq, text)], "seq BIGINT, record STRING")
+            row.coalesce(1).write.mode("overwrite").json(join_path(self.folder, f"c_{seq:010d}"))
+        self._cache = self.records() + [{"seq": seq, **json.loads(text)}]
         return seq
 
 
@@ -90,25 +127,42 @@ class LatestTable:
     def __post_init__(self) -> None:
         self.log = CommitLog(self.spark, join_path(self.root, "_commits"))
 
-    def _live(self) -> tuple[str | None, list[str]]:
+    def _live(self) -> tuple[dict | None, list[dict]]:
         base, deltas = None, []
         for r in self.log.records():
             if r["kind"] == "base":
-                base, deltas = r["path"], []
+                base, deltas = r, []
             else:
-                deltas.append(r["path"])
+                deltas.append(r)
         return base, deltas
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
+    def _scan(self, records: list[dict]) -> DataFrame | None:
+        """Rows of committed folders; folders of a partitioned dataset are read with its base path."""
+        groups: dict[str | None, list[str]] = {}
+        for r in records:
+            groups.setdefault(r.get("base_path"), []).append(r["path"])
+        parts = []
+        for base_path, paths in groups.items():
+            reader = self.spark.read.schema(self.schema)
+            if base_path:
+                reader = reader.option("basePath", base_path)
+            parts.append(reader.parquet(*paths))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def read(self) -> DataFrame:
         """The current table: the base and every committed delta, reduced."""
         base, deltas = self._live()
-        paths = ([base] if base else []) + deltas
-        if not paths:
+        rows = self._scan(([base] if base else []) + deltas)
+        if rows is None:
             return self._empty()
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
         return self.reduce(rows) if deltas else rows
 
     def add(self, batch: DataFrame, name: str, **meta) -> None:
@@ -117,6 +171,14 @@ class LatestTable:
         self.reduce(batch).select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
         self.log.append({"kind": "delta", "path": path, "name": name, **meta})
 
+    def add_folder(self, path: str, name: str, base_path: str | None = None, **meta) -> None:
+        """Commit an existing, immutable folder of rows as a delta, without copying it.
+
+        ``base_path`` names the root of a partitioned dataset the folder belongs
+        to, so its partition values are read back as columns.
+        """
+        self.log.append({"kind": "delta", "path": path, "base_path": base_path, "name": name, **meta})
+
     def compact(self, name: str) -> None:
         """Fold every committed delta into a new base."""
         path = join_path(self.root, "base", f"b_{name}")

@@ -199,3 +199,15 @@ def test_create_table_then_refresh(spark, scratch):
     assert table_refresh(spark, df, "t_small_test") == 1
     assert table_refresh(spark, df, "t_small_test") == 1
     assert spark.table("t_small_test").count() == 1
+
+
+def test_commit_log_through_spark_writer(spark, scratch):
+    from aguacero.plans.storage import CommitLog
+
+    log = CommitLog(spark, os.path.join(scratch, "log"))
+    log._local = None  # the path taken on shared stores such as HDFS or object storage
+    log.append({"kind": "delta", "path": "a"})
+    log.append({"kind": "base", "path": "b"})
+    again = CommitLog(spark, os.path.join(scratch, "log"))
+    again._local = None
+    assert [(r["seq"], r["kind"]) for r in again.records()] == [(1, "delta"), (2, "base")]
