@@ -8,10 +8,11 @@ overwrite their previous contents, so re-running a job leaves one copy.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,24 +80,41 @@ def _persist_frame(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def land_payloads(spark: SparkSession, payloads: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+@dataclass
+class Landing:
+    """Landed rows read back from the raw CSV folder, the quarantine and their counts."""
+
+    rows: DataFrame
+    quarantine: DataFrame
+    rows_landed: int
+    rejected: int
+
+
+def _counted_write(df: DataFrame, write) -> int:
+    """Run ``write`` on ``df`` and return its row count, observed during the write."""
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
+    write(df.observe(obs, F.count(F.lit(1)).alias("n")))
+    return int(obs.get["n"])
+
+
+def land_payloads(spark: SparkSession, payloads: DataFrame, folder: str) -> Landing:
     """Validate responses, quarantine rejections and land accepted rows as a CSV folder.
 
     Bodies are parsed once: the parsed arrays are stored, then rejections and rows
-    are both taken from the stored result. Returns (landed rows read back by
-    header name, quarantine).
+    are both taken from the stored result and counted while they are written.
     """
     parsed = _persist_frame(spark, parse_bodies(payloads), join_path(folder, "_parsed"))
-    quarantine = _persist_frame(spark, rejected(parsed), join_path(folder, "quarantine"))
-    write_csv(rows_from_parsed(parsed), join_path(folder, "raw_csv"))
-    return read_csv(spark, join_path(folder, "raw_csv"), LANDED_SCHEMA), quarantine
+    quarantine_path = join_path(folder, "quarantine")
+    rejected_n = _counted_write(rejected(parsed), lambda d: d.write.mode("overwrite").parquet(quarantine_path))
+    landed_n = _counted_write(rows_from_parsed(parsed), lambda d: write_csv(d, join_path(folder, "raw_csv")))
+    return Landing(read_csv(spark, join_path(folder, "raw_csv"), LANDED_SCHEMA), spark.read.parquet(quarantine_path),
+                   landed_n, rejected_n)
 
 
 def extract_landing(spark: SparkSession, payloads: DataFrame, run_id: int, folder: str) -> DataFrame:
     """Land one run's accepted responses as the raw CSV dataset and read it back."""
     run = payloads.where(F.col("run_id") == F.lit(run_id))
-    landed, _ = land_payloads(spark, run, folder)
-    return landed
+    return land_payloads(spark, run, folder).rows
 
 
 def summarise(daily: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -105,10 +123,6 @@ def summarise(daily: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> tuple[Dat
     return enriched, monthly_summary(enriched, keys), seasonal_summary(enriched, keys)
 
 
-def _count(df: DataFrame) -> int:
-    return int(df.count())
-
-
 def etl_run(spark: SparkSession, payloads: DataFrame, run_id: int, folder: str,
             tables: Tables | None = None) -> DataFrame:
     """Parse one run's responses, clean, enrich, summarise and publish three tables.
@@ -121,9 +135,8 @@ def etl_run(spark: SparkSession, payloads: DataFrame, run_id: int, folder: str,
     """
     tables = tables or Tables(join_path(folder, "warehouse"))
     tables.create(spark)
-    landed, quarantine = land_payloads(spark, payloads.where(F.col("run_id") == F.lit(run_id)),
-                                       join_path(folder, "landing"))
-    daily = landed.drop("payload_id")
+    landing = land_payloads(spark, payloads.where(F.col("run_id") == F.lit(run_id)), join_path(folder, "landing"))
+    daily = landing.rows.drop("payload_id")
     enriched = enrich_daily(clean_daily(daily))
     daily_name, monthly_name, seasonal_name = tables.names()
     daily_rows = table_refresh(spark, enriched, daily_name)
@@ -131,9 +144,9 @@ def etl_run(spark: SparkSession, payloads: DataFrame, run_id: int, folder: str,
     published = published.toDF(*[c.lower() for c in published.columns])
     monthly_rows = table_refresh(spark, monthly_summary(published, ordered=False), monthly_name)
     seasonal_rows = table_refresh(spark, seasonal_summary(published, ordered=False), seasonal_name)
-    rows_read = _count(daily)
+    rows_read = landing.rows_landed
     audit = spark.createDataFrame(
-        [(run_id, "rejected_payloads", _count(quarantine)),
+        [(run_id, "rejected_payloads", landing.rejected),
          (run_id, "rows_read", rows_read),
          (run_id, "rows_removed", rows_read - daily_rows),
          (run_id, daily_name, daily_rows),

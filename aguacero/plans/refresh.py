@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from aguacero.operators.models import INTERMEDIATE, MONTHLY_MART, SEASONAL_MART, STAGING, build_all
 from aguacero.operators.quality import quality_report
-from aguacero.plans.etl import Tables, etl_run, summarise
+from aguacero.operators.cleaning import clean_daily
+from aguacero.operators.enrichment import enrich_daily
+from aguacero.operators.summaries import monthly_summary, seasonal_summary
+from aguacero.plans.etl import Tables, etl_run
 from aguacero.plans.storage import join_path
-from aguacero.sources.sinks import create_table, ensure_database, publish_tables, table_refresh
+from aguacero.sources.sinks import create_table, ensure_database, table_refresh
 from aguacero.sources.tables import DEFAULT_KEYS
 
 
@@ -60,11 +63,19 @@ def models_from_catalog(spark: SparkSession, objects: dict[str, tuple[str, str]]
 
 
 def publish(spark: SparkSession, daily: DataFrame, tables: Tables) -> DataFrame:
-    """Clean, enrich and summarise, then refresh daily, monthly and seasonal tables in order."""
+    """Clean and enrich, then refresh the daily, monthly and seasonal tables in that order.
+
+    The summaries are computed from the daily table just published, so cleaning
+    runs once. A failed load raises and stops the later loads.
+    """
     tables.create(spark)
-    enriched, monthly, seasonal = summarise(daily)
     names = tables.names()
-    return publish_tables(spark, [(names[0], enriched), (names[1], monthly), (names[2], seasonal)])
+    loaded = [(names[0], table_refresh(spark, enrich_daily(clean_daily(daily)), names[0]))]
+    published = spark.table(names[0])
+    published = published.toDF(*[c.lower() for c in published.columns])
+    loaded.append((names[1], table_refresh(spark, monthly_summary(published, ordered=False), names[1])))
+    loaded.append((names[2], table_refresh(spark, seasonal_summary(published, ordered=False), names[2])))
+    return spark.createDataFrame(loaded, "table_name STRING, rows_loaded BIGINT")
 
 
 def refresh_table(spark: SparkSession, df: DataFrame, table: str, location: str, times: int = 2) -> DataFrame:

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aguacero.sources.tables import STORED_MEASURES
 
 
+def coordinate_text(c: Column) -> Column:
+    """Shortest decimal text of a double; tiny values are written without an exponent."""
+    plain = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", "")
+    return F.when((F.abs(c) < 1e-3) & (c != 0), plain).otherwise(c.cast("string"))
+
+
 def request_plan(locations: DataFrame, as_of: dt.date | str, base_url: str) -> DataFrame:
     """One archive request per active, located place whose history has started.
 
@@ -25,8 +31,8 @@ def request_plan(locations: DataFrame, as_of: dt.date | str, base_url: str) -> D
         & (F.col("start_date") <= end)
     )
     url = F.concat(
-        F.lit(base_url + "?latitude="), F.col("latitude").cast("string"),
-        F.lit("&longitude="), F.col("longitude").cast("string"),
+        F.lit(base_url + "?latitude="), coordinate_text(F.col("latitude")),
+        F.lit("&longitude="), coordinate_text(F.col("longitude")),
         F.lit("&start_date="), F.date_format("start_date", "yyyy-MM-dd"),
         F.lit("&end_date="), F.date_format(end, "yyyy-MM-dd"),
         F.lit("&daily=" + ",".join(STORED_MEASURES) + "&timezone="), F.col("timezone"),

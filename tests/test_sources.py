@@ -113,3 +113,9 @@ def test_fetch_with_an_injected_transport(spark):
                                  "location_id BIGINT, url STRING")
     got = {r.location_id: (r.http_status, r.attempt, r.body) for r in fetch_payloads(reqs, fake, 2).collect()}
     assert got == {1: (200, 1, '{"daily": {}}'), 2: (503, 1, '{"error": true}')}
+
+
+def test_coordinate_text(spark):
+    df = spark.createDataFrame([(38.118,), (-11.18,), (0.0005,), (10.0,), (0.0,)], "x double")
+    got = [r[0] for r in df.select(requests.coordinate_text(F.col("x"))).collect()]
+    assert got == ["38.118", "-11.18", "0.0005", "10.0", "0.0"]
