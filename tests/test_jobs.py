@@ -211,3 +211,36 @@ def test_commit_log_through_spark_writer(spark, scratch):
     again = CommitLog(spark, os.path.join(scratch, "log"))
     again._local = None
     assert [(r["seq"], r["kind"]) for r in again.records()] == [(1, "delta"), (2, "base")]
+
+
+def test_streams_resume_from_checkpoint_as_files_arrive(spark, sf0001, scratch):
+    """First run sees one file, a restart sees the rest: nothing lost, nothing repeated."""
+    import shutil
+
+    full_src = os.path.join(scratch, "all")
+    schema = _split_table(spark, sf0001, "payloads", full_src, parts=3)
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    shutil.copy(os.path.join(full_src, "payloads_0.parquet"), src)
+    out = os.path.join(scratch, "out")
+    streams.stream_payload_parse(spark, streams.file_stream(spark, src, "payloads", schema, 1), out)
+    for i in (1, 2):
+        shutil.copy(os.path.join(full_src, f"payloads_{i}.parquet"), src)
+    got = streams.stream_payload_parse(spark, streams.file_stream(spark, src, "payloads", schema, 1), out)
+    expected = entrypoints.payload_to_rows(spark, sf0001)
+    assert_same_rows(got.select(*expected.columns).toPandas(), expected.toPandas())
+
+
+def test_monthly_stream_resumes_with_late_rows(spark, sf0001, scratch):
+    import shutil
+
+    full_src = os.path.join(scratch, "all")
+    schema = _split_table(spark, sf0001, "observations", full_src, parts=2)
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    shutil.copy(os.path.join(full_src, "observations_1.parquet"), src)
+    out = os.path.join(scratch, "out")
+    streams.stream_monthly_summary(spark, streams.file_stream(spark, src, "observations", schema, 1), out)
+    shutil.copy(os.path.join(full_src, "observations_0.parquet"), src)
+    got = streams.stream_monthly_summary(spark, streams.file_stream(spark, src, "observations", schema, 1), out)
+    assert_same_rows(got.toPandas(), entrypoints.monthly_mart(spark, sf0001).toPandas())
