@@ -361,3 +361,11 @@ def yearly_precipitation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summaries.yearly_precipitation(_enriched(spark, sf_dir))
 
 
+
+
+def monthly_anomaly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return summaries.monthly_anomaly(_enriched(spark, sf_dir))
+
+
+def payload_rejections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return history.payload_rejections(payloads.payload_validation(_payloads(spark, sf_dir)))

@@ -151,3 +151,10 @@ def run_summary(fetch_runs: DataFrame, payloads: DataFrame, rejected: DataFrame,
         *[F.coalesce(c, zero).alias(c) for c in ("payloads", "ok_payloads", "rejected", "observation_rows",
                                                  "locations")],
     )
+
+
+def payload_rejections(rejected: DataFrame) -> DataFrame:
+    """Per run and rejection reason: rejected responses and the locations they concern."""
+    return rejected.groupBy("run_id", "reason").agg(
+        F.count(F.lit(1)).alias("payloads"), F.count_distinct("location_id").alias("locations")
+    )

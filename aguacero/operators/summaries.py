@@ -104,6 +104,23 @@ def climatology_anomaly(enriched: DataFrame, keys: Sequence[str] = DEFAULT_KEYS)
     )
 
 
+def monthly_anomaly(enriched: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Per group, year and month: days with a mean temperature and their departures from climatology.
+
+    The departure of a day is its mean temperature minus the group's mean for
+    that calendar month over all years (:func:`climatology_anomaly`); a month
+    whose departures are all large stands out against the location's climate.
+    """
+    days = climatology_anomaly(enriched, keys).select(
+        *keys, F.year("date").cast("int").alias("year"), F.month("date").cast("int").alias("month"), "anomaly")
+    return days.groupBy(*keys, "year", "month").agg(
+        F.count(F.lit(1)).alias("days"),
+        _exact_avg("anomaly").alias("anomaly_mean"),
+        F.min("anomaly").alias("anomaly_low"),
+        F.max("anomaly").alias("anomaly_high"),
+    )
+
+
 def row_audit(daily: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Per group: rows read, kept and removed by cleaning, and rows of each summary.
 

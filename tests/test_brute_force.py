@@ -163,3 +163,17 @@ def test_csv_header_audit_matches_python(spark, root):
         assert list(g.header) == header
         assert (g.lines, g.repeated_lines, g.crlf) == (len(data), repeated, "\r\n" in f.content)
         assert g.sunshine_seconds == ("sunshine_duration" in header)
+
+
+def test_payload_rejections_match_python(spark, root):
+    from collections import defaultdict
+
+    pl = _payloads(root)
+    groups = defaultdict(list)
+    for r in pl[pl.http_status == 200].itertuples():
+        reason = py_reason(r.body)
+        if reason is not None:
+            groups[(r.run_id, reason)].append(r.location_id)
+    expected = pd.DataFrame([(run, reason, len(locs), len(set(locs))) for (run, reason), locs in groups.items()],
+                            columns=["run_id", "reason", "payloads", "locations"])
+    assert_same_rows(entrypoints.payload_rejections(spark, root).toPandas(), expected)
