@@ -29,14 +29,16 @@ def season_box_stats(enriched: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) ->
 
     Quartiles interpolate linearly at position ``(n - 1) * p``. The low whisker is
     the least value at or above ``q1 - 1.5 * iqr`` but never above ``q1``; the
-    high whisker mirrors it. Whiskers are found over the distinct values of each
-    group, joined to the group's fences.
+    high whisker mirrors it. The rows are reduced once to a histogram (distinct
+    value and count per group, combined map-side); quartiles are weighted
+    percentiles of the histogram and whiskers are found by joining it to the
+    group's fences, so everything after the first aggregation is small.
     """
-    vals = _box_input(enriched, keys)
     gk = [*keys, "season"]
-    quart = vals.groupBy(*gk).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(_VALUE, [0.25, 0.5, 0.75]).alias("__q"),
+    hist = _box_input(enriched, keys).groupBy(*gk, _VALUE).agg(F.count(F.lit(1)).alias("__n"))
+    quart = hist.groupBy(*gk).agg(
+        F.sum("__n").alias("n"),
+        F.percentile(_VALUE, [0.25, 0.5, 0.75], F.col("__n")).alias("__q"),
     ).select(
         *gk,
         "n",
@@ -49,8 +51,7 @@ def season_box_stats(enriched: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) ->
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("__lo"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("__hi"),
     )
-    distinct_vals = vals.distinct()
-    reach = attach(distinct_vals, fences, gk).groupBy(*gk).agg(
+    reach = attach(hist, fences, gk).groupBy(*gk).agg(
         F.min(F.when(F.col(_VALUE) >= F.col("__lo"), F.col(_VALUE))).alias("__wl"),
         F.max(F.when(F.col(_VALUE) <= F.col("__hi"), F.col(_VALUE))).alias("__wh"),
     )

@@ -8,18 +8,17 @@ overwrite their previous contents, so re-running a job leaves one copy.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aguacero.operators.cleaning import clean_daily
 from aguacero.operators.enrichment import enrich_daily
 from aguacero.operators.summaries import monthly_summary, seasonal_summary
-from aguacero.plans.storage import join_path
+from aguacero.plans.storage import counted_write, join_path
 from aguacero.sources.csv_text import csv_scan, rejected_files
 from aguacero.sources.payloads import parse_bodies, rejected, rows_from_parsed
 from aguacero.sources.sinks import create_table, ensure_database, read_csv, table_refresh, write_csv
@@ -90,13 +89,6 @@ class Landing:
     rejected: int
 
 
-def _counted_write(df: DataFrame, write) -> int:
-    """Run ``write`` on ``df`` and return its row count, observed during the write."""
-    obs = Observation(f"rows_{uuid.uuid4().hex}")
-    write(df.observe(obs, F.count(F.lit(1)).alias("n")))
-    return int(obs.get["n"])
-
-
 def land_payloads(spark: SparkSession, payloads: DataFrame, folder: str) -> Landing:
     """Validate responses, quarantine rejections and land accepted rows as a CSV folder.
 
@@ -105,8 +97,10 @@ def land_payloads(spark: SparkSession, payloads: DataFrame, folder: str) -> Land
     """
     parsed = _persist_frame(spark, parse_bodies(payloads), join_path(folder, "_parsed"))
     quarantine_path = join_path(folder, "quarantine")
-    rejected_n = _counted_write(rejected(parsed), lambda d: d.write.mode("overwrite").parquet(quarantine_path))
-    landed_n = _counted_write(rows_from_parsed(parsed), lambda d: write_csv(d, join_path(folder, "raw_csv")))
+    rejected_n = counted_write(rejected(parsed), lambda d: d.write.mode("overwrite").parquet(quarantine_path))
+    landed_n = counted_write(rows_from_parsed(parsed), lambda d: write_csv(d, join_path(folder, "raw_csv")))
+    record = spark.createDataFrame([(landed_n, rejected_n)], "rows_landed BIGINT, rejected_payloads BIGINT")
+    record.coalesce(1).write.mode("overwrite").json(join_path(folder, "landing_audit"))
     return Landing(read_csv(spark, join_path(folder, "raw_csv"), LANDED_SCHEMA), spark.read.parquet(quarantine_path),
                    landed_n, rejected_n)
 

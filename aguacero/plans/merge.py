@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aguacero.operators.history import CURRENT_COLUMNS, landed_rows, latest_per_day
-from aguacero.plans.storage import CommitLog, LatestTable, join_path
+from aguacero.plans.storage import CommitLog, LatestTable, counted_write, join_path
 from aguacero.sources.tables import STORED_MEASURES
 
 CURRENT_SCHEMA = T.StructType(
@@ -39,13 +39,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, folder: str, batch_name:
     """Upsert one batch of landed rows; undated rows are set aside.
 
     Undated rows of the batch go to ``undated/<batch_name>`` (overwritten, so a
-    repeated batch is not counted twice). After ``compact_after`` batches the
+    repeated batch is not counted twice) and their count is kept in the commit. After ``compact_after`` batches the
     table is compacted into a new base. Returns the current table.
     """
     table = current_table(spark, folder)
-    batch.where(F.col("date").isNull()).write.mode("overwrite").parquet(
-        join_path(folder, "undated", f"batch_{batch_name}"))
-    table.add(landed_rows(batch), batch_name)
+    undated_path = join_path(folder, "undated", f"batch_{batch_name}")
+    undated = counted_write(batch.where(F.col("date").isNull()), lambda d: d.write.mode("overwrite").parquet(undated_path))
+    table.add(landed_rows(batch), batch_name, undated_rows=undated)
     if table.deltas_since_base() >= compact_after:
         table.compact(batch_name)
     return table.read().select(*CURRENT_COLUMNS)

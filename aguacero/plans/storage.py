@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -37,6 +39,13 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
+def counted_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return its row count, observed during the write (no second pass)."""
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
+    write(df.observe(obs, F.count(F.lit(1)).alias("n")))
+    return int(obs.get["n"])
+
+
 def _missing_path(exc: Exception) -> bool:
     text = str(exc)
     return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
