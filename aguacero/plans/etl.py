@@ -111,12 +111,6 @@ def extract_landing(spark: SparkSession, payloads: DataFrame, run_id: int, folde
     return land_payloads(spark, run, folder).rows
 
 
-def summarise(daily: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Clean and enrich daily rows, then derive the monthly and seasonal summaries."""
-    enriched = enrich_daily(clean_daily(daily, keys))
-    return enriched, monthly_summary(enriched, keys), seasonal_summary(enriched, keys)
-
-
 def etl_run(spark: SparkSession, payloads: DataFrame, run_id: int, folder: str,
             tables: Tables | None = None) -> DataFrame:
     """Parse one run's responses, clean, enrich, summarise and publish three tables.

@@ -8,7 +8,6 @@ a refresh replaces their contents, binding columns by upper-cased name.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +74,3 @@ def table_refresh(spark: SparkSession, df: DataFrame, table: str) -> int:
     ordered = frame.select(*[F.col(c.upper()).alias(c) for c in target]).observe(obs, F.count(F.lit(1)).alias("n"))
     ordered.write.insertInto(table, overwrite=True)
     return int(obs.get["n"])
-
-
-def publish_tables(spark: SparkSession, frames: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Refresh tables in the given order and report rows loaded per table.
-
-    A failed load raises and stops the later loads.
-    """
-    loaded = [(name, table_refresh(spark, df, name)) for name, df in frames]
-    return spark.createDataFrame(loaded, "table_name STRING, rows_loaded BIGINT")

@@ -244,3 +244,28 @@ def test_monthly_stream_resumes_with_late_rows(spark, sf0001, scratch):
     shutil.copy(os.path.join(full_src, "observations_0.parquet"), src)
     got = streams.stream_monthly_summary(spark, streams.file_stream(spark, src, "observations", schema, 1), out)
     assert_same_rows(got.toPandas(), entrypoints.monthly_mart(spark, sf0001).toPandas())
+
+
+def test_scheduled_refresh_twice_gives_the_same_report(spark, sf0001, scratch):
+    pl = read_table(spark, sf0001, "payloads")
+    rules = read_table(spark, sf0001, "quality_rules")
+    run_id = pl.where("http_status = 200").groupBy("run_id").count().orderBy(F.desc("count")).first().run_id
+    first = refresh.scheduled_refresh(spark, pl, rules, run_id, scratch).toPandas()
+    second = refresh.scheduled_refresh(spark, pl, rules, run_id, scratch).toPandas()
+    assert_same_rows(second, first)
+    assert len(first) == rules.count()
+    status = spark.read.json(os.path.join(scratch, "run_status")).first().status
+    assert status == ("failed" if (~first.passed).any() else "success")
+
+
+def test_publish_stops_at_the_first_failed_load(spark, sf0001, scratch):
+    tables = etl.Tables(os.path.join(scratch, "wh"), raw_db="raw_stop", analytics_db="analytics_stop")
+    tables.create(spark)
+    daily_name, monthly_name, seasonal_name = tables.names()
+    spark.sql(f"DROP TABLE {monthly_name}")
+    create_table(spark, monthly_name, spark.createDataFrame([], "other BIGINT").schema,
+                 os.path.join(scratch, "wrong"))
+    with pytest.raises(TableMismatch):
+        refresh.publish(spark, daily_rows(_obs(spark, sf0001)), tables)
+    assert spark.table(daily_name).count() > 0
+    assert spark.table(seasonal_name).count() == 0
