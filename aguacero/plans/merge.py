@@ -24,8 +24,8 @@ CURRENT_SCHEMA = T.StructType(
     + [T.StructField(m, T.DoubleType()) for m in STORED_MEASURES]
     + [T.StructField("run_id", T.LongType()), T.StructField("loaded_at", T.TimestampType())]
 )
-# Replayed rows also carry the position of their run in the application order.
-REPLAY_SCHEMA = T.StructType(CURRENT_SCHEMA.fields + [T.StructField("apply_seq", T.LongType())])
+# Replayed rows also carry the date of their run, which orders application.
+REPLAY_SCHEMA = T.StructType(CURRENT_SCHEMA.fields + [T.StructField("as_of", T.DateType())])
 
 
 def current_table(spark: SparkSession, folder: str) -> LatestTable:
@@ -62,61 +62,73 @@ def undated_count(spark: SparkSession, folder: str) -> int:
     return int(spark.read.parquet(join_path(folder, "undated", "*")).count())
 
 
-def successful_runs(fetch_runs: DataFrame) -> list[tuple]:
-    """Successful runs as ``(as_of, run_id)`` in application order (one row per run)."""
-    rows = fetch_runs.where(F.col("state") == "success").select("as_of", "run_id").collect()
-    return sorted((r["as_of"], r["run_id"]) for r in rows)
+def successful_runs(fetch_runs: DataFrame) -> DataFrame:
+    """Successful runs with their run date: ``run_id, as_of``."""
+    return fetch_runs.where(F.col("state") == "success").select("run_id", "as_of")
 
 
-def _stage_runs(spark: SparkSession, observations: DataFrame, runs: list[tuple], folder: str) -> str:
-    """Write the successful runs' rows once, partitioned by application position.
+def _run_dates(runs: DataFrame) -> list[tuple]:
+    """``(as_of, last run_id)`` per run date in application order.
 
-    The run list is a small driver-side table (one row per run) and is broadcast.
-    Rows are rebalanced by run before the write, so each run's partition is
-    written by a few tasks (large runs split across several) rather than by
-    every task. Staging is skipped when the same run list was staged before.
+    This driver-side list has one entry per calendar day with a successful run,
+    so it is bounded by the calendar whatever the number of runs or rows.
     """
-    digest = hashlib.sha1(repr(runs).encode()).hexdigest()[:16]
+    rows = runs.groupBy("as_of").agg(F.max("run_id").alias("last_run_id")).collect()
+    return sorted((r["as_of"], r["last_run_id"]) for r in rows)
+
+
+def _stage_runs(spark: SparkSession, observations: DataFrame, runs: DataFrame, folder: str) -> tuple[str, set]:
+    """Write the successful runs' rows once, partitioned by run date.
+
+    Rows are rebalanced by run date before the write, so each date's partition
+    is written by a few tasks, and a date holding a large share of the rows is
+    split across several by adaptive execution. Staging is skipped when the same
+    set of runs was staged before; the set is identified by a count and a hash
+    sum computed in Spark. Returns the staged folder and the dates it holds.
+    """
+    ident = runs.agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash("run_id", "as_of").cast("long")).alias("h")).first()
+    digest = hashlib.sha1(f"{ident['n']}:{ident['h']}".encode()).hexdigest()[:16]
     path = join_path(folder, "staged", f"runs_{digest}")
     log = CommitLog(spark, join_path(folder, "staged", "_commits"))
-    if any(r.get("digest") == digest for r in log.records()):
-        return path
-    order = spark.createDataFrame([(run_id, i + 1) for i, (_, run_id) in enumerate(runs)],
-                                  "run_id BIGINT, apply_seq BIGINT")
-    staged = landed_rows(observations).join(F.broadcast(order), "run_id")
-    staged.repartition("apply_seq").write.mode("overwrite").partitionBy("apply_seq").parquet(path)
-    log.append({"digest": digest})
-    return path
+    done = [r for r in log.records() if r.get("digest") == digest]
+    if done:
+        return path, set(done[-1]["dates"])
+    staged = landed_rows(observations).join(runs, "run_id")
+    staged.hint("rebalance", "as_of").write.mode("overwrite").partitionBy("as_of").parquet(path)
+    dates = sorted(str(r[0]) for r in spark.read.parquet(path).select("as_of").distinct().collect())
+    log.append({"digest": digest, "dates": dates})
+    return path, set(dates)
 
 
 def run_replay(spark: SparkSession, observations: DataFrame, fetch_runs: DataFrame, folder: str,
                stop_after: int | None = None, compact_after: int = 64) -> DataFrame:
     """Apply successful runs in order of ``as_of`` then ``run_id``; resume after a stop.
 
-    Each run's rows are committed as one delta carrying the run's position, so a
-    row of a later-applied run always wins over an earlier run's row and, within
-    a run, the latest-value rule decides. Progress is the commit log itself: a
-    restart continues after the last committed run, so no run is applied twice
-    or skipped. A step reads only its own run's staged partition.
-    ``stop_after`` stops after that many runs (a controlled interruption).
+    A row of a later-applied run always wins over an earlier run's row (the
+    latest-value rule orders by run date and run id first), and within a run
+    the latest ``loaded_at``, then ``run_id``, then measures decide. The runs of
+    one date are applied and committed together, recording the last run applied;
+    a restart continues after the last committed date, so no run is applied
+    twice or skipped. The rows are staged once, partitioned by run date, and a
+    commit only records its immutable partition: the rule is applied when the
+    table is read (or compacted). ``stop_after`` stops after that many dates.
     """
     runs = successful_runs(fetch_runs)
     table = LatestTable(spark, join_path(folder, "replay"), REPLAY_SCHEMA,
-                        lambda rows: latest_per_day(rows, ("apply_seq", "loaded_at", "run_id")))
-    done = set(table.committed("run_id"))
-    pending = [(i + 1, as_of, run_id) for i, (as_of, run_id) in enumerate(runs) if run_id not in done]
+                        lambda rows: latest_per_day(rows, ("as_of", "run_id", "loaded_at")))
+    done = set(table.committed("as_of"))
+    pending = [(as_of, last) for as_of, last in _run_dates(runs) if str(as_of) not in done]
     if pending and (stop_after is None or stop_after > 0):
-        staged = _stage_runs(spark, observations, runs, folder)
-        present = {r[0] for r in spark.read.parquet(staged).select("apply_seq").distinct().collect()}
-        for applied, (seq, as_of, run_id) in enumerate(pending):
+        staged, present = _stage_runs(spark, observations, runs, folder)
+        for applied, (as_of, last_run_id) in enumerate(pending):
             if stop_after is not None and applied >= stop_after:
                 break
-            if seq in present:
-                table.add_folder(join_path(staged, f"apply_seq={seq}"), f"{seq:08d}", base_path=staged,
-                                 run_id=run_id, as_of=str(as_of))
+            name = str(as_of)
+            if name in present:
+                table.add_folder(join_path(staged, f"as_of={name}"), name, base_path=staged,
+                                 as_of=name, run_id=last_run_id)
             else:
-                table.add(spark.createDataFrame([], REPLAY_SCHEMA), f"{seq:08d}", run_id=run_id, as_of=str(as_of))
+                table.add_folder(None, name, as_of=name, run_id=last_run_id)
             if table.deltas_since_base() >= compact_after:
-                table.compact(f"{seq:08d}")
+                table.compact(name)
     return table.read().select(*CURRENT_COLUMNS)
-

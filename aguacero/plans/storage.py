@@ -152,7 +152,8 @@ class LatestTable:
         """Rows of committed folders; folders of a partitioned dataset are read with its base path."""
         groups: dict[str | None, list[str]] = {}
         for r in records:
-            groups.setdefault(r.get("base_path"), []).append(r["path"])
+            if r.get("path"):
+                groups.setdefault(r.get("base_path"), []).append(r["path"])
         parts = []
         for base_path, paths in groups.items():
             reader = self.spark.read.schema(self.schema)
@@ -180,11 +181,12 @@ class LatestTable:
         self.reduce(batch).select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
         self.log.append({"kind": "delta", "path": path, "name": name, **meta})
 
-    def add_folder(self, path: str, name: str, base_path: str | None = None, **meta) -> None:
+    def add_folder(self, path: str | None, name: str, base_path: str | None = None, **meta) -> None:
         """Commit an existing, immutable folder of rows as a delta, without copying it.
 
         ``base_path`` names the root of a partitioned dataset the folder belongs
-        to, so its partition values are read back as columns.
+        to, so its partition values are read back as columns. A ``None`` path
+        commits an empty delta (progress without rows).
         """
         self.log.append({"kind": "delta", "path": path, "base_path": base_path, "name": name, **meta})
 

@@ -45,8 +45,9 @@ def test_replay_resumes_after_a_stop(spark, sf0001, scratch):
     again = merge.run_replay(spark, obs, runs, folder)
     assert_same_rows(again.toPandas(), full.toPandas())
     log = LatestTable(spark, os.path.join(folder, "replay"), merge.REPLAY_SCHEMA, lambda d: d).log.records()
-    applied = [r["run_id"] for r in log if r["kind"] == "delta"]
-    assert applied == [run_id for _, run_id in merge.successful_runs(runs)]
+    applied = [r["as_of"] for r in log if r["kind"] == "delta"]
+    dates = sorted({str(r.as_of) for r in merge.successful_runs(runs).collect()})
+    assert applied == dates
 
 
 def test_table_refresh_is_idempotent_and_checks_columns(spark, sf0001, scratch):
