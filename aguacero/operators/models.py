@@ -32,26 +32,33 @@ MONTHLY_MART = "mart_monthly_summary"
 SEASONAL_MART = "mart_seasonal_summary"
 
 
+def fill_zero(df: DataFrame, copies: dict[str, str]) -> DataFrame:
+    """Add zero-filled copies (``{source: copy}``) of columns; the sources keep their NULLs."""
+    return df.withColumns({copy: F.coalesce(F.col(src), F.lit(0.0)) for src, copy in copies.items()})
+
+
+def drop_null_dates(df: DataFrame) -> DataFrame:
+    """Rows with a date; the only row filter of the layered models."""
+    return df.where(F.col("date").isNotNull())
+
+
 def staging_model(daily: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Short measure names, zero-filled copies of mean temperature and rain, non-NULL dates.
 
     ``daily`` carries the provider's measure names and ``sunshine_hours``.
     Original columns keep their NULLs; repeated rows stay repeated.
     """
-    temp_mean = nan_to_null("temperature_2m_mean")
-    rain = nan_to_null("precipitation_sum")
-    return daily.where(F.col("date").isNotNull()).select(
+    renamed = drop_null_dates(daily).select(
         *keys,
         "date",
         nan_to_null("temperature_2m_max").alias("temp_max"),
         nan_to_null("temperature_2m_min").alias("temp_min"),
-        temp_mean.alias("temp_mean"),
-        rain.alias("precipitation_sum"),
+        nan_to_null("temperature_2m_mean").alias("temp_mean"),
+        nan_to_null("precipitation_sum").alias("precipitation_sum"),
         nan_to_null("wind_speed_10m_max").alias("wind_speed_max"),
         nan_to_null("sunshine_hours").alias("sunshine_hours"),
-        F.coalesce(temp_mean, F.lit(0.0)).alias("temp_mean_clean"),
-        F.coalesce(rain, F.lit(0.0)).alias("precipitation_clean"),
     )
+    return fill_zero(renamed, {"temp_mean": "temp_mean_clean", "precipitation_sum": "precipitation_clean"})
 
 
 def enriched_model(staging: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
