@@ -152,3 +152,14 @@ def test_column_names_normalised_and_collisions_rejected(spark):
     assert cleaning.normalize_column_names(df).columns == ["location_id", "wind__speed"]
     with pytest.raises(ValueError):
         cleaning.normalize_column_names(spark.createDataFrame([(1, 2)], "`A b` INT, a_b INT"))
+
+
+def test_single_series_without_keys(spark):
+    one = dirty_daily(spark).drop("location_id")
+    clean = cleaning.clean_daily(one, keys=[])
+    assert clean.count() == 8 and "location_id" not in clean.columns
+    monthly = summaries.monthly_summary(enrichment.enrich_daily(clean), keys=[]).collect()
+    assert [(r.year, r.month, r.temp_media, r.precipitacion_total) for r in monthly][:2] == [
+        (2023, 12, 11.0, 0.0), (2024, 1, 12.0, 1.5)]
+    seasonal = summaries.seasonal_summary(enrichment.enrich_daily(clean), keys=[]).collect()
+    assert [r.season for r in seasonal] == ["Invierno", "Otoño", "Primavera", "Verano"]
