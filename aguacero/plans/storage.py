@@ -64,7 +64,7 @@ def _local_dir(path: str) -> str | None:
 class CommitLog:
     """Append-only JSON commit records under a folder, one small record per commit.
 
-    On a local filesystem the driver writes each record itself (write to a
+    On a local filesystem the Spark driver writes each record itself (write to a
     temporary name, then an atomic rename); on any other store a record is a
     one-row JSON dataset written by Spark. Either way a record is visible only
     once complete.
