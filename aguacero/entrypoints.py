@@ -436,3 +436,8 @@ def monthly_anomaly(spark: SparkSession, sf_dir: str) -> DataFrame:
 def payload_rejections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per run and reason, the rejected responses and the locations they concern."""
     return history.payload_rejections(payloads.payload_validation(_payloads(spark, sf_dir)))
+
+
+def csv_rejections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw CSV files rejected for lacking a required column, with the missing names."""
+    return csv_text.rejected_files(_csv_files(spark, sf_dir))

@@ -177,3 +177,18 @@ def test_payload_rejections_match_python(spark, root):
     expected = pd.DataFrame([(run, reason, len(locs), len(set(locs))) for (run, reason), locs in groups.items()],
                             columns=["run_id", "reason", "payloads", "locations"])
     assert_same_rows(entrypoints.payload_rejections(spark, root).toPandas(), expected)
+
+
+def test_csv_rejections_match_python(spark, root):
+    files = pq.read_table(os.path.join(root, "csv_files.parquet")).to_pandas()
+    rows = []
+    for f in files.itertuples():
+        if _py_csv_rows(f.content) is None:
+            lines = [ln[:-1] if ln.endswith("\r") else ln for ln in f.content.split("\n")]
+            header = [h.lower().replace(" ", "_") for h in lines[0].split(",")]
+            missing = [c for c in ["date", *MEASURES] if c not in header]
+            if not ({"sunshine_hours", "sunshine_duration"} & set(header)):
+                missing.append("sunshine")
+            rows.append((f.file_id, f.location_id, sorted(missing)))
+    expected = pd.DataFrame(rows, columns=["file_id", "location_id", "missing"])
+    assert_same_rows(entrypoints.csv_rejections(spark, root).toPandas(), expected)
