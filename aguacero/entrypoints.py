@@ -59,7 +59,7 @@ def _rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _folder(spark: SparkSession, sf_dir: str, name: str) -> str:
-    """A fresh-per-session output folder for one query over one input folder."""
+    """The output folder of one query over one input folder, under the session's checkpoint folder."""
     root = shared_folder(spark)
     if root is None:
         raise RuntimeError("set the session's checkpoint folder (a folder every executor can reach)")
@@ -74,7 +74,7 @@ def _latest_as_of(spark: SparkSession, sf_dir: str):
 def _busiest_run(spark: SparkSession, sf_dir: str) -> int:
     """The run with the most successful responses (latest run on a tie)."""
     row = (
-        _payloads(spark, sf_dir).where(F.col("http_status") == 200)
+        read_table(spark, sf_dir, "payloads").where(F.col("http_status") == 200)
         .groupBy("run_id").count().orderBy(F.col("count").desc(), F.col("run_id").desc()).first()
     )
     return int(row["run_id"])
