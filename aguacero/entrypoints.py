@@ -62,7 +62,7 @@ def _folder(spark: SparkSession, sf_dir: str, name: str) -> str:
     """The output folder of one query over one input folder, under the session's checkpoint folder."""
     root = shared_folder(spark)
     if root is None:
-        raise RuntimeError("set the session's checkpoint folder (a folder every executor can reach)")
+        raise RuntimeError("set the session's checkpoint or warehouse folder (a folder every executor can reach)")
     tag = hashlib.sha1(os.path.abspath(sf_dir).encode()).hexdigest()[:10]
     return join_path(root, "aguacero", f"{name}-{tag}")
 

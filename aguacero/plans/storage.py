@@ -28,11 +28,16 @@ from pyspark.sql import types as T
 
 
 def shared_folder(spark: SparkSession) -> str | None:
-    """The session's checkpoint folder, shared by all executors, or None when unset."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """A folder every executor can reach, from the session's settings.
+
+    The checkpoint folder when one is set, otherwise a subfolder of the table
+    warehouse (which a cluster keeps on shared storage); None when neither is set.
+    """
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder
-    return spark.conf.get("spark.checkpoint.dir", None)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    return join_path(warehouse, "_aguacero") if warehouse else None
 
 
 def join_path(root: str, *parts: str) -> str:
