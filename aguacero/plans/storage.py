@@ -137,6 +137,7 @@ class LatestTable:
     root: str
     schema: T.StructType
     reduce: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...] = ("location_id", "date")
 
     def __post_init__(self) -> None:
         self.log = CommitLog(self.spark, join_path(self.root, "_commits"))
@@ -173,12 +174,25 @@ class LatestTable:
         return out
 
     def read(self) -> DataFrame:
-        """The current table: the base and every committed delta, reduced."""
+        """The current table: the base and every committed delta, reduced.
+
+        The base holds one row per key already, so only keys that a delta touches
+        go through the rule; the rest of the base passes through an anti-join
+        with the touched keys (broadcast by adaptive execution when small), and
+        the base is not shuffled as a whole after a small upsert.
+        """
         base, deltas = self._live()
-        rows = self._scan(([base] if base else []) + deltas)
-        if rows is None:
-            return self._empty()
-        return self.reduce(rows) if deltas else rows
+        base_rows = self._scan([base]) if base else None
+        delta_rows = self._scan(deltas)
+        if delta_rows is None:
+            return base_rows if base_rows is not None else self._empty()
+        if base_rows is None:
+            return self.reduce(delta_rows)
+        keys = list(self.keys)
+        touched = delta_rows.select(*keys).distinct()
+        untouched = base_rows.join(touched, keys, "left_anti")
+        affected = base_rows.join(touched, keys, "left_semi").unionByName(delta_rows)
+        return untouched.unionByName(self.reduce(affected).select(*untouched.columns))
 
     def add(self, batch: DataFrame, name: str, **meta) -> None:
         """Commit one batch of rows (any number per key) as a reduced delta."""

@@ -29,6 +29,9 @@ def recommended_conf(input_bytes: int, target_partition_mb: int = 256,
         "spark.sql.files.maxPartitionBytes": str(target),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 

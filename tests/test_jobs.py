@@ -270,3 +270,13 @@ def test_publish_stops_at_the_first_failed_load(spark, sf0001, scratch):
         refresh.publish(spark, daily_rows(_obs(spark, sf0001)), tables)
     assert spark.table(daily_name).count() > 0
     assert spark.table(seasonal_name).count() == 0
+
+
+def test_merge_after_compaction_keeps_the_latest_rows(spark, sf0001, scratch):
+    obs = _obs(spark, sf0001)
+    parts = obs.randomSplit([0.5, 0.5], seed=11)
+    folder = os.path.join(scratch, "compacted")
+    merge.merge_batch(spark, parts[0], folder, "a", compact_after=1)
+    got = merge.merge_batch(spark, parts[1], folder, "b", compact_after=100)
+    whole = merge.incremental_merge(spark, obs, os.path.join(scratch, "whole"))
+    assert_same_rows(got.toPandas(), whole.toPandas())
