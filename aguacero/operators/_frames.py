@@ -22,13 +22,15 @@ def attach(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join per-group statistics to every row of ``df``.
 
     The statistics hold one row per group, so the join never multiplies rows.
-    Keys match NULL to NULL. Without keys the statistics are a single row and are
-    broadcast; with keys the join is left to adaptive execution, which broadcasts
-    the statistics only once their measured size is under the broadcast threshold
-    and otherwise sort-merges with skew splitting.
+    Keys match NULL to NULL. Without keys the statistics are the single row of a
+    global aggregate and are read through one scalar subquery (no join); with
+    keys the join is left to adaptive execution, which broadcasts the statistics
+    only once their measured size is under the broadcast threshold and otherwise
+    sort-merges with skew splitting.
     """
     if not keys:
-        return df.crossJoin(F.broadcast(stats))
+        row = stats.select(F.struct(*stats.columns).alias("__s")).scalar()
+        return df.withColumns({c: row[c] for c in stats.columns})
     renamed = stats.select(*[F.col(k).alias(f"__key_{k}") for k in keys],
                            *[c for c in stats.columns if c not in keys])
     cond = None
