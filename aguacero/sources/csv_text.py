@@ -98,10 +98,10 @@ def _number(fields: Column, header: Column, name: str) -> Column:
 
 
 def scan_files(csv_files: DataFrame) -> DataFrame:
-    """Split files into accepted typed rows and rejected files.
+    """One row per file with its lines, normalised header and missing required columns.
 
-    Returns a frame with ``missing`` (empty for accepted files) and, for accepted
-    files, one row per data line.
+    ``missing`` is empty for files that can be read; :func:`csv_scan` reads those
+    and :func:`rejected_files` reports the others.
     """
     h = _with_header(csv_files).select(
         "file_id", "location_id", "__lines", "__header",
