@@ -280,3 +280,13 @@ def test_merge_after_compaction_keeps_the_latest_rows(spark, sf0001, scratch):
     got = merge.merge_batch(spark, parts[1], folder, "b", compact_after=100)
     whole = merge.incremental_merge(spark, obs, os.path.join(scratch, "whole"))
     assert_same_rows(got.toPandas(), whole.toPandas())
+
+
+def test_command_line_runner_writes_a_query(spark, sf0001, scratch):
+    from aguacero.__main__ import main
+
+    out = os.path.join(scratch, "monthly")
+    main(["monthly_summary", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() == entrypoints.monthly_summary(spark, sf0001).count()
+    with pytest.raises(Exception):
+        main(["monthly_summary", sf0001, "--out", out])
