@@ -84,3 +84,27 @@ def test_calendar_profiles_on_a_sunday(spark):
                            weekday_from_sunday(d)).collect()
     assert tuple(row) == ("January", 6, "Jan", 0)
     assert tuple(empty) == (None, None, None, None)
+
+
+def test_round_ratio_matches_python_decimal_on_random_values(spark):
+    import random
+    from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal, localcontext
+
+    rng = random.Random(20240107)
+    rows = []
+    for _ in range(3000):
+        count = rng.choice([1, 2, 3, 4, 6, 7, 8, 31, 365, 1000])
+        # sums whose mean often lands exactly on a tie at the third decimal
+        hundredths = rng.randint(-200000, 200000)
+        total = Decimal(hundredths * 2 + rng.choice([0, 1])) * count / 2000
+        rows.append((str(total), count))
+    df = spark.createDataFrame(rows, "t string, n int")
+    total = F.col("t").cast("decimal(38,18)")
+    got = df.select("t", "n", round_ratio(total, F.col("n"), HALF_EVEN).alias("e"),
+                    round_ratio(total, F.col("n"), HALF_AWAY).alias("a")).collect()
+    with localcontext() as ctx:
+        ctx.prec = 60
+        for r in got:
+            mean = Decimal(r.t) / r.n
+            assert r.e == float(mean.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)) + 0.0, (r.t, r.n)
+            assert r.a == float(mean.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) + 0.0, (r.t, r.n)
