@@ -163,3 +163,35 @@ def test_single_series_without_keys(spark):
         (2023, 12, 11.0, 0.0), (2024, 1, 12.0, 1.5)]
     seasonal = summaries.seasonal_summary(enrichment.enrich_daily(clean), keys=[]).collect()
     assert [r.season for r in seasonal] == ["Invierno", "Otoño", "Primavera", "Verano"]
+
+
+def test_clean_daily_matches_pandas_on_random_rows(spark):
+    import random
+
+    import pandas as pd
+
+    from tests.frames import assert_same_rows
+
+    rng = random.Random(7)
+    rows = []
+    for loc in (1, 2, 3):
+        for i in range(120):
+            day = dt.date(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 40)) if rng.random() > 0.05 else None
+
+            def value(p_null=0.2):
+                return None if rng.random() < p_null else round(rng.uniform(-5, 30), 1)
+
+            row = (loc, day, value(), value(), value(), value(0.3), value(), None if loc == 3 else value())
+            rows.append(row)
+            if rng.random() < 0.15:
+                rows.append(row)  # an exact repeat
+    df = spark.createDataFrame(rows, DAILY_SCHEMA)
+    got = cleaning.clean_daily(df).toPandas()
+
+    pdf = pd.DataFrame(rows, columns=df.columns).astype({c: "float64" for c in df.columns[2:]})
+    dedup = pdf.drop_duplicates()
+    cols = list(df.columns[2:])
+    filled = dedup.copy()
+    for c in cols:
+        filled[c] = dedup.groupby("location_id")[c].transform(lambda s: s.fillna(s.median()))
+    assert_same_rows(got, filled.reset_index(drop=True))
