@@ -227,22 +227,22 @@ def run_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per not-null rule and location, the model rows where the column is NULL."""
-    return quality.check(_models(spark, sf_dir), _rules(spark, sf_dir), quality.NOT_NULL)
+    return quality.check(_models(spark, sf_dir), _rules(spark, sf_dir), quality.NOT_NULL, aligned=models.ROW_ALIGNED)
 
 
 def check_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per uniqueness rule and location, the values that occur more than once."""
-    return quality.check(_models(spark, sf_dir), _rules(spark, sf_dir), quality.UNIQUE)
+    return quality.check(_models(spark, sf_dir), _rules(spark, sf_dir), quality.UNIQUE, aligned=models.ROW_ALIGNED)
 
 
 def check_accepted_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per accepted-values rule and location, the distinct values outside the allowed labels."""
-    return quality.check(_models(spark, sf_dir), _rules(spark, sf_dir), quality.ACCEPTED_VALUES)
+    return quality.check(_models(spark, sf_dir), _rules(spark, sf_dir), quality.ACCEPTED_VALUES, aligned=models.ROW_ALIGNED)
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every declared check on the four models, failures summed per rule."""
-    return quality.quality_report(_models(spark, sf_dir), _rules(spark, sf_dir))
+    return quality.quality_report(_models(spark, sf_dir), _rules(spark, sf_dir), aligned=models.ROW_ALIGNED)
 
 
 def imputation_log(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ INTERMEDIATE = "int_daily_weather_enriched"
 MONTHLY_MART = "mart_monthly_summary"
 SEASONAL_MART = "mart_seasonal_summary"
 
+# The intermediate model holds every staging row once and keeps the staging
+# columns it carries unchanged, so row-wise checks of staging can be evaluated
+# on it in the same pass as its own.
+ROW_ALIGNED = {STAGING: INTERMEDIATE}
+
 
 def fill_zero(df: DataFrame, copies: dict[str, str]) -> DataFrame:
     """Add zero-filled copies (``{source: copy}``) of columns; the sources keep their NULLs."""

@@ -63,16 +63,26 @@ def _per_rule_rows(wide: DataFrame, keys: Sequence[str], ids: Sequence[int]) ->
 
 
 def evaluate(models: dict[str, DataFrame], rules: Sequence[Row],
-             keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame | None:
+             keys: Sequence[str] = DEFAULT_KEYS, aligned: dict[str, str] | None = None) -> DataFrame | None:
     """Failures per rule and group: ``rule_id, *keys, failures``.
 
     A group appears for a rule when it has at least one row in the rule's model.
-    Returns None when there is no rule.
+    ``aligned`` maps a model to another that holds each of its rows exactly once
+    with the shared columns unchanged; row-wise rules (``not_null``,
+    ``accepted_values``) on such a model are evaluated in the other model's
+    aggregation, so both are checked in one pass over the data. Returns None
+    when there is no rule.
     """
     _validate(models, rules)
+    aligned = aligned or {}
     by_model: dict[str, list[Row]] = defaultdict(list)
     for r in rules:
-        by_model[r["model"]].append(r)
+        target = aligned.get(r["model"])
+        row_wise = r["check_name"] != UNIQUE
+        if row_wise and target in models and r["column_name"] in models[target].columns:
+            by_model[target].append(r)
+        else:
+            by_model[r["model"]].append(r)
     parts: list[DataFrame] = []
     for name, model_rules in by_model.items():
         df = models[name]
@@ -98,10 +108,10 @@ def evaluate(models: dict[str, DataFrame], rules: Sequence[Row],
 
 
 def check(models: dict[str, DataFrame], rules: DataFrame, check_name: str,
-          keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+          keys: Sequence[str] = DEFAULT_KEYS, aligned: dict[str, str] | None = None) -> DataFrame:
     """Failures per rule of one check and per group."""
     selected = load_rules(rules, check_name)
-    out = evaluate(models, selected, keys)
+    out = evaluate(models, selected, keys, aligned)
     if out is None:
         spark = rules.sparkSession
         schema = "rule_id INT, " + ", ".join(f"{k} BIGINT" for k in keys) + ", failures BIGINT, passed BOOLEAN"
@@ -110,10 +120,10 @@ def check(models: dict[str, DataFrame], rules: DataFrame, check_name: str,
 
 
 def quality_report(models: dict[str, DataFrame], rules: DataFrame,
-                   keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+                   keys: Sequence[str] = DEFAULT_KEYS, aligned: dict[str, str] | None = None) -> DataFrame:
     """One row per rule with failures summed over groups; a rule passes at 0 failures."""
     all_rules = load_rules(rules)
-    per_group = evaluate(models, all_rules, keys)
+    per_group = evaluate(models, all_rules, keys, aligned)
     base = rules.select("rule_id", "model", "column_name", "check_name")
     if per_group is None:
         return base.select("*", F.lit(0).cast("long").alias("failures"), F.lit(True).alias("passed"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aguacero.operators.models import INTERMEDIATE, MONTHLY_MART, SEASONAL_MART, STAGING, build_all
+from aguacero.operators.models import INTERMEDIATE, MONTHLY_MART, ROW_ALIGNED, SEASONAL_MART, STAGING, build_all
 from aguacero.operators.quality import quality_report
 from aguacero.operators.cleaning import clean_daily
 from aguacero.operators.enrichment import enrich_daily
@@ -99,7 +99,7 @@ def scheduled_refresh(spark: SparkSession, payloads: DataFrame, rules: DataFrame
     published = spark.table(tables.names()[0])
     daily = published.toDF(*[c.lower() for c in published.columns])
     objects = materialize(spark, daily, join_path(folder, "models"))
-    report = quality_report(models_from_catalog(spark, objects), rules)
+    report = quality_report(models_from_catalog(spark, objects), rules, aligned=ROW_ALIGNED)
     report.write.mode("overwrite").parquet(join_path(folder, "quality_report"))
     stored = spark.read.parquet(join_path(folder, "quality_report"))
     failed = stored.where(~F.col("passed")).limit(1).count() > 0

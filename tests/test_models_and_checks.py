@@ -103,3 +103,10 @@ def test_unknown_model_or_column_fails(spark):
     bad_model = spark.createDataFrame([(1, "x", "c", "not_null", None)], RULES_SCHEMA)
     with pytest.raises(quality.RuleError):
         quality.quality_report({"m": df}, bad_model)
+
+
+def test_aligned_evaluation_gives_the_same_report(spark, rules):
+    built = models.build_all(dirty_daily(spark))
+    plain = quality.quality_report(built, rules).orderBy("rule_id").collect()
+    merged = quality.quality_report(built, rules, aligned=models.ROW_ALIGNED).orderBy("rule_id").collect()
+    assert plain == merged
