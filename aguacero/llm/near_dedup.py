@@ -46,9 +46,12 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
     only one; a text without words has none.
     """
     bounds, hashes = word_hashes(texts, lower=True)
+    runs = run_hashes(hashes, size)
     for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-        words = hashes[start:end]
-        yield np.unique(run_hashes(words, min(size, len(words)))) if len(words) else words
+        if end - start >= size:
+            yield np.unique(runs[start:end - size + 1])
+        else:
+            yield run_hashes(hashes[start:end], end - start) if end > start else hashes[:0]
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:

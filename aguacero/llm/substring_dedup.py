@@ -44,48 +44,52 @@ def _levels(words: int, base: int) -> list[int]:
     return out
 
 
-def _alive(hashes: np.ndarray, words: int, levels: list[int], survivors: list) -> tuple[np.ndarray, np.ndarray]:
+def _alive(picked: np.ndarray, words: int, levels: list[int], survivors: list) -> tuple[np.ndarray, np.ndarray]:
     """Window starts that survived every level so far, and where their next, longer windows start."""
-    picked = picks(hashes, words, levels[0])
     alive = np.ones(len(picked), bool)
     for k, repeated in enumerate(survivors):
-        at = extended(picked, words, levels[k]) if k else picked
-        found = np.zeros(len(hashes), bool)
+        found = np.zeros(len(picked) + words, bool)
         found[repeated] = True
-        alive &= found[at]
+        alive &= found[extended(picked, words, levels[k]) if k else picked]
     longer = extended(picked, words, levels[len(survivors)]) if survivors else picked
     return np.flatnonzero(alive), longer[alive]
 
 
-def _documents(batch: pa.RecordBatch, words: int, second: bool) -> Iterator[tuple]:
-    """Row number and word hashes of each text that has a whole window."""
+def _documents(batch: pa.RecordBatch, words: int, base: int, level: int = 0, second: bool = False) -> Iterator[tuple]:
+    """Each text with a whole window: its row, word count, picked windows, and hashes of its windows of ``level`` words."""
     for at in range(0, len(batch), _STEP):
         bounds, *hashes = word_hashes(batch.column("text").slice(at, _STEP), second=second)
-        for row in np.flatnonzero(np.diff(bounds) >= words):
-            yield at + int(row), *[h[bounds[row]:bounds[row + 1]] for h in hashes]
+        rows = np.flatnonzero(np.diff(bounds) >= words)
+        if not len(rows):
+            continue
+        picked = picks(hashes[0], words, base)
+        runs = [run_hashes(h, level) for h in hashes] if level else []
+        for row in rows:
+            start, end = bounds[row], bounds[row + 1]
+            yield at + int(row), int(end - start), picked[start:end - words + 1] - start, [r[start:] for r in runs]
 
 
 def _windows(words: int, levels: list[int], level: int):
     """Distinct windows of one level in each document: two hashes, the id and the first start."""
+    last = level == len(levels) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_pylist()
             kept = [batch.column(f"level{k}") for k in range(level)]
             out, rows = [], 0
-            for row, one, two in _documents(batch, words, True):
+            for row, _, picked, (one, *two) in _documents(batch, words, levels[0], levels[level], last):
                 survivors = [k[row].values for k in kept]
                 if any(s is None for s in survivors):
                     continue
-                _, starts = _alive(one, words, levels, [s.to_numpy() for s in survivors])
-                starts = np.unique(starts)
-                if level == len(levels) - 1:
-                    x = run_hashes(one, levels[level])[starts]
-                    x, first = np.unique(x, return_index=True)
+                _, starts = _alive(picked, words, levels, [s.to_numpy() for s in survivors])
+                if last:
+                    x, first = np.unique(one[starts], return_index=True)
                     starts = starts[first]
-                    y = run_hashes(two, levels[level])[starts] >> np.uint64(33)
+                    y = two[0][starts] >> np.uint64(33)
                 else:
-                    x, y = run_hashes(one, levels[level])[starts], np.zeros(len(starts), np.uint64)
+                    starts = np.unique(starts)
+                    x, y = one[starts], np.zeros(len(starts), np.uint64)
                 out.append((x.view(np.int64), y.astype(np.int32), np.full(len(x), ids[row]), starts.astype(np.int32)))
                 rows += len(x)
                 if rows > 200_000:
@@ -110,14 +114,14 @@ def _cut(words: int, levels: list[int], columns: list[str]):
                 batch = whole.slice(at, _STEP)
                 kept = [batch.column(f"level{k}") for k in range(len(levels) - 1)]
                 drop = {}
-                for row, hashes in _documents(batch, words, False):
+                for row, count, picked, _ in _documents(batch, words, levels[0]):
                     survivors = [k[row].values for k in kept]
                     if any(s is None for s in survivors):
                         continue
-                    starts, _ = _alive(hashes, words, levels, [s.to_numpy() for s in survivors])
+                    starts, _ = _alive(picked, words, levels, [s.to_numpy() for s in survivors])
                     first = batch.column("first")[row].values
                     later = np.setdiff1d(starts, first.to_numpy()) if first is not None else starts
-                    edges = np.bincount(later, minlength=len(hashes) + 1) - np.bincount(later + words, minlength=len(hashes) + 1)
+                    edges = np.bincount(later, minlength=count + 1) - np.bincount(later + words, minlength=count + 1)
                     drop[row] = np.cumsum(edges[:-1]) > 0
                 texts, total, removed = [], [], []
                 for row, text in enumerate(batch.column("text").to_pylist()):

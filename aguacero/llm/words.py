@@ -83,16 +83,11 @@ def word_hashes(texts: pa.Array, lower: bool = False, second: bool = False) -> t
     return (np.searchsorted(starts, bounds), *out)
 
 
-def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Hash of two adjacent runs of words from the hashes of each."""
-    return mix(left * np.uint64(0x9FB21C651E98DF25) + right)
-
-
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` words from each position on, for every position with that many words left."""
     if len(hashes) < length:
         return np.empty(0, np.uint64)
-    out = hashes[:len(hashes) - length + 1]
-    for k in range(1, length):
-        out = join_hashes(out, hashes[k:len(hashes) - length + 1 + k])
-    return out
+    power, inverse = _power_tables(len(hashes), 0)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * power[:len(hashes)], out=total[1:])
+    return mix((total[length:] - total[:-length]) * inverse[:len(hashes) - length + 1])
