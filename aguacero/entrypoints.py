@@ -2,8 +2,8 @@
 
 ``sf_dir`` is a folder holding the landed tables as ``<name>.parquet``
 (observations, locations, fetch_runs, payloads, csv_files, quality_rules).
-Queries that store results write them under the session's checkpoint folder,
-which on a cluster is a shared folder every executor can reach. Parameters that
+Queries that store results write them under the folder that the session's
+``spark.aguacero.outputFolder`` names, else in its warehouse; both are shared. Parameters that
 a scheduler would pass (a run, a run date) default to values derived from the
 tables: the run with the most successful responses and the latest run date.
 """
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from aguacero.operators import cleaning, enrichment, exploration, history, models, quality, summaries
 from aguacero.plans import etl, merge, refresh
-from aguacero.plans.storage import join_path, shared_folder
-from aguacero.sources import csv_text, payloads, requests, tables
+from aguacero.plans.storage import join_path, output_folder
+from aguacero.sources import csv_text, payloads, requests, sinks, tables
 from aguacero.sources.tables import daily_rows, read_table, spread
 from aguacero.streaming import jobs as streams
 
@@ -59,12 +59,9 @@ def _rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _folder(spark: SparkSession, sf_dir: str, name: str) -> str:
-    """The output folder of one query over one input folder, under the session's checkpoint folder."""
-    root = shared_folder(spark)
-    if root is None:
-        raise RuntimeError("set the session's checkpoint or warehouse folder (a folder every executor can reach)")
+    """The output folder of one query over one input folder, the same in every session with the same settings."""
     tag = hashlib.sha1(os.path.abspath(sf_dir).encode()).hexdigest()[:10]
-    return join_path(root, "aguacero", f"{name}-{tag}")
+    return join_path(output_folder(spark), f"{name}-{tag}")
 
 
 def _latest_as_of(spark: SparkSession, sf_dir: str):
@@ -241,8 +238,9 @@ def check_accepted_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every declared check on the four models, failures summed per rule."""
-    return quality.quality_report(_models(spark, sf_dir), _rules(spark, sf_dir), aligned=models.ROW_ALIGNED)
+    """Every declared check on the four models, failures summed per rule; the report and the run's status are stored."""
+    report = quality.quality_report(_models(spark, sf_dir), _rules(spark, sf_dir), aligned=models.ROW_ALIGNED)
+    return refresh.store_report(spark, report, _folder(spark, sf_dir, "quality_report"))
 
 
 def imputation_log(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -275,7 +273,7 @@ def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fetch_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests of a run and location that never got a successful response."""
-    return history.fetch_failures(_payloads(spark, sf_dir))
+    return history.fetch_failures(read_table(spark, sf_dir, "payloads"))
 
 
 def csv_header_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -290,17 +288,19 @@ def request_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def payload_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Successful responses whose body cannot become daily rows, with the first failing reason."""
-    return payloads.payload_validation(_payloads(spark, sf_dir))
+    return etl.quarantine(spark, payloads.payload_validation(_payloads(spark, sf_dir)), _folder(spark, sf_dir, "payload_validation"))
 
 
 def payload_to_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily rows zipped from the arrays of every accepted response, sunshine in hours."""
-    return payloads.payload_to_rows(_payloads(spark, sf_dir))
+    return etl.accepted_rows(spark, _payloads(spark, sf_dir), _folder(spark, sf_dir, "payload_to_rows"))
 
 
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed daily rows of every raw CSV file that carries the required columns, bound by header name."""
-    return csv_text.csv_scan(_csv_files(spark, sf_dir))
+    files = _csv_files(spark, sf_dir)
+    etl.quarantine(spark, csv_text.rejected_files(files), _folder(spark, sf_dir, "csv_scan"))
+    return csv_text.csv_scan(files)
 
 
 def raw_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -316,8 +316,9 @@ def processed_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def table_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily rows loaded twice into a table with upper-cased columns; returns the table."""
     folder = _folder(spark, sf_dir, "table_refresh")
-    return refresh.refresh_table(spark, _daily(spark, sf_dir), "daily_weather_refresh",
-                                 join_path(folder, "daily_weather_refresh"))
+    daily = _daily(spark, sf_dir)
+    sinks.create_table(spark, "daily_weather_refresh", daily.schema, join_path(folder, "daily_weather_refresh"))
+    return refresh.refresh_table(spark, daily, "daily_weather_refresh", folder)
 
 
 def publish_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -328,36 +329,36 @@ def publish_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def materialize_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Staging and intermediate views and the two mart tables, with each object's row count."""
-    return refresh.materialize_layers(spark, _daily(spark, sf_dir), _folder(spark, sf_dir, "materialize_layers"))
+    return refresh.materialize_layers(spark, _daily(spark, sf_dir), _folder(spark, sf_dir, "materialize_layers"), "layers")
 
 
 def stream_payload_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Responses parsed as a stream into daily rows, rejections quarantined; returns all parsed rows."""
-    src = streams.file_stream(spark, sf_dir, "payloads", _schema(spark, sf_dir, "payloads"), max_files=1)
+    src = streams.file_stream(spark, sf_dir, "payloads", _schema(spark, sf_dir, "payloads"))
     return streams.stream_payload_parse(spark, src, _folder(spark, sf_dir, "stream_payload_parse"))
 
 
 def stream_monthly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model-profile monthly mart kept current from a stream of landed rows."""
-    src = streams.file_stream(spark, sf_dir, "observations", _schema(spark, sf_dir, "observations"), max_files=1)
+    src = streams.file_stream(spark, sf_dir, "observations", _schema(spark, sf_dir, "observations"))
     return streams.stream_monthly_summary(spark, src, _folder(spark, sf_dir, "stream_monthly_summary"))
 
 
 def stream_latest_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current daily table maintained from a stream of landed rows."""
-    src = streams.file_stream(spark, sf_dir, "observations", _schema(spark, sf_dir, "observations"), max_files=1)
+    src = streams.file_stream(spark, sf_dir, "observations", _schema(spark, sf_dir, "observations"))
     return streams.stream_latest_daily(spark, src, _folder(spark, sf_dir, "stream_latest_daily"))
 
 
 def stream_quality_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running counts of rows, undated rows and missing or NaN values per location."""
-    src = streams.file_stream(spark, sf_dir, "observations", _schema(spark, sf_dir, "observations"), max_files=1)
+    src = streams.file_stream(spark, sf_dir, "observations", _schema(spark, sf_dir, "observations"))
     return streams.stream_quality_counts(spark, src, _folder(spark, sf_dir, "stream_quality_counts"))
 
 
 def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw CSV files ingested as a stream into typed rows; returns all ingested rows."""
-    src = streams.file_stream(spark, sf_dir, "csv_files", _schema(spark, sf_dir, "csv_files"), max_files=1)
+    src = streams.file_stream(spark, sf_dir, "csv_files", _schema(spark, sf_dir, "csv_files"))
     return streams.stream_csv_ingest(spark, src, _folder(spark, sf_dir, "stream_csv_ingest"))
 
 

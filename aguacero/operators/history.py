@@ -48,14 +48,15 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str
 def revision_report(observations: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Location-days landed with more than one distinct set of measures."""
     obs = stored_measures_clean(observations).where(F.col("date").isNotNull())
-    version = F.struct(*[F.col(m) for m in STORED_MEASURES])
+    versions = obs.groupBy(*keys, "date", *STORED_MEASURES).agg(
+        F.collect_set("run_id").alias("runs"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
     return (
-        obs.groupBy(*keys, "date")
+        versions.groupBy(*keys, "date")
         .agg(
-            F.count_distinct(version).alias("versions"),
-            F.count_distinct("run_id").alias("fetches"),
-            F.min("loaded_at").alias("first_loaded"),
-            F.max("loaded_at").alias("last_loaded"),
+            F.count(F.lit(1)).alias("versions"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("runs")))).cast("long").alias("fetches"),
+            F.min("first").alias("first_loaded"),
+            F.max("last").alias("last_loaded"),
             F.min("temperature_2m_mean").alias("temp_mean_low"),
             F.max("temperature_2m_mean").alias("temp_mean_high"),
             F.min("precipitation_sum").alias("rain_low"),

@@ -28,13 +28,17 @@ def _summary_measures() -> list:
     ]
 
 
+def _dated(groups: DataFrame, columns: Sequence[str], *measures) -> DataFrame:
+    """Groups that hold a dated row. Tested after grouping, so that the rows' own input is still read only once."""
+    made = groups.agg(F.count("date").alias("__dated"), *measures)
+    return made.where(F.col("__dated") > 0).select(*columns, *[c for c in made.columns if c not in ("__dated", *columns)])
+
+
 def monthly_summary(enriched: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, ordered: bool = True) -> DataFrame:
     """Per group, year and month of dated rows: mean, extremes, rain, rainy days, sunshine."""
-    out = (
-        enriched.where(F.col("date").isNotNull())
-        .groupBy(*keys, "year", "month", "month_name")
-        .agg(*_summary_measures(), exact_mean("sunshine_hours", HALF_EVEN).alias("horas_sol_media"))
-    )
+    columns = [*keys, "year", "month", "month_name"]
+    out = _dated(enriched.groupBy(*columns), columns, *_summary_measures(),
+                 exact_mean("sunshine_hours", HALF_EVEN).alias("horas_sol_media"))
     return out.orderBy(*keys, "year", "month") if ordered else out
 
 
@@ -51,30 +55,19 @@ def _exact_avg(c: str):
 
 def month_of_year_mean(enriched: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Per group and calendar month (years pooled), the mean daily mean temperature."""
-    return (
-        enriched.where(F.col("date").isNotNull())
-        .groupBy(*keys, "month")
-        .agg(_exact_avg("temperature_2m_mean").alias("temp_mean"))
-    )
+    return _dated(enriched.groupBy(*keys, "month"), [*keys, "month"], _exact_avg("temperature_2m_mean").alias("temp_mean"))
 
 
 def yearly_precipitation(enriched: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Per group and year, total rain, unrounded; 0.0 when every value is NULL."""
-    return (
-        enriched.where(F.col("date").isNotNull())
-        .groupBy(*keys, "year")
-        .agg(F.coalesce(F.sum(exact("precipitation_sum")), F.lit(0).cast(EXACT)).cast("double")
-             .alias("precipitation_total"))
-    )
+    total = F.coalesce(F.sum(exact("precipitation_sum")), F.lit(0).cast(EXACT)).cast("double")
+    return _dated(enriched.groupBy(*keys, "year"), [*keys, "year"], total.alias("precipitation_total"))
 
 
 def rainy_day_count(enriched: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Per group and year, days with rain above 0 (trace included) and all days."""
-    return (
-        enriched.where(F.col("date").isNotNull())
-        .groupBy(*keys, "year")
-        .agg(F.count_if(F.col("precipitation_sum") > 0).alias("rainy_days"), F.count(F.lit(1)).alias("days"))
-    )
+    return _dated(enriched.groupBy(*keys, "year"), [*keys, "year"],
+                  F.count_if(F.col("precipitation_sum") > 0).alias("rainy_days"), F.count(F.lit(1)).alias("days"))
 
 
 def rain_category_frequency(enriched: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:

@@ -105,6 +105,18 @@ def land_payloads(spark: SparkSession, payloads: DataFrame, folder: str) -> Land
                    landed_n, rejected_n)
 
 
+def quarantine(spark: SparkSession, rejections: DataFrame, folder: str) -> DataFrame:
+    """Store rejected input with its reasons and read it back."""
+    return _persist_frame(spark, rejections, join_path(folder, "quarantine"))
+
+
+def accepted_rows(spark: SparkSession, payloads: DataFrame, folder: str) -> DataFrame:
+    """Daily rows of accepted responses; the rejected ones are quarantined. Bodies are parsed once."""
+    parsed = _persist_frame(spark, parse_bodies(payloads), join_path(folder, "_parsed"))
+    quarantine(spark, rejected(parsed), folder)
+    return rows_from_parsed(parsed)
+
+
 def extract_landing(spark: SparkSession, payloads: DataFrame, run_id: int, folder: str) -> DataFrame:
     """Land one run's accepted responses as the raw CSV dataset and read it back."""
     run = payloads.where(F.col("run_id") == F.lit(run_id))
@@ -121,7 +133,7 @@ def etl_run(spark: SparkSession, payloads: DataFrame, run_id: int, folder: str,
     read, removed and written is stored beside the outputs. Returns the
     published monthly table.
     """
-    tables = tables or Tables(join_path(folder, "warehouse"))
+    tables = tables or Tables(join_path(folder, "warehouse"), raw_db="etl_raw", analytics_db="etl_analytics")
     tables.create(spark)
     landing = land_payloads(spark, payloads.where(F.col("run_id") == F.lit(run_id)), join_path(folder, "landing"))
     daily = landing.rows.drop("payload_id")

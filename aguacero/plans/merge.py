@@ -9,14 +9,12 @@ job restarted after a stop, leaves the same table.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aguacero.operators.history import CURRENT_COLUMNS, landed_rows, latest_per_day
-from aguacero.plans.storage import CommitLog, LatestTable, counted_write, join_path
+from aguacero.plans.storage import CommitLog, LatestTable, counted_write, join_path, new_folder
 from aguacero.sources.tables import STORED_MEASURES
 
 CURRENT_SCHEMA = T.StructType(
@@ -34,20 +32,16 @@ def current_table(spark: SparkSession, folder: str) -> LatestTable:
                        lambda rows: latest_per_day(rows, ("loaded_at", "run_id")))
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, folder: str, batch_name: str,
-                compact_after: int = 64) -> DataFrame:
+def merge_batch(spark: SparkSession, batch: DataFrame, folder: str, batch_name: str) -> DataFrame:
     """Upsert one batch of landed rows; undated rows are set aside.
 
-    Undated rows of the batch go to ``undated/<batch_name>`` (overwritten, so a
-    repeated batch is not counted twice) and their count is kept in the commit. After ``compact_after`` batches the
-    table is compacted into a new base. Returns the current table.
+    Undated rows go to a folder of their own, which the commit names with their
+    count; of a repeated batch the last one counts. Returns the current table.
     """
     table = current_table(spark, folder)
-    undated_path = join_path(folder, "undated", f"batch_{batch_name}")
-    undated = counted_write(batch.where(F.col("date").isNull()), lambda d: d.write.mode("overwrite").parquet(undated_path))
-    table.add(landed_rows(batch), batch_name, undated_rows=undated)
-    if table.deltas_since_base() >= compact_after:
-        table.compact(batch_name)
+    aside = new_folder(join_path(folder, "undated"), "batch")
+    undated = counted_write(batch.where(F.col("date").isNull()), lambda d: d.write.parquet(aside))
+    table.add(landed_rows(batch), batch_name, undated_rows=undated, undated_path=aside)
     return table.read().select(*CURRENT_COLUMNS)
 
 
@@ -59,7 +53,8 @@ def incremental_merge(spark: SparkSession, observations: DataFrame, folder: str,
 
 def undated_count(spark: SparkSession, folder: str) -> int:
     """Rows set aside for having no date, over all merged batches."""
-    return int(spark.read.parquet(join_path(folder, "undated", "*")).count())
+    latest = {r["name"]: r["undated_rows"] for r in current_table(spark, folder).log.records() if r["kind"] == "delta"}
+    return sum(latest.values())
 
 
 def successful_runs(fetch_runs: DataFrame) -> DataFrame:
@@ -67,68 +62,49 @@ def successful_runs(fetch_runs: DataFrame) -> DataFrame:
     return fetch_runs.where(F.col("state") == "success").select("run_id", "as_of")
 
 
-def _run_dates(runs: DataFrame) -> list[tuple]:
-    """``(as_of, last run_id)`` per run date in application order.
-
-    This driver-side list has one entry per calendar day with a successful run,
-    so it is bounded by the calendar whatever the number of runs or rows.
-    """
-    rows = runs.groupBy("as_of").agg(F.max("run_id").alias("last_run_id")).collect()
-    return sorted((r["as_of"], r["last_run_id"]) for r in rows)
-
-
-def _stage_runs(spark: SparkSession, observations: DataFrame, runs: DataFrame, folder: str) -> tuple[str, set]:
-    """Write the successful runs' rows once, partitioned by run date.
+def _run_contents(rows: DataFrame, runs: DataFrame) -> list[dict]:
+    """Each run with the number and checksum of its landed rows, in order of application.
 
-    Rows are rebalanced by run date before the write, so each date's partition
-    is written by a few tasks, and a date holding a large share of the rows is
-    split across several by adaptive execution. Staging is skipped when the same
-    set of runs was staged before; the set is identified by a count and a hash
-    sum computed in Spark. Returns the staged folder and the dates it holds.
+    The Spark driver gets one short record per scheduled run, never rows.
     """
-    ident = runs.agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash("run_id", "as_of").cast("long")).alias("h")).first()
-    digest = hashlib.sha1(f"{ident['n']}:{ident['h']}".encode()).hexdigest()[:16]
-    path = join_path(folder, "staged", f"runs_{digest}")
-    log = CommitLog(spark, join_path(folder, "staged", "_commits"))
-    done = [r for r in log.records() if r.get("digest") == digest]
-    if done:
-        return path, set(done[-1]["dates"])
-    staged = landed_rows(observations).join(runs, "run_id")
-    staged.hint("rebalance", "as_of").write.mode("overwrite").partitionBy("as_of").parquet(path)
-    dates = sorted(str(r[0]) for r in spark.read.parquet(path).select("as_of").distinct().collect())
-    log.append({"digest": digest, "dates": dates})
-    return path, set(dates)
+    landed = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"),
+                                        F.sum(F.xxhash64(*CURRENT_COLUMNS).cast("decimal(38,0)")).cast("string").alias("checksum"))
+    found = runs.join(landed, "run_id", "left").orderBy("as_of", "run_id").collect()
+    return [{"run_id": r.run_id, "as_of": str(r.as_of), "rows": r.rows or 0, "checksum": r.checksum} for r in found]
 
 
 def run_replay(spark: SparkSession, observations: DataFrame, fetch_runs: DataFrame, folder: str,
-               stop_after: int | None = None, compact_after: int = 64) -> DataFrame:
+               stop_after: int | None = None) -> DataFrame:
     """Apply successful runs in order of ``as_of`` then ``run_id``; resume after a stop.
 
-    A row of a later-applied run always wins over an earlier run's row (the
-    latest-value rule orders by run date and run id first), and within a run
-    the latest ``loaded_at``, then ``run_id``, then measures decide. The runs of
-    one date are applied and committed together, recording the last run applied;
-    a restart continues after the last committed date, so no run is applied
-    twice or skipped. The rows are staged once, partitioned by run date, and a
-    commit only records its immutable partition: the rule is applied when the
-    table is read (or compacted). ``stop_after`` stops after that many dates.
+    A row of a later-applied run always wins over an earlier run's row, and within
+    a run the latest ``loaded_at``, then the measures decide. A run is pending until
+    a commit records it with the rows it has now, so a run that succeeds later on
+    an applied date, and rows that land after their run was applied, are applied by
+    the next call. The rows of all pending runs are written once; each run is then
+    committed by itself. ``stop_after`` stops after that many runs.
     """
     runs = successful_runs(fetch_runs)
-    table = LatestTable(spark, join_path(folder, "replay"), REPLAY_SCHEMA,
-                        lambda rows: latest_per_day(rows, ("as_of", "run_id", "loaded_at")))
-    done = set(table.committed("as_of"))
-    pending = [(as_of, last) for as_of, last in _run_dates(runs) if str(as_of) not in done]
-    if pending and (stop_after is None or stop_after > 0):
-        staged, present = _stage_runs(spark, observations, runs, folder)
-        for applied, (as_of, last_run_id) in enumerate(pending):
-            if stop_after is not None and applied >= stop_after:
-                break
-            name = str(as_of)
-            if name in present:
-                table.add_folder(join_path(staged, f"as_of={name}"), name, base_path=staged,
-                                 as_of=name, run_id=last_run_id)
-            else:
-                table.add_folder(None, name, as_of=name, run_id=last_run_id)
-            if table.deltas_since_base() >= compact_after:
-                table.compact(name)
-    return table.read().select(*CURRENT_COLUMNS)
+    rows = landed_rows(observations)
+    log = CommitLog(spark, join_path(folder, "replay", "_commits"))
+    applied = {r["run_id"]: r for r in log.records()}
+    state = ("as_of", "rows", "checksum")
+    pending = [r for r in _run_contents(rows, runs) if [applied.get(r["run_id"], {}).get(k) for k in state] != [r[k] for k in state]]
+    pending = pending[:stop_after]
+    if pending:
+        path = new_folder(join_path(folder, "replay"), "runs")
+        chosen = spark.createDataFrame([(r["run_id"],) for r in pending], "run_id BIGINT")
+        staged = rows.join(runs, "run_id").join(F.broadcast(chosen), "run_id", "left_semi")
+        staged.select(*REPLAY_SCHEMA.names).write.parquet(path)
+        for run in pending:
+            log.append({**run, "path": path})
+            applied[run["run_id"]] = {**run, "path": path}
+    if not applied:
+        return spark.createDataFrame([], CURRENT_SCHEMA)
+    where = spark.createDataFrame([(i, r["path"]) for i, r in applied.items()], "run_id BIGINT, path STRING")
+    stored = None
+    for path in {r["path"] for r in applied.values()}:
+        live = F.broadcast(where.where(F.col("path") == path).select("run_id"))
+        part = spark.read.schema(REPLAY_SCHEMA).parquet(path).join(live, "run_id", "left_semi")
+        stored = part if stored is None else stored.unionByName(part)
+    return latest_per_day(stored, ("as_of", "run_id", "loaded_at")).select(*CURRENT_COLUMNS)

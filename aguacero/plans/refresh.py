@@ -19,14 +19,10 @@ from aguacero.operators.enrichment import enrich_daily
 from aguacero.operators.summaries import monthly_summary, seasonal_summary
 from aguacero.plans.etl import Tables, etl_run
 from aguacero.plans.storage import join_path
-from aguacero.sources.sinks import create_table, ensure_database, table_refresh
+from aguacero.sources.sinks import ensure_database, switch_table, table_refresh
 from aguacero.sources.tables import DEFAULT_KEYS
 
 
-def _store_table(df: DataFrame, name: str, path: str) -> None:
-    df.write.mode("overwrite").option("path", path).saveAsTable(name)
-
-
 def materialize(spark: SparkSession, daily: DataFrame, folder: str, database: str = "weather",
                 keys: Sequence[str] = DEFAULT_KEYS) -> dict[str, tuple[str, str]]:
     """Create or replace the two model views and overwrite the two mart tables.
@@ -40,7 +36,7 @@ def materialize(spark: SparkSession, daily: DataFrame, folder: str, database: st
     out = {STAGING: ("view", STAGING), INTERMEDIATE: ("view", INTERMEDIATE)}
     for name in (MONTHLY_MART, SEASONAL_MART):
         full = f"{database}.{name}"
-        _store_table(layers[name], full, join_path(folder, database, name))
+        switch_table(spark, full, layers[name], join_path(folder, database, name))
         out[name] = ("table", full)
     return out
 
@@ -78,14 +74,23 @@ def publish(spark: SparkSession, daily: DataFrame, tables: Tables) -> DataFrame:
     return spark.createDataFrame(loaded, "table_name STRING, rows_loaded BIGINT")
 
 
-def refresh_table(spark: SparkSession, df: DataFrame, table: str, location: str, times: int = 2) -> DataFrame:
-    """Refresh ``table`` with ``df`` (creating it first if absent) and read it back."""
-    create_table(spark, table, df.schema, location)
-    for _ in range(times):
-        table_refresh(spark, df, table)
+def refresh_table(spark: SparkSession, df: DataFrame, table: str, folder: str, times: int = 2) -> DataFrame:
+    """Refresh the existing ``table`` with ``df``, record the rows of each load and read the table back."""
+    loads = [(table, n + 1, table_refresh(spark, df, table)) for n in range(times)]
+    record = spark.createDataFrame(loads, "table_name STRING, load INT, rows_loaded BIGINT")
+    record.coalesce(1).write.mode("overwrite").json(join_path(folder, "loads"))
     return spark.table(table)
 
 
+def store_report(spark: SparkSession, report: DataFrame, folder: str, run_id: int | None = None) -> DataFrame:
+    """Store a quality report with the status it gives its run: ``failed`` when any check fails."""
+    report.write.mode("overwrite").parquet(join_path(folder, "quality_report"))
+    stored = spark.read.parquet(join_path(folder, "quality_report"))
+    status = "success" if stored.where(~F.col("passed")).isEmpty() else "failed"
+    spark.createDataFrame([(run_id, status)], "run_id BIGINT, status STRING").coalesce(1).write.mode("overwrite").json(join_path(folder, "run_status"))
+    return stored
+
+
 def scheduled_refresh(spark: SparkSession, payloads: DataFrame, rules: DataFrame, run_id: int,
                       folder: str) -> DataFrame:
     """Nightly refresh: ETL for a run, models over the published daily table, then checks.
@@ -94,16 +99,10 @@ def scheduled_refresh(spark: SparkSession, payloads: DataFrame, rules: DataFrame
     publishing; the report is stored and the run's status is recorded as
     ``failed`` when any check fails. Returns the quality report.
     """
-    tables = Tables(join_path(folder, "warehouse"))
+    tables = Tables(join_path(folder, "warehouse"), raw_db="nightly_raw", analytics_db="nightly_analytics")
     etl_run(spark, payloads, run_id, join_path(folder, "etl"), tables)
     published = spark.table(tables.names()[0])
     daily = published.toDF(*[c.lower() for c in published.columns])
-    objects = materialize(spark, daily, join_path(folder, "models"))
+    objects = materialize(spark, daily, join_path(folder, "models"), "nightly_models")
     report = quality_report(models_from_catalog(spark, objects), rules, aligned=ROW_ALIGNED)
-    report.write.mode("overwrite").parquet(join_path(folder, "quality_report"))
-    stored = spark.read.parquet(join_path(folder, "quality_report"))
-    failed = stored.where(~F.col("passed")).limit(1).count() > 0
-    status = spark.createDataFrame([(run_id, "failed" if failed else "success")], "run_id BIGINT, status STRING")
-    status.coalesce(1).write.mode("overwrite").json(join_path(folder, "run_status"))
-    return stored
-
+    return store_report(spark, report, folder, run_id)

@@ -1,23 +1,19 @@
-"""Where jobs keep their outputs: a commit log and a latest-value table.
+"""Where jobs keep their outputs: commit records and a latest-value table.
 
-Jobs write under a caller-given folder, normally a shared one that every
-executor can reach (the session's checkpoint folder on a cluster).
+Every write goes to a new folder and counts only once a small commit record
+names it, so a job that fails half-way leaves what was there before.
 
 :class:`LatestTable` keeps one row per key as a *base* plus *deltas*. Adding a
-batch writes only that batch, reduced to one row per key, as a delta and then
-appends a commit record; readers reduce the base and the committed deltas with
-the same latest-value rule. The rule (maximum of a struct) is associative,
-commutative and idempotent, so this merge-on-read gives exactly the table an
-in-place upsert would, a batch costs work in proportion to its own size rather
-than the table's, and a batch written twice (after a restart) changes nothing.
-:meth:`LatestTable.compact` folds the deltas into a new base. Uncommitted
-folders (a job stopped between writing and committing) are never read.
+batch writes only that batch, reduced to one row per key. Readers reduce the base
+and the committed deltas with the same latest-value rule. The rule (maximum of a
+struct) is associative, commutative and idempotent, so this gives exactly the
+table an in-place upsert would, and a batch added twice changes nothing.
+:meth:`LatestTable.compact` folds the deltas into a new base when asked to.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -26,18 +22,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+OUTPUT_SETTING = "spark.aguacero.outputFolder"
 
-def shared_folder(spark: SparkSession) -> str | None:
-    """A folder every executor can reach, from the session's settings.
 
-    The checkpoint folder when one is set, otherwise a subfolder of the table
-    warehouse (which a cluster keeps on shared storage); None when neither is set.
-    """
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    return join_path(warehouse, "_aguacero") if warehouse else None
+def output_folder(spark: SparkSession) -> str:
+    """The shared folder of stored outputs: the session's ``spark.aguacero.outputFolder``, else one in its warehouse."""
+    return spark.conf.get(OUTPUT_SETTING, None) or join_path(spark.conf.get("spark.sql.warehouse.dir"), "_aguacero")
+
+
+def new_folder(root: str, name: str) -> str:
+    """A path below ``root`` that no earlier write has used."""
+    return join_path(root, f"{name}-{uuid.uuid4().hex}")
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -51,77 +46,44 @@ def counted_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return int(obs.get["n"])
 
 
-def _missing_path(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
-
-
-def _local_dir(path: str) -> str | None:
-    """The filesystem path of a ``file:`` or plain path, or None for other stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path and path.startswith("/"):
-        return path
-    return None
-
-
 @dataclass
 class CommitLog:
-    """Append-only JSON commit records under a folder, one small record per commit.
+    """Append-only JSON commit records in a folder, one small file per commit.
 
-    On a local filesystem the Spark driver writes each record itself (write to a
-    temporary name, then an atomic rename); on any other store a record is a
-    one-row JSON dataset written by Spark. Either way a record is visible only
-    once complete.
+    Records go through the file system of the folder's own store. Each is written
+    under a temporary name and then renamed, so it is visible only once complete.
     """
 
     spark: SparkSession
     folder: str
 
     def __post_init__(self) -> None:
-        self._cache: list[dict] | None = None
-        self._local = _local_dir(self.folder)
-
-    def _read_all(self) -> list[tuple[int, str]]:
-        if self._local is not None:
-            if not os.path.isdir(self._local):
-                return []
-            out = []
-            for name in os.listdir(self._local):
-                if name.startswith("c_") and name.endswith(".json"):
-                    with open(os.path.join(self._local, name), encoding="utf-8") as f:
-                        row = json.load(f)
-                    out.append((row["seq"], row["record"]))
-            return out
-        try:
-            rows = self.spark.read.schema("seq BIGINT, record STRING").json(join_path(self.folder, "c_*")).collect()
-        except Exception as exc:  # an absent log means nothing was committed yet
-            if _missing_path(exc):
-                return []
-            raise
-        return [(r["seq"], r["record"]) for r in rows]
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._path = lambda name: hadoop.Path(join_path(self.folder, name))
+        self._files = hadoop.Path(self.folder).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        self._records: list[dict] | None = None
 
     def records(self) -> list[dict]:
-        """All records in commit order (a short driver-side list, read once per log object)."""
-        if self._cache is None:
-            self._cache = [{"seq": seq, **json.loads(rec)} for seq, rec in sorted(self._read_all())]
-        return list(self._cache)
+        """All records in commit order, read once per log object."""
+        if self._records is None:
+            if not self._files.exists(self._path("")):
+                self._records = []
+            else:
+                rows = self.spark.read.schema("seq BIGINT, record STRING").option("pathGlobFilter", "c_*.json").json(self.folder).collect()
+                self._records = [{"seq": seq, **json.loads(record)} for seq, record in sorted(map(tuple, rows))]
+        return list(self._records)
 
-    def append(self, record: dict) -> int:
-        seq = max((r["seq"] for r in self.records()), default=0) + 1
+    def append(self, record: dict) -> None:
+        done = self.records()
+        seq = done[-1]["seq"] + 1 if done else 1
         text = json.dumps(record, default=str)
-        if self._local is not None:
-            os.makedirs(self._local, exist_ok=True)
-            final = os.path.join(self._local, f"c_{seq:010d}.json")
-            tmp = os.path.join(self._local, f".c_{seq:010d}.json.tmp")
-            with open(tmp, "w", encoding="utf-8") as f:
-                json.dump({"seq": seq, "record": text}, f)
-            os.replace(tmp, final)
-        else:
-            row = self.spark.createDataFrame([(seq, text)], "seq BIGINT, record STRING")
-            row.coalesce(1).write.mode("overwrite").json(join_path(self.folder, f"c_{seq:010d}"))
-        self._cache = self.records() + [{"seq": seq, **json.loads(text)}]
-        return seq
+        partial = self._path(f"partial-{uuid.uuid4().hex}")
+        out = self._files.create(partial)
+        out.write(bytearray(json.dumps({"seq": seq, "record": text}).encode()))
+        out.close()
+        if not self._files.rename(partial, self._path(f"c_{seq:010d}.json")):
+            raise RuntimeError(f"another job has committed to {self.folder}")
+        self._records = [*done, {"seq": seq, **json.loads(text)}]
 
 
 @dataclass
@@ -142,83 +104,48 @@ class LatestTable:
     def __post_init__(self) -> None:
         self.log = CommitLog(self.spark, join_path(self.root, "_commits"))
 
-    def _live(self) -> tuple[dict | None, list[dict]]:
-        base, deltas = None, []
+    def _live(self) -> tuple[str | None, dict[str, str]]:
+        """The folder of the base, and of the latest delta of each name since."""
+        base, deltas = None, {}
         for r in self.log.records():
             if r["kind"] == "base":
-                base, deltas = r, []
-            else:
-                deltas.append(r)
+                base, deltas = r["path"], {}
+            elif r["kind"] == "delta":
+                deltas[r["name"]] = r["path"]
         return base, deltas
 
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
-    def _scan(self, records: list[dict]) -> DataFrame | None:
-        """Rows of committed folders; folders of a partitioned dataset are read with its base path."""
-        groups: dict[str | None, list[str]] = {}
-        for r in records:
-            if r.get("path"):
-                groups.setdefault(r.get("base_path"), []).append(r["path"])
-        parts = []
-        for base_path, paths in groups.items():
-            reader = self.spark.read.schema(self.schema)
-            if base_path:
-                reader = reader.option("basePath", base_path)
-            parts.append(reader.parquet(*paths))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
     def read(self) -> DataFrame:
         """The current table: the base and every committed delta, reduced.
 
         The base holds one row per key already, so only keys that a delta touches
         go through the rule; the rest of the base passes through an anti-join
-        with the touched keys (broadcast by adaptive execution when small), and
-        the base is not shuffled as a whole after a small upsert.
+        with the touched keys (broadcast by adaptive execution when small).
         """
         base, deltas = self._live()
-        base_rows = self._scan([base]) if base else None
-        delta_rows = self._scan(deltas)
-        if delta_rows is None:
-            return base_rows if base_rows is not None else self._empty()
-        if base_rows is None:
+        delta_rows = self._scan(list(deltas.values()))
+        if base is None:
             return self.reduce(delta_rows)
+        base_rows = self._scan([base])
+        if not deltas:
+            return base_rows
         keys = list(self.keys)
         touched = delta_rows.select(*keys).distinct()
         untouched = base_rows.join(touched, keys, "left_anti")
         affected = base_rows.join(touched, keys, "left_semi").unionByName(delta_rows)
         return untouched.unionByName(self.reduce(affected).select(*untouched.columns))
 
+    def _write(self, rows: DataFrame, name: str) -> str:
+        path = new_folder(self.root, name)
+        rows.select(*self.schema.names).write.parquet(path)
+        return path
+
     def add(self, batch: DataFrame, name: str, **meta) -> None:
         """Commit one batch of rows (any number per key) as a reduced delta."""
-        path = join_path(self.root, "deltas", f"d_{name}")
-        self.reduce(batch).select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
-        self.log.append({"kind": "delta", "path": path, "name": name, **meta})
+        self.log.append({"kind": "delta", "path": self._write(self.reduce(batch), "delta"), "name": name, **meta})
 
-    def add_folder(self, path: str | None, name: str, base_path: str | None = None, **meta) -> None:
-        """Commit an existing, immutable folder of rows as a delta, without copying it.
-
-        ``base_path`` names the root of a partitioned dataset the folder belongs
-        to, so its partition values are read back as columns. A ``None`` path
-        commits an empty delta (progress without rows).
-        """
-        self.log.append({"kind": "delta", "path": path, "base_path": base_path, "name": name, **meta})
-
-    def compact(self, name: str) -> None:
+    def compact(self) -> None:
         """Fold every committed delta into a new base."""
-        path = join_path(self.root, "base", f"b_{name}")
-        self.read().select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
-        self.log.append({"kind": "base", "path": path, "name": name})
-
-    def deltas_since_base(self) -> int:
-        return len(self._live()[1])
-
-    def committed(self, key: str) -> list:
-        """Values of ``key`` in the metadata of committed deltas, in commit order."""
-        return [r[key] for r in self.log.records() if r["kind"] == "delta" and key in r]
-
+        self.log.append({"kind": "base", "path": self._write(self.read(), "base")})

@@ -42,7 +42,7 @@ def _with_header(csv_files: DataFrame) -> DataFrame:
         lines.alias("__lines"),
     ).select(
         "*",
-        F.split(F.element_at("__lines", 1), ",").alias("__names"),
+        F.split(F.coalesce(F.try_element_at("__lines", F.lit(1)), F.lit("")), ",").alias("__names"),
     ).select(
         "*",
         F.transform("__names", normalize_name).alias("__header"),

@@ -33,14 +33,16 @@ def _bad_date(t: Column) -> Column:
 
 
 def _bad_number(e: Column) -> Column:
-    return e.isNotNull() & e.try_cast("double").isNull()
+    return e.isNotNull() & F.coalesce(F.abs(e.try_cast("double")) == float("inf"), F.lit(True))
 
 
+# A body is parsed as the only element of an array, so anything after its object is an error.
 _FAST_SCHEMA = (
-    "struct<daily: struct<time: array<string>, "
+    "struct<only: array<struct<daily: struct<time: array<string>, "
     + ", ".join(f"{m}: array<double>" for m in STORED_MEASURES)
-    + ">, __corrupt: string>"
+    + ">>>, __corrupt: string>"
 )
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _slow_path(body: Column) -> Column:
@@ -51,7 +53,8 @@ def _slow_path(body: Column) -> Column:
     string element keeps its quotes in the member text, so any quote in a
     measure array marks a non-number (a NaN token is written back quoted too).
     """
-    top = F.from_json(body, "map<string,string>")
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", _STRICT)
+    top = F.when(F.size(alone) == 1, F.try_element_at(alone, F.lit(1)))
     daily = F.from_json(top.getItem("daily"), "map<string,string>")
     raw = {n: daily.getItem(n) for n in DAILY_ARRAYS}
     arrays = {n: F.from_json(raw[n], "array<string>") for n in DAILY_ARRAYS}
@@ -91,14 +94,17 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
     first failing reason, so the cost is one typed parse per response.
     """
     ok = payloads.where(F.col("http_status") == 200)
-    fast = F.from_json(F.col("body"), _FAST_SCHEMA, {"columnNameOfCorruptRecord": "__corrupt"})
-    staged = ok.select("payload_id", "run_id", "location_id", "body", fast.alias("__f"))
+    alone = F.concat(F.lit('{"only":['), "body", F.lit("]}"))
+    fast = F.from_json(alone, _FAST_SCHEMA, {"columnNameOfCorruptRecord": "__corrupt", **_STRICT})
+    staged = ok.select("payload_id", "run_id", "location_id", "body", fast.alias("__w")).select(
+        "*", F.struct(F.when(F.size("__w.only") == 1, F.try_element_at("__w.only", F.lit(1))).getField("daily").alias("daily"),
+                      F.col("__w.__corrupt").alias("__corrupt")).alias("__f"))
     arrays = {n: F.col(f"__f.daily.{n}") for n in DAILY_ARRAYS}
     accepted = F.col("body").isNotNull() & F.col("__f.__corrupt").isNull() & F.col("__f.daily").isNotNull()
     for a in arrays.values():
         accepted = accepted & a.isNotNull()
     for n in STORED_MEASURES:
-        has_nan = F.coalesce(F.array_contains(arrays[n], F.lit(float("nan"))), F.lit(False))
+        has_nan = F.exists(arrays[n], lambda e: F.coalesce(F.isnan(e) | (F.abs(e) == float("inf")), F.lit(False)))
         accepted = accepted & (F.size(arrays[n]) == F.size(arrays["time"])) & ~has_nan
     accepted = F.coalesce(accepted & ~F.exists(arrays["time"], _bad_date), F.lit(False))
     checked = staged.select(

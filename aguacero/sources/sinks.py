@@ -7,6 +7,7 @@ a refresh replaces their contents, binding columns by upper-cased name.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,6 +58,25 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType, location
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet LOCATION '{location}'")
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+
+
+def switch_table(spark: SparkSession, table: str, rows: DataFrame, location: str) -> None:
+    """Write ``rows`` to a new folder beside ``location`` and let ``table`` read that one from then on.
+
+    A failed write changes nothing, and frames read from the table before keep
+    their rows. Folders of earlier contents stay until their owner clears them.
+    """
+    path = f"{re.sub('-[0-9a-f]{32}$', '', location.rstrip('/'))}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+
+
 def table_refresh(spark: SparkSession, df: DataFrame, table: str) -> int:
     """Replace an existing table's contents with ``df``; returns rows loaded.
 
@@ -67,10 +87,10 @@ def table_refresh(spark: SparkSession, df: DataFrame, table: str) -> int:
     if not spark.catalog.tableExists(table):
         raise TableMismatch(f"table {table} does not exist")
     frame = upper_names(df)
-    target = [c for c in spark.table(table).columns]
-    if {c.upper() for c in target} != set(frame.columns) or len(target) != len(frame.columns):
-        raise TableMismatch(f"table {table} has columns {target}, frame has {frame.columns}")
+    target = spark.table(table).schema
+    if {c.upper() for c in target.names} != set(frame.columns) or len(target) != len(frame.columns):
+        raise TableMismatch(f"table {table} has columns {target.names}, frame has {frame.columns}")
     obs = Observation(f"rows_{uuid.uuid4().hex}")
-    ordered = frame.select(*[F.col(c.upper()).alias(c) for c in target]).observe(obs, F.count(F.lit(1)).alias("n"))
-    ordered.write.insertInto(table, overwrite=True)
+    ordered = frame.select(*[F.col(f.name.upper()).cast(f.dataType).alias(f.name) for f in target]).observe(obs, F.count(F.lit(1)).alias("n"))
+    switch_table(spark, table, ordered, _location(spark, table))
     return int(obs.get["n"])

@@ -32,11 +32,15 @@ from aguacero.sources.tables import DEFAULT_KEYS, STORED_MEASURES, daily_rows
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table kept in ``folder`` (``<name>*.parquet``)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the Parquet files of the table ``<folder>/<name>.parquet``, a single file or a folder of files.
+
+    File sources take folders only, so the name is given as a pattern that
+    nothing else matches. ``max_files`` limits the files of a micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(join_path(folder, f"{name}.parque[t]"))
 
 
 def _run(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from aguacero import entrypoints
 from aguacero.operators import cleaning, exploration, history
 from aguacero.plans import etl, merge, refresh
-from aguacero.plans.storage import LatestTable
+from aguacero.plans.storage import CommitLog
 from aguacero.sources.sinks import TableMismatch, create_table, table_refresh
-from aguacero.sources.tables import daily_rows, read_table
+from aguacero.sources.tables import STORED_MEASURES, daily_rows, read_table
 from aguacero.streaming import jobs as streams
 from tests.frames import assert_same_rows
 
@@ -44,15 +44,33 @@ def test_replay_resumes_after_a_stop(spark, sf0001, scratch):
     assert_same_rows(resumed.toPandas(), full.toPandas())
     again = merge.run_replay(spark, obs, runs, folder)
     assert_same_rows(again.toPandas(), full.toPandas())
-    log = LatestTable(spark, os.path.join(folder, "replay"), merge.REPLAY_SCHEMA, lambda d: d).log.records()
-    applied = [r["as_of"] for r in log if r["kind"] == "delta"]
-    dates = sorted({str(r.as_of) for r in merge.successful_runs(runs).collect()})
-    assert applied == dates
+    applied = [r["run_id"] for r in CommitLog(spark, os.path.join(folder, "replay", "_commits")).records()]
+    assert applied == [r.run_id for r in merge.successful_runs(runs).orderBy("as_of", "run_id").collect()]
+
+
+def test_replay_takes_up_late_runs_and_late_rows(spark, scratch):
+    def rows(*found):
+        full = [(1, run, dt.date(2024, 1, day), value, *[0.0] * 5, dt.datetime(2024, 2, run)) for run, day, value in found]
+        return spark.createDataFrame(full, "location_id BIGINT, run_id BIGINT, date DATE, " + ", ".join(f"{m} DOUBLE" for m in STORED_MEASURES) + ", loaded_at TIMESTAMP")
+
+    def runs(*states):
+        return spark.createDataFrame([(i + 1, dt.date(2024, 1, 9), s) for i, s in enumerate(states)], "run_id BIGINT, as_of DATE, state STRING")
+
+    def table(found):
+        return sorted((r.date.day, r.temperature_2m_max, r.run_id) for r in found.collect())
+
+    assert table(merge.run_replay(spark, rows((1, 1, 1.0), (2, 1, 2.0)), runs("success", "failed"), scratch)) == [(1, 1.0, 1)]
+    later = rows((1, 1, 1.0), (2, 1, 2.0), (1, 2, 3.0))
+    want = [(1, 2.0, 2), (2, 3.0, 1)]
+    assert table(merge.run_replay(spark, later, runs("success", "success"), scratch)) == want
+    assert table(merge.run_replay(spark, later, runs("success", "success"), os.path.join(scratch, "fresh"))) == want
 
 
 def test_table_refresh_is_idempotent_and_checks_columns(spark, sf0001, scratch):
     daily = daily_rows(_obs(spark, sf0001))
-    out = refresh.refresh_table(spark, daily, "t_refresh_test", os.path.join(scratch, "t"))
+    create_table(spark, "t_refresh_test", daily.schema, os.path.join(scratch, "t"))
+    out = refresh.refresh_table(spark, daily, "t_refresh_test", scratch)
+    assert [r.rows_loaded for r in spark.read.json(os.path.join(scratch, "loads")).collect()] == [daily.count()] * 2
     assert out.columns == [c.upper() for c in daily.columns]
     assert out.count() == daily.count()
     with pytest.raises(TableMismatch):
@@ -67,8 +85,7 @@ def test_etl_run_twice_leaves_the_same_tables(spark, sf0001, scratch):
     first = etl.etl_run(spark, pl, run_id, scratch).toPandas()
     second = etl.etl_run(spark, pl, run_id, scratch).toPandas()
     assert_same_rows(second, first)
-    tables = etl.Tables(os.path.join(scratch, "warehouse"))
-    assert spark.table(tables.names()[0]).count() > 0
+    assert spark.table("etl_raw.daily_weather").count() > 0
 
 
 def test_etl_run_without_accepted_payload_publishes_empty_tables(spark, sf0001, scratch):
@@ -83,14 +100,14 @@ def test_processed_export_reads_back_seasonal_summary(spark, sf0001, scratch):
 
 
 def _split_table(spark, sf_dir, name, folder, parts=3):
-    """Copy a table into ``parts`` single Parquet files, as a landing folder would hold them."""
+    """Copy a table into a folder of ``parts`` Parquet files, as large tables are stored."""
     import pyarrow.parquet as pq
 
-    os.makedirs(folder, exist_ok=True)
+    os.makedirs(os.path.join(folder, f"{name}.parquet"))
     table = pq.read_table(os.path.join(sf_dir, f"{name}.parquet"))
     step = -(-table.num_rows // parts)
     for i in range(parts):
-        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"{name}_{i}.parquet"))
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"{name}.parquet", f"part-{i}.parquet"))
     return read_table(spark, sf_dir, name).schema
 
 
@@ -202,16 +219,25 @@ def test_create_table_then_refresh(spark, scratch):
     assert spark.table("t_small_test").count() == 1
 
 
-def test_commit_log_through_spark_writer(spark, scratch):
-    from aguacero.plans.storage import CommitLog
-
+def test_commit_records_come_back_in_order(spark, scratch):
     log = CommitLog(spark, os.path.join(scratch, "log"))
-    log._local = None  # the path taken on shared stores such as HDFS or object storage
+    assert log.records() == []
     log.append({"kind": "delta", "path": "a"})
+    stale = CommitLog(spark, os.path.join(scratch, "log"))
+    assert stale.records() == log.records()
     log.append({"kind": "base", "path": "b"})
-    again = CommitLog(spark, os.path.join(scratch, "log"))
-    again._local = None
-    assert [(r["seq"], r["kind"]) for r in again.records()] == [(1, "delta"), (2, "base")]
+    assert [(r["seq"], r["kind"]) for r in CommitLog(spark, os.path.join(scratch, "log")).records()] == [(1, "delta"), (2, "base")]
+    with pytest.raises(RuntimeError):
+        stale.append({"kind": "base", "path": "c"})
+
+
+def test_failed_refresh_keeps_the_old_rows(spark, scratch):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "x BIGINT, y STRING")
+    create_table(spark, "t_failed_refresh", df.schema, os.path.join(scratch, "t"))
+    table_refresh(spark, df, "t_failed_refresh")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        table_refresh(spark, df.withColumn("x", F.when(F.col("x") == 1, F.raise_error(F.lit("stopped on purpose")).cast("long")).otherwise(F.col("x"))), "t_failed_refresh")
+    assert spark.table("t_failed_refresh").count() == 2
 
 
 def test_streams_resume_from_checkpoint_as_files_arrive(spark, sf0001, scratch):
@@ -221,12 +247,12 @@ def test_streams_resume_from_checkpoint_as_files_arrive(spark, sf0001, scratch):
     full_src = os.path.join(scratch, "all")
     schema = _split_table(spark, sf0001, "payloads", full_src, parts=3)
     src = os.path.join(scratch, "landing")
-    os.makedirs(src)
-    shutil.copy(os.path.join(full_src, "payloads_0.parquet"), src)
+    os.makedirs(os.path.join(src, "payloads.parquet"))
+    shutil.copy(os.path.join(full_src, "payloads.parquet", "part-0.parquet"), os.path.join(src, "payloads.parquet"))
     out = os.path.join(scratch, "out")
     streams.stream_payload_parse(spark, streams.file_stream(spark, src, "payloads", schema, 1), out)
     for i in (1, 2):
-        shutil.copy(os.path.join(full_src, f"payloads_{i}.parquet"), src)
+        shutil.copy(os.path.join(full_src, "payloads.parquet", f"part-{i}.parquet"), os.path.join(src, "payloads.parquet"))
     got = streams.stream_payload_parse(spark, streams.file_stream(spark, src, "payloads", schema, 1), out)
     expected = entrypoints.payload_to_rows(spark, sf0001)
     assert_same_rows(got.select(*expected.columns).toPandas(), expected.toPandas())
@@ -238,11 +264,11 @@ def test_monthly_stream_resumes_with_late_rows(spark, sf0001, scratch):
     full_src = os.path.join(scratch, "all")
     schema = _split_table(spark, sf0001, "observations", full_src, parts=2)
     src = os.path.join(scratch, "landing")
-    os.makedirs(src)
-    shutil.copy(os.path.join(full_src, "observations_1.parquet"), src)
+    os.makedirs(os.path.join(src, "observations.parquet"))
+    shutil.copy(os.path.join(full_src, "observations.parquet", "part-1.parquet"), os.path.join(src, "observations.parquet"))
     out = os.path.join(scratch, "out")
     streams.stream_monthly_summary(spark, streams.file_stream(spark, src, "observations", schema, 1), out)
-    shutil.copy(os.path.join(full_src, "observations_0.parquet"), src)
+    shutil.copy(os.path.join(full_src, "observations.parquet", "part-0.parquet"), os.path.join(src, "observations.parquet"))
     got = streams.stream_monthly_summary(spark, streams.file_stream(spark, src, "observations", schema, 1), out)
     assert_same_rows(got.toPandas(), entrypoints.monthly_mart(spark, sf0001).toPandas())
 
@@ -272,12 +298,14 @@ def test_publish_stops_at_the_first_failed_load(spark, sf0001, scratch):
     assert spark.table(seasonal_name).count() == 0
 
 
-def test_merge_after_compaction_keeps_the_latest_rows(spark, sf0001, scratch):
+def test_batch_repeated_after_compaction_changes_nothing(spark, sf0001, scratch):
     obs = _obs(spark, sf0001)
     parts = obs.randomSplit([0.5, 0.5], seed=11)
     folder = os.path.join(scratch, "compacted")
-    merge.merge_batch(spark, parts[0], folder, "a", compact_after=1)
-    got = merge.merge_batch(spark, parts[1], folder, "b", compact_after=100)
+    merge.merge_batch(spark, parts[0], folder, "a")
+    merge.current_table(spark, folder).compact()
+    merge.merge_batch(spark, parts[1], folder, "b")
+    got = merge.merge_batch(spark, parts[0], folder, "a")
     whole = merge.incremental_merge(spark, obs, os.path.join(scratch, "whole"))
     assert_same_rows(got.toPandas(), whole.toPandas())
 

@@ -46,3 +46,15 @@ def test_recommended_conf_scales_partitions():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(large["spark.sql.shuffle.partitions"]) > 100_000
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+@pytest.mark.parametrize("name", ["monthly_summary", "latest_months", "rainy_day_count", "month_of_year_mean", "yearly_precipitation"])
+def test_dated_summaries_read_their_input_once(spark, sf0001, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        frame = getattr(entrypoints, name)(spark, sf0001)
+        frame.collect()
+        plan = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("FileScan parquet") == 1

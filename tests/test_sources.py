@@ -39,11 +39,20 @@ def test_rejection_reasons_in_order(spark):
         (10, 9, 5, 500, None),
         (11, 9, 5, 200, _body(2, time=["2024-01-01", None])),
         (12, 9, 5, 200, "[1, 2]"),
+        (13, 9, 5, 200, _body(2, precipitation_sum=[0.0, "Infinity"])),
+        (14, 9, 5, 200, _body(2, precipitation_sum=[0.0, "-INF"])),
+        (15, 9, 5, 200, _body(2) + " and more"),
+        (16, 9, 5, 200, _body(2) + _body(2)),
+        (17, 9, 5, 200, _body(2).replace('"', "'")),
+        (18, 9, 5, 200, _body(2, precipitation_sum=[0.0, float("inf")])),
+        (19, 9, 5, 200, _body(2, precipitation_sum=[0.0, 7]).replace("7]", "1e999]")),
+        (20, 9, 5, 200, f" {_body(2)}\n"),
     ]
     df = spark.createDataFrame(rows, PAYLOAD_SCHEMA)
     got = {r.payload_id: r.reason for r in payloads.payload_validation(df).collect()}
     assert got == {1: "body_null", 2: "not_json", 3: "no_daily", 4: "missing_array", 5: "length_mismatch",
-                   6: "bad_date", 7: "bad_value", 11: "bad_date", 12: "not_json"}
+                   6: "bad_date", 7: "bad_value", 11: "bad_date", 12: "not_json", 13: "bad_value", 14: "bad_value",
+                   15: "not_json", 16: "not_json", 17: "not_json", 18: "not_json", 19: "bad_value"}
 
 
 def test_rows_from_accepted_bodies(spark):
@@ -119,3 +128,11 @@ def test_coordinate_text(spark):
     df = spark.createDataFrame([(38.118,), (-11.18,), (0.0005,), (10.0,), (0.0,)], "x double")
     got = [r[0] for r in df.select(requests.coordinate_text(F.col("x"))).collect()]
     assert got == ["38.118", "-11.18", "0.0005", "10.0", "0.0"]
+
+
+def test_empty_file_lacks_every_required_column(spark):
+    files = spark.createDataFrame([(1, 5, ""), (2, 5, "\n")], "file_id BIGINT, location_id BIGINT, content STRING")
+    assert csv_text.csv_scan(files).count() == 0
+    for row in csv_text.rejected_files(files).collect():
+        assert row.missing == sorted([*csv_text.REQUIRED, "sunshine"])
+    assert csv_text.csv_header_audit(files).count() == csv_text.normalize_names(files).count() == 2
