@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 
+_MARKS = b'!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 
@@ -13,8 +15,18 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def _parts(word: bytes) -> tuple[bytes, ...]:
+    """The word's letters, with a leading capital A-Z made small, and its closing marks apart; other words stay whole."""
+    stem = word.rstrip(_MARKS)
+    if not stem.decode().isalpha():
+        return (word,)
+    if 65 <= stem[0] <= 90:
+        stem = bytes([stem[0] + 32]) + stem[1:]
+    return (stem, word[len(stem):]) if len(stem) < len(word) else (stem,)
+
+
 class WordEncoder:
-    """Ids of texts for tokenizers that never join characters across white space.
+    """Ids of texts for tokenizers that ignore white space and case and part letters from marks.
 
     Each word's ids are remembered as little-endian unsigned 32-bit integers,
     until the memory for them passes ``most_bytes``.
@@ -32,14 +44,21 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text without special tokens; null is empty."""
-        import numpy as np
-
         if self.size > self.most:
             self.known, self.size = {}, 0
         split = [(text or "").encode().split() for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        for word, made in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            ids = np.array(made.ids, "<u4").tobytes()
-            self.known[word] = ids
-            self.size += len(word) + len(ids) + 170
+        new = set().union(*split).difference(self.known)
+        parts = {word: _parts(word) for word in new}
+        self._learn(list({part for word in parts.values() for part in word}.difference(self.known)))
+        for word, of in parts.items():
+            if len(of) > 1 or of[0] != word:
+                self._keep(word, b"".join(map(self.known.__getitem__, of)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _learn(self, words: list[bytes]) -> None:
+        for word, made in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False), strict=True):
+            self._keep(word, array("I", made.ids).tobytes())
+
+    def _keep(self, word: bytes, ids: bytes) -> None:
+        self.known[word] = ids
+        self.size += len(word) + len(ids) + 170
