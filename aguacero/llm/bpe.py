@@ -1,7 +1,7 @@
 """Byte-level BPE over a table of distinct words.
 
-Texts are split before each run of white space, where the tokenizer never joins
-characters. A block of documents keeps its texts as numbers of its distinct
+Texts are split before white space and after letters, where the tokenizer never
+joins characters. A block of documents keeps its texts as numbers of its distinct
 words; the words of all blocks meet in one table, where each is encoded once,
 and the ids go back to the places in the blocks that asked for them. Texts
 themselves are never shuffled. Decoding looks each id's bytes up in the
@@ -13,6 +13,8 @@ from __future__ import annotations
 import json
 import os
 import re
+import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,28 +29,42 @@ from aguacero.sources.tables import read_table
 
 # Unicode white space, as the tokenizer's split pattern has it.
 _SPACE = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# A word with the white space before it; Latin letters are parted from a following ASCII mark but the apostrophe.
+WORD = re.compile(f"[{_SPACE}]*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+(?=[!-&(-/:-@\\[-`{{-~])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, list[np.ndarray], dict[str, int]]]:
-    """Number, rows, word numbers of each text, and distinct words of each block of documents."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small non-negative numbers, first all their lowest bytes and so on, compressed."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, list[np.ndarray], list[str]]]:
+    """Number, rows, word numbers of each text, and distinct words, the most frequent first, of each block of documents."""
     first = TaskContext.get().partitionId() << 32
     for number, batch in enumerate(batches):
         words: dict[str, int] = defaultdict()
         words.default_factory = words.__len__
-        texts = [np.fromiter(map(words.__getitem__, WORD.findall(text or "")), np.int32) for text in batch.column("text").to_pylist()]
-        yield first + number, batch, texts, words
+        texts = [np.fromiter(map(words.__getitem__, WORD.findall(text or "")), np.int64) for text in batch.column("text").to_pylist()]
+        order = np.argsort(-np.bincount(np.concatenate(texts), minlength=len(words)), kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        known = list(words)
+        yield first + number, batch, [rank[text] for text in texts], [known[i] for i in order]
 
 
 def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, _, _, words in _blocks(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32))],
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32))],
                                          ["word", "block", "place"])
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, batch, texts, words in _blocks(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), block)), batch.column("id"), pa.array(texts, pa.list_(pa.int32())),
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), block)), batch.column("id"), pa.array(map(_packed, texts), pa.binary()),
                                           pa.array(np.full(len(batch), len(words), np.int32))], ["block", "id", "words", "distinct"])
 
 
@@ -60,31 +76,31 @@ def _encode(definition: str):
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        kind = _id_type(tokenizer.get_vocab_size())
         for batch in batches:
-            ids = [made.ids for made in tokenizer.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch.column("asked"), pa.array(ids, pa.list_(pa.int32()))], ["asked", "ids"])
+            made = tokenizer.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
+            ids = [array(kind, m.ids).tobytes() for m in made]
+            yield pa.RecordBatch.from_arrays([batch.column("asked"), pa.array(ids, pa.binary())], ["asked", "ids"])
 
     return run
 
 
-def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-    """Ids of a block's texts from its word numbers and the ids of its words."""
-    place = words["place"].to_numpy()
-    if len(texts) and texts["distinct"][0].as_py() != len(words):
-        raise ValueError("the documents changed between two reads; store them first")
-    ids = words["ids"].combine_chunks() if len(words) else pa.array([], pa.list_(pa.int32()))
-    ids = ids.take(pa.array(np.argsort(place)))
-    bounds, flat = ids.offsets.to_numpy(), ids.flatten().to_numpy()
-    bounds = bounds - bounds[0] if len(bounds) else np.zeros(1, np.int32)
-    sizes = np.diff(bounds)
-    out = []
-    for row in texts["words"].combine_chunks() if len(texts) else []:
-        numbers = row.values.to_numpy()
-        lengths = sizes[numbers]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        out.append(flat[np.repeat(bounds[numbers] - ends + lengths, lengths) + np.arange(total)])
-    return pa.table({"doc_id": texts["id"], "ids": pa.array(out, pa.list_(pa.int32()))})
+def _id_type(vocabulary: int) -> str:
+    return "H" if vocabulary <= 1 << 16 else "I"
+
+
+def _assemble(kind: str):
+    def run(texts: pa.Table, words: pa.Table) -> pa.Table:
+        """Ids of a block's texts from its word numbers and the ids of its words."""
+        if len(texts) and texts["distinct"][0].as_py() != len(words):
+            raise ValueError("the documents changed between two reads; store them first")
+        ids = [b""] * len(words)
+        for place, of in zip(words["place"].to_pylist(), words["ids"].to_pylist(), strict=True):
+            ids[place] = of
+        out = [np.frombuffer(b"".join(map(ids.__getitem__, _unpacked(text).tolist())), kind).astype(np.int32) for text in texts["words"].to_pylist()]
+        return pa.table({"doc_id": texts["id"], "ids": pa.array(out, pa.list_(pa.int32()))})
+
+    return run
 
 
 def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -98,10 +114,11 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     asked = source.mapInArrow(_asked, "word string, block long, place int")
     table = asked.groupBy("word").agg(F.collect_list(F.struct("block", "place")).alias("asked"))
-    encoded = table.mapInArrow(_encode(definition), "asked array<struct<block:long,place:int>>, ids array<int>")
+    encoded = table.mapInArrow(_encode(definition), "asked array<struct<block:long,place:int>>, ids binary")
     words = encoded.select(F.explode("asked").alias("at"), "ids").select("at.block", "at.place", "ids")
-    numbered = source.mapInArrow(_numbered, "block long, id long, words array<int>, distinct int")
-    return numbered.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_assemble, "doc_id long, ids array<int>")
+    numbered = source.mapInArrow(_numbered, "block long, id long, words binary, distinct int")
+    assemble = _assemble(_id_type(len(pieces(definition))))
+    return numbered.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def pieces(definition: str) -> list[bytes]:
