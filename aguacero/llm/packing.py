@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aguacero.llm.tokens import WordEncoder, tokenizer_json
+from aguacero.llm.tokens import tokenizer_json, word_encoder
 from aguacero.llm.words import word_hashes
 from aguacero.sources.tables import read_table
 
@@ -109,7 +109,7 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 def _pack(definition: str, length: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = WordEncoder(definition), end.to_bytes(4, "little")
+        encoder, last = word_encoder(definition), end.to_bytes(4, "little")
         sequences = _Sequences(length, TaskContext.get().partitionId() << 40)
         names = [field.split()[0] for field in PIECES.split(", ")]
         table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from array import array
 
 _MARKS = b'!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
@@ -32,7 +33,7 @@ class WordEncoder:
     until the memory for them passes ``most_bytes``.
     """
 
-    def __init__(self, definition: str, most_bytes: int = 96 << 20) -> None:
+    def __init__(self, definition: str, most_bytes: int = 160 << 20) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -62,3 +63,12 @@ class WordEncoder:
     def _keep(self, word: bytes, ids: bytes) -> None:
         self.known[word] = ids
         self.size += len(word) + len(ids) + 170
+
+
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this process for a tokenizer; Python workers keep it, with the words it knows, from task to task."""
+    kept = sys.__dict__.setdefault("_aguacero_encoders", {})
+    if definition not in kept:
+        kept.clear()
+        kept[definition] = WordEncoder(definition)
+    return kept[definition]
