@@ -171,17 +171,17 @@ def test_approximate_fill_within_rank_error(spark, sf001):
     assert approx.count() == exact.count()
     dedup = cleaning.drop_exact_duplicates(daily)
     vals = dedup.groupBy("location_id").agg(F.collect_list("temperature_2m_mean").alias("v"))
-    fills = approx.join(dedup.where(F.col("temperature_2m_mean").isNull()).select("location_id", "date").distinct(),
-                        ["location_id", "date"]).groupBy("location_id").agg(
-        F.collect_set("temperature_2m_mean").alias("f"))
-    for r in vals.join(fills, "location_id").collect():
-        assert len(r.f) >= 1
+    gaps = dedup.groupBy("location_id", "date").agg(F.count("temperature_2m_mean").alias("n")).where("n = 0 and date is not null")
+    fills = approx.join(gaps, ["location_id", "date"]).groupBy("location_id").agg(F.collect_set("temperature_2m_mean").alias("f"))
+    checked = vals.where(F.size("v") > 0).join(fills, "location_id").collect()
+    assert checked
+    for r in checked:
         n = len(r.v)
+        assert r.f
         for f in r.f:
-            if f in r.v and sum(v < f for v in r.v) <= n / 2 + 0.01 * n and sum(v <= f for v in r.v) >= n / 2 - 0.01 * n:
-                break
-        else:
-            raise AssertionError(f"no fill of location {r.location_id} within the rank error")
+            assert f in r.v
+            assert sum(v < f for v in r.v) <= n / 2 + 0.01 * n
+            assert sum(v <= f for v in r.v) >= n / 2 - 0.01 * n
 
 
 def test_approximate_station_days(spark, sf001):
