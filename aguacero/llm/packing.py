@@ -117,8 +117,8 @@ def _pack(definition: str, length: int, end: int):
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 rows = []
-                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
-                    rows.extend(sequences.add(doc, ids + last))
+                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1)), strict=True):
+                    rows.extend(sequences.add(doc, ids.tobytes() + last))
                 if rows:
                     yield table(rows)
         if rows := list(sequences.finish()):

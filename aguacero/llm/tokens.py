@@ -5,6 +5,13 @@ from __future__ import annotations
 import os
 import sys
 from array import array
+from itertools import pairwise
+from operator import add
+
+import numpy as np
+import pyarrow as pa
+
+from aguacero.llm.words import word_hashes, word_texts
 
 _MARKS = b'!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -16,53 +23,70 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def _parts(word: bytes) -> tuple[bytes, ...]:
-    """The word's letters, with a leading capital A-Z made small, and its closing marks apart; other words stay whole."""
+def _parts(word: bytes) -> tuple[bytes, bytes]:
+    """The word's letters, with a leading capital A-Z made small, and its closing marks; other words stay whole."""
     stem = word.rstrip(_MARKS)
     if not stem.decode().isalpha():
-        return (word,)
-    if 65 <= stem[0] <= 90:
-        stem = bytes([stem[0] + 32]) + stem[1:]
-    return (stem, word[len(stem):]) if len(stem) < len(word) else (stem,)
+        return word, b""
+    return (bytes((stem[0] + 32,)) + stem[1:] if 65 <= stem[0] <= 90 else stem), word[len(stem):]
 
 
 class WordEncoder:
     """Ids of texts for tokenizers that ignore white space and case and part letters from marks.
 
-    Each word's ids are remembered as little-endian unsigned 32-bit integers,
-    until the memory for them passes ``most_bytes``.
+    Words are looked up by 64-bit hash in a sorted table, and encoded when they are
+    not in it. The table starts anew when it holds ``most_words``, which also keeps
+    the chance of two words sharing a hash near one in a hundred million.
     """
 
-    def __init__(self, definition: str, most_bytes: int = 160 << 20) -> None:
+    def __init__(self, definition: str, most_words: int = 800_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.size, self.most = 0, most_bytes
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text without special tokens; null is empty."""
-        if self.size > self.most:
-            self.known, self.size = {}, 0
-        split = [(text or "").encode().split() for text in texts]
-        new = set().union(*split).difference(self.known)
-        parts = {word: _parts(word) for word in new}
-        self._learn(list({part for word in parts.values() for part in word}.difference(self.known)))
-        for word, of in parts.items():
-            if len(of) > 1 or of[0] != word:
-                self._keep(word, b"".join(map(self.known.__getitem__, of)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        for word, made in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False), strict=True):
-            self._keep(word, array("I", made.ids).tobytes())
-
-    def _keep(self, word: bytes, ids: bytes) -> None:
-        self.known[word] = ids
-        self.size += len(word) + len(ids) + 170
+        self.most = most_words
+        self._forget()
+
+    def _forget(self) -> None:
+        self.parts: dict[bytes, bytes] = {}
+        self.hashes, self.starts, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, "<u4")
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text without special tokens, as little-endian unsigned 32-bit integers; null is empty."""
+        if len(self.hashes) > self.most:
+            self._forget()
+        bounds, hashes = word_hashes(texts)
+        distinct, numbers = np.unique(hashes, return_inverse=True)
+        at = np.searchsorted(self.hashes, distinct)
+        lacking = at == len(self.hashes)
+        lacking[~lacking] = self.hashes[at[~lacking]] != distinct[~lacking]
+        if lacking.any():
+            place = np.empty(len(distinct), np.int64)
+            place[numbers] = np.arange(len(numbers))
+            self._learn(distinct[lacking], at[lacking], word_texts(texts, place[lacking]))
+            at += np.cumsum(lacking) - lacking
+        sizes = self.sizes[at][numbers]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at][numbers] - ends[:-1], sizes)]
+        return [ids[a:b] for a, b in pairwise(ends[bounds])]
+
+    def _learn(self, hashes: np.ndarray, place: np.ndarray, words: list[bytes]) -> None:
+        """Add words to the table, each before the given place."""
+        stems, marks = zip(*map(_parts, words), strict=True)
+        self._encode_parts(list({*stems, *marks}.difference(self.parts)))
+        ids = list(map(add, map(self.parts.__getitem__, stems), map(self.parts.__getitem__, marks)))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, place, sizes)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
+
+    def _encode_parts(self, parts: list[bytes]) -> None:
+        for part, made in zip(parts, self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False), strict=True):
+            self.parts[part] = array("I", made.ids).tobytes()
 
 
 def word_encoder(definition: str) -> WordEncoder:

@@ -45,6 +45,27 @@ def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def _word_edges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends; no word reaches over the end of a text."""
+    space = (data == 32) | ((data - np.uint8(9)) < 5)
+    opens, closes = ~space, ~space
+    opens[1:] &= space[:-1]
+    closes[:-1] &= space[1:]
+    edges = bounds[:-1][np.diff(bounds) > 0]
+    opens[edges] = ~space[edges]
+    inner = edges[edges > 0]
+    closes[inner - 1] = ~space[inner - 1]
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def word_texts(texts: pa.Array, which: np.ndarray) -> list[bytes]:
+    """The words with the given numbers, counted over all texts."""
+    data, bounds = _buffer(texts)
+    starts, ends = _word_edges(data, bounds)
+    whole = data.tobytes()
+    return [whole[a:b] for a, b in zip(starts[which].tolist(), ends[which].tolist(), strict=True)]
+
+
 def word_hashes(texts: pa.Array, lower: bool = False, second: bool = False) -> tuple[np.ndarray, ...]:
     """``(bounds, hashes)``: hashes of all words in order; text ``i`` owns ``bounds[i]:bounds[i + 1]``.
 
@@ -55,17 +76,9 @@ def word_hashes(texts: pa.Array, lower: bool = False, second: bool = False) -> t
     which = (0, 1) if second else (0,)
     if not len(data):
         return (np.zeros(len(bounds), np.int64), *[np.empty(0, np.uint64) for _ in which])
-    space = (data == 32) | ((data - np.uint8(9)) < 5)
     if lower:
         data = data + np.uint8(32) * ((data - np.uint8(65)) < 26)
-    opens, closes = ~space, ~space
-    opens[1:] &= space[:-1]
-    closes[:-1] &= space[1:]
-    edges = bounds[:-1][np.diff(bounds) > 0]
-    opens[edges] = ~space[edges]
-    inner = edges[edges > 0]
-    closes[inner - 1] = ~space[inner - 1]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    starts, ends = _word_edges(data, bounds)
     out = [np.empty(len(starts), np.uint64) for _ in which]
     first = 0
     while first < len(starts):
