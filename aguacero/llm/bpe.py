@@ -20,11 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aguacero.llm.tokens import tokenizer_json
+from aguacero.llm.tokens import join_slices, tokenizer_json
 from aguacero.sources.tables import read_table
 
 # Unicode white space, as the tokenizer's split pattern has it.
@@ -68,6 +69,26 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(np.full(len(batch), len(words), np.int32))], ["block", "id", "words", "distinct"])
 
 
+ANSWERS = "block long, places array<int>, sizes array<int>, ids binary"
+
+
+def _answers(asked: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """One row for each block that asked for any of the words: their places there, numbers of ids, and ids."""
+    at = asked.flatten()
+    block, place = at.field("block").to_numpy(), at.field("place").to_numpy()
+    order = np.lexsort((place, block))
+    word = np.repeat(np.arange(len(asked)), pc.list_value_length(asked).to_numpy())[order]
+    ends, joined = join_slices(ids, (np.cumsum(sizes) - sizes)[word], sizes[word])
+    blocks, first = np.unique(block[order], return_index=True)
+    bounds = np.append(first, len(word))
+    rows = pa.array(bounds, pa.int32())
+    cuts = pa.py_buffer((ends[bounds] * ids.itemsize).astype(np.int32))
+    return pa.RecordBatch.from_arrays([
+        pa.array(blocks), pa.ListArray.from_arrays(rows, pa.array(place[order], pa.int32())), pa.ListArray.from_arrays(rows, pa.array(sizes[word], pa.int32())),
+        pa.Array.from_buffers(pa.binary(), len(blocks), [None, cuts, pa.py_buffer(joined)]),
+    ], ["block", "places", "sizes", "ids"])
+
+
 def _encode(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -79,8 +100,9 @@ def _encode(definition: str):
         kind = _id_type(tokenizer.get_vocab_size())
         for batch in batches:
             made = tokenizer.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
-            ids = [array(kind, m.ids).tobytes() for m in made]
-            yield pa.RecordBatch.from_arrays([batch.column("asked"), pa.array(ids, pa.binary())], ["asked", "ids"])
+            ids = [array(kind, m.ids) for m in made]
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            yield _answers(batch.column("asked"), np.frombuffer(b"".join(ids), kind), sizes)
 
     return run
 
@@ -92,12 +114,13 @@ def _id_type(vocabulary: int) -> str:
 def _assemble(kind: str):
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
         """Ids of a block's texts from its word numbers and the ids of its words."""
-        if len(texts) and texts["distinct"][0].as_py() != len(words):
+        places, sizes = (np.concatenate([row.values.to_numpy() for row in words[name]] or [np.empty(0, np.int32)]) for name in ("places", "sizes"))
+        if len(texts) and texts["distinct"][0].as_py() != len(places):
             raise ValueError("the documents changed between two reads; store them first")
-        ids = [b""] * len(words)
-        for place, of in zip(words["place"].to_pylist(), words["ids"].to_pylist(), strict=True):
-            ids[place] = of
-        out = [np.frombuffer(b"".join(map(ids.__getitem__, _unpacked(text).tolist())), kind).astype(np.int32) for text in texts["words"].to_pylist()]
+        ids = np.frombuffer(b"".join(words["ids"].to_pylist()), kind).astype(np.int32)
+        order = np.argsort(places)
+        starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+        out = [join_slices(ids, starts[text], sizes[text])[1] for text in map(_unpacked, texts["words"].to_pylist())]
         return pa.table({"doc_id": texts["id"], "ids": pa.array(out, pa.list_(pa.int32()))})
 
     return run
@@ -114,8 +137,7 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     asked = source.mapInArrow(_asked, "word string, block long, place int")
     table = asked.groupBy("word").agg(F.collect_list(F.struct("block", "place")).alias("asked"))
-    encoded = table.mapInArrow(_encode(definition), "asked array<struct<block:long,place:int>>, ids binary")
-    words = encoded.select(F.explode("asked").alias("at"), "ids").select("at.block", "at.place", "ids")
+    words = table.mapInArrow(_encode(definition), ANSWERS)
     numbered = source.mapInArrow(_numbered, "block long, id long, words binary, distinct int")
     assemble = _assemble(_id_type(len(pieces(definition))))
     return numbered.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(assemble, "doc_id long, ids array<int>")

@@ -31,6 +31,12 @@ def _parts(word: bytes) -> tuple[bytes, bytes]:
     return (bytes((stem[0] + 32,)) + stem[1:] if 65 <= stem[0] <= 90 else stem), word[len(stem):]
 
 
+def join_slices(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slices of ``values`` one after another, and where each starts and the last ends."""
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    return ends, values[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
+
+
 class WordEncoder:
     """Ids of texts for tokenizers that ignore white space and case and part letters from marks.
 
@@ -68,9 +74,7 @@ class WordEncoder:
             place[numbers] = np.arange(len(numbers))
             self._learn(distinct[lacking], at[lacking], word_texts(texts, place[lacking]))
             at += np.cumsum(lacking) - lacking
-        sizes = self.sizes[at][numbers]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at][numbers] - ends[:-1], sizes)]
+        ends, ids = join_slices(self.ids, self.starts[at][numbers], self.sizes[at][numbers])
         return [ids[a:b] for a, b in pairwise(ends[bounds])]
 
     def _learn(self, hashes: np.ndarray, place: np.ndarray, words: list[bytes]) -> None:
