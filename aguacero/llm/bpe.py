@@ -31,7 +31,7 @@ from aguacero.sources.tables import read_table
 # Unicode white space, as the tokenizer's split pattern has it.
 _SPACE = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the white space before it; Latin letters are parted from a following ASCII mark but the apostrophe.
-WORD = re.compile(f"[{_SPACE}]*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+(?=[!-&(-/:-@\\[-`{{-~])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+WORD = re.compile(f"[{_SPACE}]*+[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]++(?=[!-&(-/:-@\\[-`{{-~])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 
 
 def _packed(numbers: np.ndarray) -> bytes:
