@@ -442,3 +442,18 @@ def payload_rejections(spark: SparkSession, sf_dir: str) -> DataFrame:
 def csv_rejections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw CSV files rejected for lacking a required column, with the missing names."""
     return csv_text.rejected_files(_csv_files(spark, sf_dir))
+
+
+def revision_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much fetched values still change, by days since the observed day."""
+    return history.revision_lag(_obs(spark, sf_dir), read_table(spark, sf_dir, "fetch_runs"))
+
+
+def duplicate_places(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Places registered more than once, with the id to keep and the stored rows that would move."""
+    return history.duplicate_places(read_table(spark, sf_dir, "locations"), _obs(spark, sf_dir))
+
+
+def backfill_plan(spark: SparkSession, sf_dir: str, as_of: str = "2026-01-01", base_url: str = BASE_URL) -> DataFrame:
+    """The archive requests that would close every hole in the landed history before a run date."""
+    return requests.backfill_plan(read_table(spark, sf_dir, "locations"), _obs(spark, sf_dir), as_of, base_url)

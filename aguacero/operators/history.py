@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from aguacero.sources.tables import DEFAULT_KEYS, STORED_MEASURES, stored_measures_clean
 
@@ -66,6 +70,50 @@ def revision_report(observations: DataFrame, keys: Sequence[str] = DEFAULT_KEYS)
     )
 
 
+def revision_lag(observations: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """How earlier fetches differ from the latest value of a day, by days from that day to the fetch."""
+    rows = landed_rows(observations)
+    latest = latest_per_day(rows).select("location_id", "date", F.struct("run_id", *STORED_MEASURES).alias("latest"))
+    earlier = rows.join(latest, ["location_id", "date"]).where(F.col("run_id") != F.col("latest.run_id"))
+    differs = [F.coalesce(F.col(m) != F.col(f"latest.{m}"), F.lit(False)) for m in STORED_MEASURES]
+    return (
+        earlier.join(fetch_runs.select("run_id", "as_of"), "run_id")
+        .groupBy(F.datediff("as_of", "date").alias("lag_days"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(reduce(or_, differs)).alias("changed"),
+            *[F.avg(F.abs(F.col(m) - F.col(f"latest.{m}"))).alias(name)
+              for m, name in (("temperature_2m_mean", "temp_change"), ("precipitation_sum", "rain_change"))],
+        )
+    )
+
+
+@F.pandas_udf(StringType())
+def _composed(names: pd.Series) -> pd.Series:
+    """Names with letters and accents composed, which no built-in function does."""
+    return names.str.normalize("NFC")
+
+
+def duplicate_places(locations: DataFrame, observations: DataFrame) -> DataFrame:
+    """Places registered again under a greater id, with the id to keep and the stored rows and shared days.
+
+    The same place has equal coordinates and a name that is equal apart from case,
+    spaces and the way accents are encoded.
+    """
+    name = _composed(F.lower(_composed(F.trim(F.regexp_replace("name", " +", " ")))))
+    located = locations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "location_id", "latitude", "longitude", name.alias("name"))
+    same = Window.partitionBy("latitude", "longitude", "name")
+    again = located.withColumn("keep_id", F.min("location_id").over(same)).where("location_id != keep_id").select("location_id", "keep_id").distinct()
+    days = observations.groupBy("location_id", "date").agg(F.count(F.lit(1)).alias("rows"))
+    kept = days.where(F.col("date").isNotNull()).select(F.col("location_id").alias("keep_id"), "date", F.lit(1).alias("shared"))
+    return (
+        again.join(days, "location_id", "left").join(kept, ["keep_id", "date"], "left")
+        .groupBy("location_id", "keep_id")
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count("shared").alias("shared_days"))
+    )
+
+
 def station_freshness(locations: DataFrame, observations: DataFrame, as_of) -> DataFrame:
     """Per registered location: latest observed day, landed rows and lag behind ``as_of - 1``."""
     seen = observations.groupBy("location_id").agg(
