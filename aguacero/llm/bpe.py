@@ -43,18 +43,18 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, list[np.ndarray], list[str]]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Iterator[np.ndarray], list[str]]]:
     """Number, rows, word numbers of each text, and distinct words, the most frequent first, of each block of documents."""
     first = TaskContext.get().partitionId() << 32
     for number, batch in enumerate(batches):
         words: dict[str, int] = defaultdict()
         words.default_factory = words.__len__
-        texts = [np.fromiter(map(words.__getitem__, WORD.findall(text or "")), np.int64) for text in batch.column("text").to_pylist()]
+        texts = [np.fromiter(map(words.__getitem__, WORD.findall(text.as_py() or "")), np.int32) for text in batch.column("text")]
         order = np.argsort(-np.bincount(np.concatenate(texts), minlength=len(words)), kind="stable")
-        rank = np.empty(len(order), np.int64)
+        rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order))
         known = list(words)
-        yield first + number, batch, [rank[text] for text in texts], [known[i] for i in order]
+        yield first + number, batch, map(rank.__getitem__, texts), [known[i] for i in order]
 
 
 def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
