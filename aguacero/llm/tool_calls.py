@@ -60,6 +60,24 @@ def _messages(schemas: Mapping[str, Mapping]):
     return run
 
 
+def plain_messages(turns: DataFrame) -> DataFrame:
+    """One row per turn that is no call, in the columns of :func:`link_tool_calls`.
+
+    ``turns`` has ``conv_id, turn, role, text``. ``message`` is canonical JSON of
+    role and text; ``step``, ``call_id`` and ``problem`` are null.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [canonical({"role": role, "text": text}) for role, text in zip(batch.column("role").to_pylist(), batch.column("text").to_pylist(), strict=True)]
+            empty = pa.nulls(len(batch), pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("conv_id"), batch.column("turn"), pa.nulls(len(batch), pa.int32()), empty, pa.array(made, pa.string()), empty],
+                                             ["conv_id", "turn", "step", "call_id", "message", "problem"])
+
+    kinds = dict(turns.dtypes)
+    schema = f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, step int, call_id string, message string, problem string"
+    return turns.select("conv_id", "turn", "role", "text").mapInArrow(run, schema)
+
+
 def _steps(calls: DataFrame) -> DataFrame:
     """``conv_id, call_id, step``: one more than the highest step of the calls that a call needs; only calls that can be placed."""
     needs = stored(calls.select("conv_id", "call_id", F.explode("needs").alias("need")).distinct(), "needs")
