@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+import random
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from aguacero.llm.html_text import extract_text, fit_node_model
 from aguacero.llm.url_filter import judge_urls
 
@@ -34,6 +41,29 @@ def test_model_follows_the_ruled_urls(spark):
     assert sum((r.verdict == "block") == bool(r.page_id % 2) for r in unruled) >= 0.95 * len(unruled)
 
 
+def test_scores_follow_exact_counts(spark):
+    # Made-up hosts with more distinct runs of characters than a small table of counts would hold.
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=30)) + (".com" if i % 3 else ".net" if i % 2 else ".org") for i in range(1500)]
+    pages = spark.createDataFrame([(f"http://{t}/",) for t in texts], "url string")
+    rows = judge_urls(pages, [("com/", "allow"), ("net/", "block")]).withColumn("apart", F.expr("pmod(xxhash64(concat(host, path)), 5) = 0")).collect()
+    grams, contexts = Counter(), Counter()
+    padded = lambda r: "<<<<" + r.host + r.path + ">"
+    for r in rows:
+        if r.rule and not r.apart:
+            for at, size in itertools.product(range(4, len(padded(r))), range(5)):
+                grams[r.verdict, padded(r)[at - size:at + 1]] += 1
+                contexts[r.verdict, size, padded(r)[at - size:at]] += 1
+    for r in rows[:60]:
+        total = 0.0
+        for at, (verdict, sign) in itertools.product(range(4, len(padded(r))), (("allow", 1), ("block", -1))):
+            p = 1 / 256
+            for size in range(5):
+                p = (grams[verdict, padded(r)[at - size:at + 1]] + 4 * p) / (contexts[verdict, size, padded(r)[at - size:at]] + 4)
+            total += sign * math.log(p)
+        assert abs(r.score - total / (len(padded(r)) - 4)) < 1e-6
+
+
 def test_article_without_its_surroundings(spark):
     page = """<html><head><title>No</title><style>p{}</style></head><body><nav><ul><li><a href=/>Menu</a></li><li><a href=/>More</a></li></ul></nav>
       <div class="ad">Buy this now, it is cheap.</div><article><h1>Fish &amp; chips</h1><p>First   <b>bold</b>
