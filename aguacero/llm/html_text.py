@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from aguacero.llm.boosting import BoostedTrees
 from aguacero.sources.tables import read_table
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|head|iframe|object|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|object|textarea|select|title)(?![\w:-])[^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+# Elements left out with all they hold. Without a closing tag, the first three reach to the end of the page; of others only the tag goes.
+_TO_END = ("script", "style", "textarea")
+_CLOSING = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in (*_TO_END, "template", "noscript", "svg", "iframe", "object", "select", "title")}
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _TOKEN = re.compile(r"[a-z]+")
 # Elements that stay inside a block of text.
@@ -44,6 +47,7 @@ class _Page:
         self.tag, self.parent, self.good, self.bad = ["body"], [-1], [0], [0]
         self.blocks: list[tuple[int, str, int]] = []  # node, text, characters in links
         path, pieces, linked, in_link, last = [0], [], 0, False, 0
+        unclosed: set[str] = set()  # elements without a closing tag in the rest of the page
 
         def flush() -> None:
             nonlocal pieces, linked
@@ -52,11 +56,22 @@ class _Page:
                 self.blocks.append((path[-1], text, min(linked, len(text))))
             pieces, linked = [], 0
 
-        for found in _MARKUP.finditer(source):
+        while found := _MARKUP.search(source, last):
             if found.start() > last:
                 pieces.append(source[last:found.start()])
                 linked += (found.start() - last) * in_link
             last = found.end()
+            if found[1]:
+                left_out = found[1].lower()
+                if left_out in unclosed or left_out == "svg" and found[0].endswith("/>"):
+                    continue
+                if closing := _CLOSING[left_out].search(source, last):
+                    last = closing.end()
+                elif left_out in _TO_END:
+                    last = len(source)
+                else:
+                    unclosed.add(left_out)
+                continue
             tag = (found[3] or "").lower()
             if not tag:
                 continue
@@ -71,7 +86,7 @@ class _Page:
                 if tag in (self.tag[node] for node in path[1:]):
                     while self.tag[path.pop()] != tag:
                         pass
-            elif tag not in _EMPTY and tag not in ("html", "body"):
+            elif tag not in _EMPTY and tag not in ("html", "head", "body"):
                 while len(path) > 1 and self.tag[path[-1]] in _CLOSES.get(tag, {"p"}):
                     path.pop()
                 names = {word for a in _ATTRIBUTE.finditer(found[4] or "") for word in _TOKEN.findall((a[1] or a[2] or a[3] or "").lower())}

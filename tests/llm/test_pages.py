@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from aguacero.llm.html_text import extract_text, fit_node_model
+from aguacero.llm.html_text import _Page, extract_text, fit_node_model
 from aguacero.llm.url_filter import judge_urls
 
 
@@ -78,3 +78,16 @@ def test_article_without_its_surroundings(spark):
     assert got[1].n_chars == len(got[1].text)
     assert got[2].text == got[3].text == ""
     assert len(got) == 5
+
+
+def test_unclosed_elements_keep_the_text_after_them():
+    # Made-up pages whose markup leaves closing tags out.
+    texts = lambda source: [text for _, text, _ in _Page(source).blocks]
+    assert texts("<head><title>No</title><meta charset=utf-8><style>p{}</style><body><p>Kept") == ["Kept"]
+    assert texts("<head><title>No</title><script>x('<p>no</p>')</script><p>Kept<p>Too") == ["Kept", "Too"]
+    assert texts('<svg class="a"/><p>Kept</p><svg><text>no</text></svg><p>Too</p>') == ["Kept", "Too"]
+    for tag in ("svg", "object", "select", "iframe", "template", "noscript"):
+        assert texts(f"<p>One</p><{tag}><p>Two</p>") == ["One", "Two"]
+        assert texts(f"<p>One</p><{tag}>no</{tag}><p>Two</p>") == ["One", "Two"]
+    for tag in ("script", "style", "textarea"):
+        assert texts(f"<p>One</p><{tag}><p>no</p>") == ["One"]
