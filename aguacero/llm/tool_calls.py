@@ -12,7 +12,7 @@ import json
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aguacero.llm.store import stored
@@ -42,7 +42,9 @@ def argument_problem(arguments: object, schema: Mapping) -> str | None:
 
 
 def _messages(schemas: Mapping[str, Mapping]):
-    def message(call_id: str | None, name: str | None, arguments: str | None, result: str | None, problem: str | None) -> tuple[str | None, str | None]:
+    def message(call_id: str | None, name: str | None, arguments: str | None, result: str | None, problem: str | None, called: bool | None) -> tuple[str | None, str | None]:
+        if not called:
+            return canonical({"call": None, "result": result}), problem
         try:
             value = json.loads(arguments) if arguments is not None else {}
             text = canonical({"call": {"arguments": value, "id": call_id, "name": name}, "result": result})
@@ -52,7 +54,7 @@ def _messages(schemas: Mapping[str, Mapping]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [message(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("call_id", "name", "arguments", "result", "problem")), strict=True)]
+            made = [message(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("call_id", "name", "arguments", "result", "problem", "called")), strict=True)]
             columns = [batch.column(c) for c in ("conv_id", "turn", "step", "call_id")]
             yield pa.RecordBatch.from_arrays([*columns, *[pa.array([m[i] for m in made], pa.string()) for i in (0, 1)]],
                                              ["conv_id", "turn", "step", "call_id", "message", "problem"])
@@ -95,7 +97,7 @@ def _steps(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """One row per call with its result, place and canonical JSON.
+    """One row per call with its result, place and canonical JSON, and one per result that no call takes.
 
     ``calls`` has ``conv_id, turn, call_id, name, arguments`` (JSON text) and
     ``needs`` (ids of calls in the same conversation whose results it uses);
@@ -108,16 +110,20 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     no JSON (then ``message`` is null), unknown tool, wrong arguments, no id,
     repeated id, no result, several results, or needs that are missing or
     circular (then ``step`` is null). Null arguments count as an empty object. Of
-    several results the smallest text is linked. Results without a call are left
-    out. Other columns are ignored; empty tables give an empty result.
+    several results the smallest text is linked. The others, and results without a
+    call, are rows of their own with a problem, without ``turn`` and ``step``. Other columns are ignored; empty tables give an empty result.
     """
     key = ["conv_id", "call_id"]
     calls = calls.select(*key, "turn", "name", "arguments", "needs")
-    answers = results.groupBy(*key).agg(F.min("result").alias("result"), F.count(F.lit(1)).alias("answers"))
+    # Results without a full key belong to no call, so they are dealt out by their text.
+    loose = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), F.xxhash64("result"))
+    order = Window.partitionBy(*key, loose).orderBy(F.col("result").asc_nulls_last())
+    answers = results.select(*key, "result", F.row_number().over(order).alias("place"), F.lead(F.lit(True), 1, False).over(order).alias("more"))
     times = calls.groupBy(*key).agg(F.count(F.lit(1)).alias("times"))
-    linked = calls.drop("needs").join(times, key, "left").join(answers, key, "left").join(_steps(calls.where("call_id is not null and conv_id is not null")), key, "left")
-    problem = (F.when(F.col("call_id").isNull() | F.col("conv_id").isNull(), "no id").when(F.col("times") > 1, "repeated id")
-               .when(F.col("answers").isNull(), "no result").when(F.col("answers") > 1, "several results")
+    linked = calls.drop("needs").join(times, key, "left").join(_steps(calls.where("call_id is not null and conv_id is not null")), key, "left")
+    linked = linked.withColumns({"called": F.lit(True), "place": F.when(F.col("times") > 0, 1)}).join(answers, [*key, "place"], "full")
+    problem = (F.when(F.col("called").isNull(), "result is linked to no call").when(F.col("call_id").isNull() | F.col("conv_id").isNull(), "no id").when(F.col("times") > 1, "repeated id")
+               .when(F.col("more").isNull(), "no result").when(F.col("more"), "several results")
                .when(F.col("step").isNull(), "needs are missing or circular"))
     kinds = dict(linked.dtypes)
     schema = f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, step int, call_id string, message string, problem string"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 from aguacero.llm.tool_calls import link_tool_calls
 
@@ -18,9 +19,13 @@ def test_links_orders_and_validates(spark):
         (2, 4, None, "add", '{"a": 1}', []), (2, 5, "m", "add", None, []), (2, 6, "t", "add", '{"a": 1}', []),
         (3, 0, "x", "add", '{"a": 1}', ["y"]), (3, 1, "y", "add", '{"a": 1}', ["x"]), (3, 2, "r", "add", '{"a": 1}', []), (3, 3, "r", "add", '{"a": 1}', []),
     ]
-    answered = [(c[0], c[2], f"{c[2]}!") for c in calls if c[2] not in ("n", "r")] + [(3, "r", "r!"), (2, "t", "t?"), (9, "x", "lost")]
+    answered = [(c[0], c[2], f"{c[2]}!") for c in calls if c[2] not in ("n", "r")] + [(3, "r", "r!"), (2, "t", "t?"), (9, "x", "lost"), (9, "x", "lost"), (None, "x", "stray")]
     made = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(answered, "conv_id long, call_id string, result string"), SCHEMAS)
-    rows = {(r.conv_id, r.turn): r for r in made.collect()}
+    made = made.collect()
+    alone = [(r.conv_id, r.call_id, json.loads(r.message)["result"]) for r in made if r.problem == "result is linked to no call"]
+    assert Counter(alone) == Counter([(2, "t", "t?"), (2, None, "None!"), (9, "x", "lost"), (9, "x", "lost"), (None, "x", "stray")])
+    rows = {(r.conv_id, r.turn): r for r in made if r.turn is not None}
+    assert len(made) == len(rows) + len(alone)
     assert len(rows) == len(calls)
     assert [rows[1, t].step for t in (9, 1, 0)] == [0, 1, 2]
     assert rows[1, 9].message == '{"call":{"arguments":{"a":1,"b":2.5},"id":"x","name":"add"},"result":"x!"}'
