@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from array import array
 from collections import defaultdict
@@ -25,14 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aguacero.llm.tokens import join_slices, tokenizer_json
+from aguacero.llm.tokens import BYTE_LEVEL_WORD, join_slices, tokenizer_json
 from aguacero.sources.tables import read_table
 
-# Unicode white space, as the tokenizer's split pattern has it.
-_SPACE = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A word with the white space before it; Latin letters are parted from a following ASCII mark but the apostrophe.
-WORD = re.compile(f"[{_SPACE}]*+[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]++(?=[!-&(-/:-@\\[-`{{-~])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
-
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Small non-negative numbers, first all their lowest bytes and so on, compressed."""
@@ -49,7 +43,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
     for number, batch in enumerate(batches):
         words: dict[str, int] = defaultdict()
         words.default_factory = words.__len__
-        texts = [np.fromiter(map(words.__getitem__, WORD.findall(text.as_py() or "")), np.int32) for text in batch.column("text")]
+        texts = [np.fromiter(map(words.__getitem__, BYTE_LEVEL_WORD.findall(text.as_py() or "")), np.int32) for text in batch.column("text")]
         order = np.argsort(-np.bincount(np.concatenate(texts), minlength=len(words)), kind="stable")
         rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order))

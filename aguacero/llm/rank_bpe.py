@@ -14,6 +14,7 @@ import base64
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aguacero.llm.tokens import TOKENIZER_DIR
+from aguacero.llm.tokens import BYTE_LEVEL_WORD, TOKENIZER_DIR
 from aguacero.sources.tables import read_table
 
 _VISIBLE = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
 # The character that stands for each byte: visible ones for themselves, the others in order from 256 on.
 BYTE_CHARACTERS = {b: chr(b) for b in _VISIBLE} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
-# The split pattern always starts a new match at a space after another character.
+_WRITTEN = str.maketrans({chr(b): character for b, character in BYTE_CHARACTERS.items()})
+# A new word always starts at a space after another character.
 _CUT = re.compile(r"(?<=\S)(?= )")
 
 
@@ -53,7 +55,7 @@ def definition_of(ranks: dict[bytes, int]) -> str:
     return tokenizer.to_str()
 
 
-def _slices(text: str, size: int) -> Iterator[tuple[int, str]]:
+def _slices(text: str, size: int = 1 << 16) -> Iterator[tuple[int, str]]:
     """Parts of about ``size`` characters, cut where the encoding does not reach across, each with its start."""
     at = 0
     while len(text) - at > size and (cut := _CUT.search(text, at + size)):
@@ -62,28 +64,59 @@ def _slices(text: str, size: int) -> Iterator[tuple[int, str]]:
     yield at, text[at:]
 
 
-def _encoder(definition: str, offsets: bool, size: int = 1 << 16):
-    """Encode batches of ``doc_id, text``; a few slices of text are in the library's hands at a time."""
+class _Encoder:
+    """Encodes texts word by word through the library, which sees each word once as long as it is remembered."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, definition: str, offsets: bool, most_words: int = 600_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition)
-        encode = tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.offsets, self.most = offsets, most_words
+        self.ids: dict[str, bytes] = {}
+        self.starts: dict[str, bytes] = {}
+
+    def _learn(self, new: set[str], all_words: list[str]) -> None:
+        if len(self.ids) > self.most:
+            self.ids.clear()
+            self.starts.clear()
+            new = set(all_words)
+        # A run of letters is never split further, so the model can take its bytes at once.
+        simple = [] if self.offsets else [word for word in new if word[word[0] == " ":].isalpha()]
+        for word in simple:
+            written = word.encode().decode("latin-1").translate(_WRITTEN)
+            self.ids[word] = array("i", [token.id for token in self.model.tokenize(written)]).tobytes()
+        words = list(new.difference(simple))
+        for word, encoding in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False), strict=True):
+            self.ids[word] = array("i", encoding.ids).tobytes()
+            if self.offsets:
+                self.starts[word] = array("i", [start for start, _ in encoding.offsets]).tobytes()
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The text's ids and, if asked for, the character where each begins."""
+        ids, starts = [], []
+        for at, part in _slices(text):
+            words = BYTE_LEVEL_WORD.findall(part)
+            if new := set(words).difference(self.ids):
+                self._learn(new, words)
+            ids.extend(map(self.ids.__getitem__, words))
+            if self.offsets:
+                sizes = [len(self.ids[word]) // 4 for word in words]
+                first = at + np.cumsum([0, *map(len, words)])[:-1]
+                starts.append(np.frombuffer(b"".join(map(self.starts.__getitem__, words)), np.int32) + np.repeat(first, sizes))
+        return np.frombuffer(b"".join(ids), np.int32), np.concatenate([np.empty(0, np.int32), *starts])
+
+
+def _encoder(definition: str, offsets: bool):
+    """Encode batches of ``doc_id, text``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _Encoder(definition, offsets)
         for whole in batches:
             for first in range(0, len(whole), 256):
                 batch = whole.slice(first, 256)
-                ids, starts = [], []
-                for text in batch.column(1).to_pylist():
-                    made, places = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
-                    for at, part in _slices(text or "", size):
-                        encoding = encode([part], add_special_tokens=False)[0]
-                        made.append(np.array(encoding.ids, np.int32))
-                        if offsets:
-                            places.append(np.array([start + at for start, _ in encoding.offsets], np.int32))
-                    ids.append(np.concatenate(made))
-                    starts.append(np.concatenate(places))
+                ids, starts = zip(*(encoder.encode(text or "") for text in batch.column(1).to_pylist()), strict=True)
                 columns = {"doc_id": batch.column(0), "ids": pa.array(ids, pa.list_(pa.int32()))}
                 yield pa.RecordBatch.from_pydict(columns | ({"starts": pa.array(starts, pa.list_(pa.int32()))} if offsets else {}))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import sys
 from array import array
 from itertools import pairwise
@@ -15,6 +16,10 @@ from aguacero.llm.words import word_hashes, word_texts
 
 _MARKS = b'!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 TOKENIZER_DIR = "TOKENIZER_DIR"
+# Unicode white space, as the tokenizers' split patterns have it.
+_SPACE = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# A word with the white space before it; Latin letters are parted from a following ASCII mark but the apostrophe. Byte-level BPE never joins what this parts.
+BYTE_LEVEL_WORD = re.compile(f"[{_SPACE}]*+[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]++(?=[!-&(-/:-@\\[-`{{-~])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
