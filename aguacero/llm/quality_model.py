@@ -24,6 +24,7 @@ from aguacero.sources.tables import read_table
 SPELLINGS, FORMS, WIDTH = 1 << 14, 1 << 11, 32
 REPEAT = SPELLINGS + FORMS - 1  # the form of a word that follows itself
 THRESHOLD = 0.3
+_SUMS = [f"v{i}" for i in range(WIDTH)]
 _LOWER, _UPPER, _DIGITS = re.compile(r"[^\W\d_]*[a-zß-öø-ÿ][^\W\d_]*"), re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
 
 
@@ -37,8 +38,13 @@ class _Terms(dict):
     """Spelling and form of each word as one number; emptied when large."""
 
     def __missing__(self, word: bytes) -> int:
-        text = word.decode()
-        both = (zlib.crc32(text.lower().encode()) % SPELLINGS) * FORMS + zlib.crc32(_form(text).encode()) % (FORMS - 1)
+        stem = word.rstrip(b".,;:!?")
+        if stem.isalpha() and not stem.isupper():  # the usual case, without a search for patterns
+            spelling, form = word.lower(), b"a" + word[len(stem):]
+        else:
+            text = word.decode()
+            spelling, form = text.lower().encode(), _form(text).encode()
+        both = (zlib.crc32(spelling) % SPELLINGS) * FORMS + zlib.crc32(form) % (FORMS - 1)
         if len(word) <= 64:
             self[word] = both
         return both
@@ -55,26 +61,58 @@ class _Terms(dict):
 
 def _signs() -> np.ndarray:
     """The fixed random vector of each term."""
-    return np.random.default_rng(7).choice(np.array([-1, 0, 0, 1], np.float32), (SPELLINGS + FORMS, WIDTH))
+    return np.random.default_rng(7).choice(np.array([-1, 0, 0, 1], np.int8), (SPELLINGS + FORMS, WIDTH))
+
+
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that sorts ``values``, where each distinct one starts in it, and the distinct ones."""
+    order = np.argsort(values, kind="stable")
+    starts = np.flatnonzero(np.diff(values[order], prepend=-1))
+    return order, starts, values[order[starts]]
+
+
+def _add(total: np.ndarray, which: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the one of ``total`` that ``which`` names."""
+    if len(which):
+        order, starts, own = _grouped(which)
+        total[own] += np.add.reduceat(np.take(rows, order, axis=0), starts, axis=0)
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum of the neighbours' vectors for each term over all texts of a task."""
+    """Sum of the neighbours' vectors for each term over all texts of a task, as whole numbers."""
     terms, signs = _Terms(), _signs()
-    total = np.zeros_like(signs)
+    total = np.zeros(signs.shape, np.int64)
+    gap = np.full(2, SPELLINGS * FORMS)  # keeps the last words of a text from the first of the next
     for batch in batches:
-        for text in batch.column("text").to_pylist():
-            spelling, form = terms.of(text)
-            if len(spelling) < 2:
-                continue
-            index = signs[spelling] + signs[form]
+        for first in range(0, len(batch), 256):
+            codes = [gap]
+            for text in batch.column("text").slice(first, 256).to_pylist():
+                spelling, form = terms.of(text)
+                codes += [spelling * FORMS + form - SPELLINGS, gap]
+            code = np.concatenate(codes)
+            order, starts, own = _grouped(code)
+            known = own < gap[0]
+            vectors = np.zeros((len(own), WIDTH), np.int8)
+            vectors[known] = signs[own[known] // FORMS] + signs[own[known] % FORMS + SPELLINGS]
+            number = np.empty(len(code), np.int64)
+            number[order] = np.repeat(np.arange(len(own)), np.diff(starts, append=len(code)))
+            index = np.take(vectors, number, axis=0)
             around = np.zeros_like(index)
-            for step in (1, 2):
-                around[step:] += index[:-step]
-                around[:-step] += index[step:]
-            np.add.at(total, spelling, around)
-            np.add.at(total, form, around)
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+            around[2:-2] = index[:-4] + index[1:-3] + index[3:-1] + index[4:]
+            sums = np.add.reduceat(np.take(around, order, axis=0), starts, axis=0, dtype=np.int32)[known]
+            _add(total, own[known] // FORMS, sums)
+            _add(total, own[known] % FORMS + SPELLINGS, sums)
+    used = np.flatnonzero(total.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[used].T)], ["term", *_SUMS])
+
+
+def word_vectors(docs: DataFrame) -> np.ndarray:
+    """The vector of each term, from its neighbours in all of ``docs``; the Spark driver gets one row per term."""
+    made = docs.select("text").mapInArrow(_contexts, "term long, " + ", ".join(f"{c} long" for c in _SUMS))
+    total = np.zeros((SPELLINGS + FORMS, WIDTH))
+    for term, *sums in made.groupBy("term").agg(*[F.sum(c) for c in _SUMS]).collect():
+        total[term] = sums
+    return (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1)).astype(np.float32)
 
 
 def pooled(text: str | None, terms: _Terms, vectors: np.ndarray) -> np.ndarray:
@@ -152,19 +190,16 @@ def _score(vectors: np.ndarray, network: Network | None, columns: list[str]):
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000) -> tuple[np.ndarray, Network | None]:
-    """Word vectors and network from labelled documents (``doc_id, text``; ``doc_id, label`` 0 or 1).
+    """Word vectors from all ``docs`` (``doc_id, text``), and a network from those with ``labels`` (``doc_id, label`` 0 or 1).
 
-    At most ``most_rows`` labelled rows are used, those whose ids have the lowest
-    hashes; this bounds what the model learns from, never what it is applied to.
+    The network learns from at most ``most_rows`` labelled rows, those whose ids have
+    the lowest hashes; this bounds neither the word vectors nor what the model is applied to.
     Only fixed-size vectors reach the Spark driver. Null labels are left out.
     Without any labelled text the network is None.
     """
     chosen = labels.where("label is not null").select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int").alias("label"))
-    parts = sample.repartition(8).select("text").mapInArrow(_contexts, "total binary").collect()
-    total = sum((np.frombuffer(p.total, np.float32) for p in parts), np.zeros((SPELLINGS + FORMS) * WIDTH, np.float32))
-    total = total.reshape(-1, WIDTH)
-    vectors = total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1)
+    vectors = word_vectors(docs)
     rows = sorted((r.label, bytes(r.vector)) for r in sample.mapInArrow(_pool(vectors), "label int, vector binary").collect())
     if not rows:
         return vectors, None
