@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from aguacero.llm.boosting import BoostedTrees
 from aguacero.sources.tables import read_table
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|object|textarea|select|title)(?![\w:-])[^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+# A quote opens an attribute's value only after its equals sign; a stray one ends with the tag.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|object|textarea|select|title)(?![\w:-])[^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>|<[!?/][^>]*>", re.S | re.I)
 # Elements left out with all they hold. Without a closing tag, the first three reach to the end of the page; of others only the tag goes.
 _TO_END = ("script", "style", "textarea")
 _CLOSING = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in (*_TO_END, "template", "noscript", "svg", "iframe", "object", "select", "title")}
@@ -40,6 +41,21 @@ _AGAINST = frozenset("ad ads advert advertisement alert author banner breadcrumb
                      "newsletter notice notification pagination popup promo promoted recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split())
 
 
+# Filling for the pages that the model learns from.
+_SENTENCES = """The river was low that summer, and the old bridge stood clear of the water.
+Nobody had expected the letter to arrive so soon.
+After two hours of walking, they found the path again, then lost it near the mill.
+Prices rose by a third in a single year, which surprised even the traders.
+She opened the window, listened for a while, and went back to her desk.
+Most of the seeds need light, some warmth, and very little water.
+The first train leaves before dawn; the last one returns after midnight.
+It rained.
+Three of the five bells were cast in the same workshop, as their marks show.
+What remained of the wall was carried off, stone by stone, to build the new barns.
+He answered every question calmly, although he had not slept.
+Our results differ from earlier ones, mainly because more places were counted.""".splitlines()
+
+
 class _Page:
     """The block elements of a page as parallel lists, and its blocks of text in order."""
 
@@ -144,8 +160,11 @@ class _Page:
         return [text for node, text, _ in self.blocks if (state[node] or logits[node]) > 0]
 
 
-def _layouts(sentences: list[str], pages: int, seed: int = 17) -> Iterator[tuple[str, set[str]]]:
-    """Pages composed of the given sentences in many layouts, each with the blocks that are its article."""
+def _layouts(pages: int, sentences: list[str] = _SENTENCES, seed: int = 17) -> Iterator[tuple[str, set[str]]]:
+    """Pages composed of the given sentences in many layouts, each with the blocks that are its article.
+
+    The class names of every fifth element say nothing about it.
+    """
     rng = np.random.default_rng(seed)
     number = 0
 
@@ -159,8 +178,11 @@ def _layouts(sentences: list[str], pages: int, seed: int = 17) -> Iterator[tuple
     def links(tag: str = "ul") -> str:
         return f"<{tag}>" + "".join(f'<li><a href="/">{words(1, 3)}</a></li>' for _ in range(rng.integers(2, 8))) + f"</{tag}>"
 
+    def named(names: frozenset[str]) -> str:
+        return f"c{rng.integers(1000)}" if rng.random() < 0.2 else rng.choice(sorted(names))
+
     def aside() -> str:
-        name = rng.choice(sorted(_AGAINST))
+        name = named(_AGAINST)
         inner = [f"<p>{words(3, 40)}</p>", words(3, 30), links(), f"<h3>{words(1, 4)}</h3>{links()}", f"<div><p>{words(5, 60)}</p></div>"][rng.integers(5)]
         return [f'<div class="{name}">{inner}</div>', f'<section id="{name}">{inner}</section>', f"<aside>{inner}</aside>", f"<nav>{links()}</nav>",
                 f"<form>{inner}<button>{words(1, 2)}</button></form>", f'<ul class="{name}"><li>{words(2, 9)}</li></ul>'][rng.integers(6)]
@@ -174,7 +196,7 @@ def _layouts(sentences: list[str], pages: int, seed: int = 17) -> Iterator[tuple
             inner.append(f"<ul><li>{text}</li></ul>" if tag == "li" else f"<{tag}>{text}" + f"</{tag}>" * (tag != "p" or rng.random() < 0.7))
             if rng.random() < 0.08:
                 inner.append(aside())
-        name = rng.choice(sorted(_FOR))
+        name = named(_FOR)
         opened, closed = [("<article>", "</article>"), ("<main>", "</main>"), (f'<div class="{name}">', "</div>"), (f'<div id="{name}"><article>', "</article></div>"), ("<div>", "</div>")][rng.choice(5, p=[0.4, 0.15, 0.2, 0.15, 0.1])]
         before = [f"<header>{words(1, 6)}</header>", f"<nav>{links()}</nav>", aside(), aside()]
         after = [aside(), f"<footer>{words(2, 20)}</footer>"]
@@ -182,10 +204,10 @@ def _layouts(sentences: list[str], pages: int, seed: int = 17) -> Iterator[tuple
         yield f"<html><body>{pick(before)}{opened}{''.join(inner)}{closed}{pick(after)}</body></html>", set(article)
 
 
-def fit_node_model(sentences: list[str], pages: int = 600) -> BoostedTrees:
+def fit_node_model(pages: int = 600) -> BoostedTrees:
     """Trees learned from composed pages, on the nodes that lie wholly inside or outside the article."""
     rows, labels = [], []
-    for source, article in _layouts(sentences or ["text"], pages):
+    for source, article in _layouts(pages):
         page = _Page(source)
         inside, outside = np.zeros((2, len(page.tag)), bool)
         for node, text, _ in page.blocks:
@@ -224,14 +246,7 @@ def extract_text(pages: DataFrame, model: BoostedTrees, html_col: str = "html")
     return source.mapInArrow(run, schema).select(*[F.col(n).alias(c) for n, c in zip(names, others, strict=True)], "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def sample_sentences(pages: DataFrame, most_rows: int = 200, html_col: str = "html") -> list[str]:
-    """Up to 2,000 characters of plain text from each of at most ``most_rows`` pages, to fill training pages with."""
-    plain = F.regexp_replace(F.col(html_col), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", "\n")
-    rows = pages.where(F.col(html_col).isNotNull()).limit(most_rows).select(F.substring(plain, 1, 2000).alias("text")).collect()
-    return [line for row in rows for line in html.unescape(row.text).splitlines() if line.strip()]
-
-
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each of ``pages``."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
-    return extract_text(pages, fit_node_model(sample_sentences(pages)))
+    return extract_text(pages, fit_node_model())

@@ -71,7 +71,7 @@ def test_article_without_its_surroundings(spark):
       <div class="comments"><p>Nice article, thanks!</p></div></article><script>if (a < b) { x("</p>") }</script><footer>&copy; 2020 Someone</footer></body></html>"""
     rows = [(1, page, "a"), (2, None, "b"), (3, "", "c"), (4, "<<<>", "d"), (5, "<div>" * 3000 + "deep", "e")]
     pages = spark.createDataFrame(rows, "page_id long, html string, n_chars string")
-    made = extract_text(pages, fit_node_model(["some words to read, in a row.", "other words stand here."], 300))
+    made = extract_text(pages, fit_node_model(300))
     assert made.columns == ["page_id", "text", "n_chars"]
     got = {r.page_id: r for r in made.collect()}
     assert got[1].text == "Fish & chips\n\nFirst bold part, with a comma and enough words to be read.\n\nSecond part <here>, again with some more words."
@@ -91,3 +91,22 @@ def test_unclosed_elements_keep_the_text_after_them():
         assert texts(f"<p>One</p><{tag}>no</{tag}><p>Two</p>") == ["One", "Two"]
     for tag in ("script", "style", "textarea"):
         assert texts(f"<p>One</p><{tag}><p>no</p>") == ["One"]
+
+
+def test_stray_quotes_end_with_their_tag():
+    # Made-up pages whose attributes hold quotes that open nothing.
+    texts = lambda source: [text for _, text, _ in _Page(source).blocks]
+    assert texts('<p class="x"">Kept') == ["Kept"]
+    assert texts("<p data-x=it's>Alpha don't beta</p><p>Gamma's</p>") == ["Alpha don't beta", "Gamma's"]
+    assert texts('<p title="a > b" id=\'c>d\'>Kept</p>') == ["Kept"]
+    assert texts("<p " + 'a="b" ' * 5000) == ["<p" + ' a="b"' * 5000]
+
+
+def test_layout_without_telling_names(spark):
+    # An invented page whose class names say nothing.
+    menu = "".join(f'<li><a href="/{i}">Part {i}</a></li>' for i in range(8))
+    article = [f"Paragraph {i} goes on for a while, so that it reads like an article, and then it ends." for i in range(6)]
+    page = f"""<div class="k1"><ul>{menu}</ul></div><div class="k2">{"".join(f"<p>{p}</p>" for p in article)}</div><div class="k3"><ul>{menu}</ul></div>"""
+    made = extract_text(spark.createDataFrame([(1, page)], "page_id long, html string"), fit_node_model()).first()
+    assert made.text == "\n\n".join(article)
+    assert extract_text(spark.createDataFrame([], "page_id long, html string"), fit_node_model(50)).count() == 0
