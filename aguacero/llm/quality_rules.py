@@ -68,7 +68,7 @@ def _shouting(text: str, base: tuple[int, ...]) -> bool:
 
 def _one_word(text: str, base: tuple[int, ...]) -> bool:
     words = Counter(text.split())
-    return words.most_common(1)[0][1] > 0.4 * words.total()
+    return not words or words.most_common(1)[0][1] > 0.4 * words.total()
 
 
 def _few_letters(text: str, base: tuple[int, ...]) -> bool:
@@ -86,6 +86,12 @@ def base_failed(base: tuple[int, ...]) -> bool:
     return base[0] < 10 or 100 * base[4] > 20 * base[0]
 
 
+def rejecting_rule(text: str, base: tuple[int, ...], order: list[str]) -> str | None:
+    """The first of :data:`RULES` that rejects a text, found by trying them in ``order`` until one does."""
+    found = next((name for name in order if RULES[name](text, base)), None)
+    return found and next(name for name in RULES if name == found or RULES[name](text, base))
+
+
 def _statistics(texts: pa.Array) -> Iterator[tuple[str, tuple[int, ...]]]:
     bounds, hashes = word_hashes(texts)
     for row, text in enumerate(texts.to_pylist()):
@@ -123,8 +129,8 @@ def judge(docs: DataFrame, order: list[str], id_col: str = "doc_id", text_col: s
     Returns ``doc_id``, the base statistics (``n_words``; ``word_chars``, the
     characters in words; ``n_symbols``; ``n_dup_lines``, lines with a word that
     equal an earlier line; ``n_repeat_words``), ``base_failed``, ``kept`` and
-    ``failed_rule``, the first rule in ``order`` that rejected the text. Null and
-    empty texts have zeros and fail the base rule. Every row is judged by itself,
+    ``failed_rule``, the first of :data:`RULES` that rejects the text, whatever the ``order``. Null and
+    empty texts have zeros and fail the base rule; texts of odd spaces alone are rejected by ``one_word``. Every row is judged by itself,
     so repeated rows and null ids change nothing; other columns are ignored.
     """
     kind = docs.schema[id_col].dataType.simpleString()
@@ -137,7 +143,7 @@ def judge(docs: DataFrame, order: list[str], id_col: str = "doc_id", text_col: s
                 for text, base in _statistics(part.column(1)):
                     rows.append(base)
                     failed.append(base_failed(base))
-                    rule.append(None if failed[-1] else next((name for name in order if RULES[name](text, base)), None))
+                    rule.append(None if failed[-1] else rejecting_rule(text, base, order))
                 columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns, pa.array(failed), pa.array(rule, pa.string())],
                                                  ["doc_id", *BASE, "base_failed", "failed_rule"])

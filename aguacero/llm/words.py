@@ -8,10 +8,13 @@ which bounds the working memory whatever the length of a text.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 
 _SLICE = 1 << 20
+_LONG = 512  # bytes; longer words could be made to share a sum of powers modulo 2**64, so they get a BLAKE2 digest
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -93,6 +96,10 @@ def word_hashes(texts: pa.Array, lower: bool = False, second: bool = False) -> t
             np.cumsum(piece * power[:len(piece)], out=total[1:])
             hashes[first:last] = mix((total[e] - total[s]) * inverse[s])
         first = last
+    for i in np.flatnonzero(ends - starts > _LONG).tolist():
+        digest = np.frombuffer(blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=16).digest(), np.uint64)
+        for hashes, value in zip(out, digest, strict=False):
+            hashes[i] = value
     return (np.searchsorted(starts, bounds), *out)
 
 

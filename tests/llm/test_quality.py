@@ -6,10 +6,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from aguacero.llm.quality_model import fit_quality_model, score_quality
+from aguacero.llm.quality_model import WIDTH, _signs, _Terms, fit_quality_model, score_quality, word_vectors
 from aguacero.llm.quality_rules import RULES, judge, order_rules
+from aguacero.llm.words import word_hashes
 from tests.llm.rows import SCHEMA, documents, sentence
 
 
@@ -56,3 +59,37 @@ def test_statistics_and_verdicts(spark):
     kept = {i: r.kept for i, r in got.items()}
     assert kept == {r.doc_id: r.kept for r in judge(docs, order[::-1]).collect()}
     assert judge(docs.limit(0), order).count() == 0
+
+
+def test_texts_of_odd_spaces_and_stable_reasons(spark):
+    # Words of no-break spaces alone, which Python's own splitting does not see.
+    odd = " ".join("\u00a0" * n for n in range(1, 15))
+    docs = spark.createDataFrame([(1, odd), (2, "A1 " + " ".join(f"#{i}" for i in range(20)))], "doc_id long, text string")
+    verdicts = [{r.doc_id: (r.kept, r.failed_rule) for r in judge(docs, order).collect()} for order in (list(RULES), list(RULES)[::-1])]
+    assert verdicts[0] == verdicts[1]
+    assert not verdicts[0][1][0] and verdicts[0][2] == (False, "many_symbols")
+    assert judge(docs.limit(0), list(RULES)).count() == 0
+
+
+def test_long_words_made_to_share_a_sum_of_powers():
+    # A word of a and b in the Thue-Morse order and the same with both letters swapped.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    _, first, second = word_hashes(pa.array([word + " " + word.translate({97: 98, 98: 97}) + " " + word]), second=True)
+    assert first[0] == first[2] != first[1]
+    assert second[0] == second[2] != second[1]
+
+
+def test_word_vectors_sum_the_neighbours_in_all_texts(spark):
+    texts = ["a b c a", "b", "", None, "c c b a d"]
+    terms, signs = _Terms(), _signs().astype(int)
+    total = np.zeros(signs.shape)
+    for text in texts:
+        spelling, form = terms.of(text)
+        for i in range(len(spelling)):
+            for j in (i - 2, i - 1, i + 1, i + 2):
+                if 0 <= j < len(spelling):
+                    for own in (spelling[i], form[i]):
+                        total[own] += signs[spelling[j]] + signs[form[j]]
+    made = word_vectors(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert made.shape[1] == WIDTH
+    assert np.allclose(made, total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1), atol=1e-6)
