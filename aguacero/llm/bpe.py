@@ -16,6 +16,7 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aguacero.llm.tokens import BYTE_LEVEL_WORD, join_slices, tokenizer_json
+from aguacero.llm.tokens import BYTE_CHARACTERS, BYTE_LEVEL_WORD, encode_words, join_slices, tokenizer_json
 from aguacero.sources.tables import read_table
 
 
@@ -37,10 +38,20 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
+def _parts(batch: pa.RecordBatch, most_bytes: int = 12_000_000) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch that end with the row whose text reaches ``most_bytes``."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(batch):
+        end = min(len(batch), int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most_bytes)) + 1)
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Iterator[np.ndarray], list[str]]]:
     """Number, rows, word numbers of each text, and distinct words, the most frequent first, of each block of documents."""
     first = TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(batches):
+    for number, batch in enumerate(part for whole in batches for part in _parts(whole)):
         words: dict[str, int] = defaultdict()
         words.default_factory = words.__len__
         texts = [np.fromiter(map(words.__getitem__, BYTE_LEVEL_WORD.findall(text.as_py() or "")), np.int32) for text in batch.column("text")]
@@ -93,8 +104,7 @@ def _encode(definition: str):
         tokenizer.no_padding()
         kind = _id_type(tokenizer.get_vocab_size())
         for batch in batches:
-            made = tokenizer.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
-            ids = [array(kind, m.ids) for m in made]
+            ids = [array(kind, made) for made in encode_words(tokenizer, batch.column("word").to_pylist())]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             yield _answers(batch.column("asked"), np.frombuffer(b"".join(ids), kind), sizes)
 
@@ -105,48 +115,55 @@ def _id_type(vocabulary: int) -> str:
     return "H" if vocabulary <= 1 << 16 else "I"
 
 
-def _assemble(kind: str):
+def _assemble(kind: str, spelled: list[bytes] | None):
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
-        """Ids of a block's texts from its word numbers and the ids of its words."""
+        """Ids of a block's texts from its word numbers and the ids of its words, and the texts that they stand for."""
         places, sizes = (np.concatenate([row.values.to_numpy() for row in words[name]] or [np.empty(0, np.int32)]) for name in ("places", "sizes"))
         if len(texts) and texts["distinct"][0].as_py() != len(places):
             raise ValueError("the documents changed between two reads; store them first")
         ids = np.frombuffer(b"".join(words["ids"].to_pylist()), kind).astype(np.int32)
         order = np.argsort(places)
         starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
-        out = [join_slices(ids, starts[text], sizes[text])[1] for text in map(_unpacked, texts["words"].to_pylist())]
-        return pa.table({"doc_id": texts["id"], "ids": pa.array(out, pa.list_(pa.int32()))})
+        out, decoded = [], []
+        if spelled is not None:
+            ends, joined = join_slices(ids, starts, sizes)
+            bounds, joined = ends.tolist(), list(map(spelled.__getitem__, joined.tolist()))
+            known = [b"".join(joined[a:b]) for a, b in pairwise(bounds)]
+            del joined, bounds
+        for text in map(_unpacked, texts["words"].to_pylist()):
+            out.append(join_slices(ids, starts[text], sizes[text])[1])
+            if spelled is not None:
+                decoded.append(b"".join(map(known.__getitem__, text.tolist())).decode(errors="replace"))
+        columns = {"doc_id": texts["id"], "ids": pa.array(out, pa.list_(pa.int32()))}
+        return pa.table(columns | ({} if spelled is None else {"text": pa.array(decoded, pa.string())}))
 
     return run
 
 
-def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """``doc_id, ids`` of every row: its whole text as the tokenizer encodes it, without special tokens.
 
-    ``definition`` is the JSON of a byte-level BPE tokenizer. Null and empty texts
-    have no ids. ``docs`` is read twice and must give the same rows in the same
-    order each time, as stored tables do. Ids of rows are only carried along, so
-    they may be null or repeated; other columns are ignored.
+    ``definition`` is the JSON of a byte-level BPE tokenizer. With ``decode``,
+    ``text`` is what the ids stand for, spelled out once for each distinct word. Null
+    and empty texts have no ids. ``docs`` is read twice and must give the same rows
+    in the same order each time, as stored tables do. Ids of rows are only carried
+    along, so they may be null or repeated; other columns are ignored.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     asked = source.mapInArrow(_asked, "word string, block long, place int")
-    table = asked.groupBy("word").agg(F.collect_list(F.struct("block", "place")).alias("asked"))
-    words = table.mapInArrow(_encode(definition), ANSWERS)
+    # A word is encoded once for the blocks of a thousand tasks, so that no row lists every block of a large table.
+    table = asked.groupBy("word", F.shiftright("block", 42).alias("tasks")).agg(F.collect_list(F.struct("block", "place")).alias("asked"))
+    words = table.select("word", "asked").mapInArrow(_encode(definition), ANSWERS)
     numbered = source.mapInArrow(_numbered, "block long, id long, words binary, distinct int")
-    assemble = _assemble(_id_type(len(pieces(definition))))
-    return numbered.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(assemble, "doc_id long, ids array<int>")
+    spelled = pieces(definition)
+    assemble = _assemble(_id_type(len(spelled)), spelled if decode else None)
+    return numbered.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(assemble, "doc_id long, ids array<int>" + ", text string" * decode)
 
 
 def pieces(definition: str) -> list[bytes]:
-    """The bytes that each id stands for.
-
-    The vocabulary writes bytes as characters: visible Latin-1 characters stand
-    for themselves, the other bytes in order for the characters from 256 on.
-    """
+    """The bytes that each id stands for; the vocabulary writes each byte as a visible character."""
     model = json.loads(definition)
-    visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    hidden = [b for b in range(256) if b not in set(visible)]
-    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    byte = {character: b for b, character in BYTE_CHARACTERS.items()}
     known = {number: bytes(byte[c] for c in piece) for piece, number in model["model"]["vocab"].items()}
     known |= {token["id"]: token["content"].encode() for token in model["added_tokens"]}
     return [known.get(i, b"") for i in range(max(known) + 1)]
@@ -169,6 +186,6 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
 def round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of the ids of each of ``documents`` and of the text decoded from them."""
     definition = tokenizer_json("byte_bpe_50k.json", tokenizers)
-    decoded = decode_ids(encode_texts(read_table(spark, folder, "documents"), definition), definition)
+    decoded = encode_texts(read_table(spark, folder, "documents"), definition, decode=True)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

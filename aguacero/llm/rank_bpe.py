@@ -22,13 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aguacero.llm.tokens import BYTE_LEVEL_WORD, TOKENIZER_DIR
+from aguacero.llm.tokens import BYTE_CHARACTERS, BYTE_LEVEL_WORD, TOKENIZER_DIR, encode_words
 from aguacero.sources.tables import read_table
 
-_VISIBLE = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-# The character that stands for each byte: visible ones for themselves, the others in order from 256 on.
-BYTE_CHARACTERS = {b: chr(b) for b in _VISIBLE} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
-_WRITTEN = str.maketrans({chr(b): character for b, character in BYTE_CHARACTERS.items()})
 # A new word always starts at a space after another character.
 _CUT = re.compile(r"(?<=\S)(?= )")
 
@@ -72,7 +68,6 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.model = self.tokenizer.model
         self.offsets, self.most = offsets, most_words
         self.ids: dict[str, bytes] = {}
         self.starts: dict[str, bytes] = {}
@@ -82,16 +77,13 @@ class _Encoder:
             self.ids.clear()
             self.starts.clear()
             new = set(all_words)
-        # A run of letters is never split further, so the model can take its bytes at once.
-        simple = [] if self.offsets else [word for word in new if word[word[0] == " ":].isalpha()]
-        for word in simple:
-            written = word.encode().decode("latin-1").translate(_WRITTEN)
-            self.ids[word] = array("i", [token.id for token in self.model.tokenize(written)]).tobytes()
-        words = list(new.difference(simple))
+        words = list(new)
+        if not self.offsets:
+            self.ids.update(zip(words, (array("i", made).tobytes() for made in encode_words(self.tokenizer, words)), strict=True))
+            return
         for word, encoding in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False), strict=True):
             self.ids[word] = array("i", encoding.ids).tobytes()
-            if self.offsets:
-                self.starts[word] = array("i", [start for start, _ in encoding.offsets]).tobytes()
+            self.starts[word] = array("i", [start for start, _ in encoding.offsets]).tobytes()
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The text's ids and, if asked for, the character where each begins."""

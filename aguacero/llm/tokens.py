@@ -8,12 +8,16 @@ import sys
 from array import array
 from itertools import pairwise
 from operator import add
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 
 from aguacero.llm.words import word_hashes, word_texts
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 _MARKS = b'!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 TOKENIZER_DIR = "TOKENIZER_DIR"
 # Unicode white space, as the tokenizers' split patterns have it.
@@ -21,6 +25,28 @@ _SPACE = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the white space before it; Latin letters are parted from a following ASCII mark but the apostrophe. Byte-level BPE never joins what this parts.
 BYTE_LEVEL_WORD = re.compile(f"[{_SPACE}]*+[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]++(?=[!-&(-/:-@\\[-`{{-~])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 
+_VISIBLE = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+# The character that stands for each byte in byte-level vocabularies: visible ones for themselves, the others in order from 256 on.
+BYTE_CHARACTERS = {b: chr(b) for b in _VISIBLE} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+_WRITTEN = str.maketrans({chr(b): character for b, character in BYTE_CHARACTERS.items()})
+
+
+def encode_words(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
+    """The ids of each of some words of :data:`BYTE_LEVEL_WORD` under a byte-level BPE tokenizer.
+
+    A run of letters is never split further, so the model takes its bytes at once; other words go through the whole tokenizer.
+    """
+    out: list[list[int] | None] = [None] * len(words)
+    model, rest = tokenizer.model, []
+    for i, word in enumerate(words):
+        if word[word[0] == " ":].isalpha():
+            out[i] = [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(_WRITTEN))]
+        else:
+            rest.append(i)
+    for i, encoding in zip(rest, tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False), strict=True):
+        out[i] = encoding.ids
+    return out
+
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
     """The definition of a tokenizer, read where the job starts so that it can travel to the executors."""
@@ -31,7 +57,7 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 def _parts(word: bytes) -> tuple[bytes, bytes]:
     """The word's letters, with a leading capital A-Z made small, and its closing marks; other words stay whole."""
     stem = word.rstrip(_MARKS)
-    if not stem.decode().isalpha():
+    if not stem.decode().lower().isalpha():  # some capitals become a letter and a mark, which belongs with the marks after it
         return word, b""
     return (bytes((stem[0] + 32,)) + stem[1:] if 65 <= stem[0] <= 90 else stem), word[len(stem):]
 

@@ -55,3 +55,11 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert pack_documents(empty, tokenizer_json("word_bpe_49k.json")).count() == 0
     assert encode_texts(empty, tokenizer_json("byte_bpe_50k.json")).count() == 0
+
+
+def test_capitals_that_become_a_letter_and_a_mark(spark):
+    definition = tokenizer_json("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_str(definition)
+    texts = ["HALİ. BELGESİ, sonu", "İ", "İ.", "word. Word, ẞ!"]
+    got = {p.doc_id: p.doc_tokens for p in pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), definition).collect()}
+    assert got == {i: len(tokenizer.encode(text, add_special_tokens=False).ids) + 1 for i, text in enumerate(texts)}
