@@ -29,6 +29,10 @@ from aguacero.llm.tokens import BYTE_CHARACTERS, BYTE_LEVEL_WORD, encode_words,
 from aguacero.sources.tables import read_table
 
 
+# A word's place is one number: the task in the highest bits, the block in the task, and the word in the block, whose bytes bound its words.
+_BLOCKS, _PLACES = 18, 24
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """Small non-negative numbers, first all their lowest bytes and so on, compressed."""
     return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
@@ -38,7 +42,7 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _parts(batch: pa.RecordBatch, most_bytes: int = 12_000_000) -> Iterator[pa.RecordBatch]:
+def _parts(batch: pa.RecordBatch, most_bytes: int = 30_000_000) -> Iterator[pa.RecordBatch]:
     """Slices of a batch that end with the row whose text reaches ``most_bytes``."""
     ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False))
     at = 0
@@ -50,7 +54,7 @@ def _parts(batch: pa.RecordBatch, most_bytes: int = 12_000_000) -> Iterator[pa.R
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Iterator[np.ndarray], list[str]]]:
     """Number, rows, word numbers of each text, and distinct words, the most frequent first, of each block of documents."""
-    first = TaskContext.get().partitionId() << 32
+    first = TaskContext.get().partitionId() << _BLOCKS
     for number, batch in enumerate(part for whole in batches for part in _parts(whole)):
         words: dict[str, int] = defaultdict()
         words.default_factory = words.__len__
@@ -64,8 +68,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
 
 def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, _, _, words in _blocks(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32))],
-                                         ["word", "block", "place"])
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array((block << _PLACES) + np.arange(len(words)))], ["word", "place"])
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,9 +82,9 @@ ANSWERS = "block long, places array<int>, sizes array<int>, ids binary"
 
 def _answers(asked: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
     """One row for each block that asked for any of the words: their places there, numbers of ids, and ids."""
-    at = asked.flatten()
-    block, place = at.field("block").to_numpy(), at.field("place").to_numpy()
-    order = np.lexsort((place, block))
+    at = asked.flatten().to_numpy()
+    order = np.argsort(at, kind="stable")
+    block, place = at >> _PLACES, at & (1 << _PLACES) - 1
     word = np.repeat(np.arange(len(asked)), pc.list_value_length(asked).to_numpy())[order]
     ends, joined = join_slices(ids, (np.cumsum(sizes) - sizes)[word], sizes[word])
     blocks, first = np.unique(block[order], return_index=True)
@@ -150,9 +153,9 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     along, so they may be null or repeated; other columns are ignored.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    asked = source.mapInArrow(_asked, "word string, block long, place int")
+    asked = source.mapInArrow(_asked, "word string, place long")
     # A word is encoded once for the blocks of a thousand tasks, so that no row lists every block of a large table.
-    table = asked.groupBy("word", F.shiftright("block", 42).alias("tasks")).agg(F.collect_list(F.struct("block", "place")).alias("asked"))
+    table = asked.groupBy("word", F.shiftright("place", _PLACES + _BLOCKS + 10).alias("tasks")).agg(F.collect_list("place").alias("asked"))
     words = table.select("word", "asked").mapInArrow(_encode(definition), ANSWERS)
     numbered = source.mapInArrow(_numbered, "block long, id long, words binary, distinct int")
     spelled = pieces(definition)
