@@ -6,10 +6,8 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from aguacero.sources.tables import DEFAULT_KEYS, STORED_MEASURES, stored_measures_clean
 
@@ -88,19 +86,13 @@ def revision_lag(observations: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(StringType())
-def _composed(names: pd.Series) -> pd.Series:
-    """Names with letters and accents composed, which no built-in function does."""
-    return names.str.normalize("NFC")
-
-
 def duplicate_places(locations: DataFrame, observations: DataFrame) -> DataFrame:
     """Places registered again under a greater id, with the id to keep and the stored rows and shared days.
 
     The same place has equal coordinates and a name that is equal apart from case,
     spaces and the way accents are encoded.
     """
-    name = _composed(F.lower(_composed(F.trim(F.regexp_replace("name", " +", " ")))))
+    name = F.collate(F.trim(F.regexp_replace("name", " +", " ")), "UNICODE_CI")
     located = locations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "location_id", "latitude", "longitude", name.alias("name"))
     same = Window.partitionBy("latitude", "longitude", "name")

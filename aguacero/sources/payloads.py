@@ -8,6 +8,8 @@ validation and rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,14 @@ def _bad_number(e: Column) -> Column:
     return e.isNotNull() & F.coalesce(F.abs(e.try_cast("double")) == float("inf"), F.lit(True))
 
 
-# A body is parsed as the only element of an array, so anything after its object is an error.
+# A body is parsed as the first of two elements; the second holds a mark that no body can know. So it comes out in
+# its place only if the body is one whole JSON value with nothing after it.
+_MARK = f"m{uuid.uuid4().hex}"
+_END = f',{{"{_MARK}":"1"}}]'
 _FAST_SCHEMA = (
-    "struct<only: array<struct<daily: struct<time: array<string>, "
+    f"struct<{_MARK}: array<struct<daily: struct<time: array<string>, "
     + ", ".join(f"{m}: array<double>" for m in STORED_MEASURES)
-    + ">>>, __corrupt: string>"
+    + f">, {_MARK}: string>>, __corrupt: string>"
 )
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -53,8 +58,8 @@ def _slow_path(body: Column) -> Column:
     string element keeps its quotes in the member text, so any quote in a
     measure array marks a non-number (a NaN token is written back quoted too).
     """
-    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", _STRICT)
-    top = F.when(F.size(alone) == 1, F.try_element_at(alone, F.lit(1)))
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(_END)), "array<map<string,string>>", _STRICT)
+    top = F.when((F.size(parts) == 2) & F.try_element_at(parts, F.lit(2)).getItem(_MARK).isNotNull(), F.try_element_at(parts, F.lit(1)))
     daily = F.from_json(top.getItem("daily"), "map<string,string>")
     raw = {n: daily.getItem(n) for n in DAILY_ARRAYS}
     arrays = {n: F.from_json(raw[n], "array<string>") for n in DAILY_ARRAYS}
@@ -94,10 +99,11 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
     first failing reason, so the cost is one typed parse per response.
     """
     ok = payloads.where(F.col("http_status") == 200)
-    alone = F.concat(F.lit('{"only":['), "body", F.lit("]}"))
-    fast = F.from_json(alone, _FAST_SCHEMA, {"columnNameOfCorruptRecord": "__corrupt", **_STRICT})
+    marked = F.concat(F.lit(f'{{"{_MARK}":['), "body", F.lit(_END + "}"))
+    fast = F.from_json(marked, _FAST_SCHEMA, {"columnNameOfCorruptRecord": "__corrupt", **_STRICT})
     staged = ok.select("payload_id", "run_id", "location_id", "body", fast.alias("__w")).select(
-        "*", F.struct(F.when(F.size("__w.only") == 1, F.try_element_at("__w.only", F.lit(1))).getField("daily").alias("daily"),
+        "*", F.struct(F.when((F.size(f"__w.{_MARK}") == 2) & F.try_element_at(f"__w.{_MARK}", F.lit(2)).getField(_MARK).isNotNull(),
+                        F.try_element_at(f"__w.{_MARK}", F.lit(1))).getField("daily").alias("daily"),
                       F.col("__w.__corrupt").alias("__corrupt")).alias("__f"))
     arrays = {n: F.col(f"__f.daily.{n}") for n in DAILY_ARRAYS}
     accepted = F.col("body").isNotNull() & F.col("__f.__corrupt").isNull() & F.col("__f.daily").isNotNull()
