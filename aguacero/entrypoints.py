@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aguacero.operators import cleaning, enrichment, exploration, history, models, quality, summaries
-from aguacero.plans import etl, merge, refresh
-from aguacero.plans.storage import join_path, output_folder
+from aguacero.plans import archive, etl, load_files, merge, refresh
+from aguacero.plans.storage import join_path, output_folder, write_version
 from aguacero.sources import csv_text, payloads, requests, sinks, tables
+from aguacero.sources.fetch import recorded_transport
 from aguacero.sources.tables import daily_rows, read_table, spread
 from aguacero.streaming import jobs as streams
 
@@ -427,8 +428,6 @@ def yearly_precipitation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summaries.yearly_precipitation(_enriched(spark, sf_dir))
 
 
-
-
 def monthly_anomaly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per location and month, the days' departures from the calendar-month climatology."""
     return summaries.monthly_anomaly(_enriched(spark, sf_dir))
@@ -457,3 +456,49 @@ def duplicate_places(spark: SparkSession, sf_dir: str) -> DataFrame:
 def backfill_plan(spark: SparkSession, sf_dir: str, as_of: str = "2026-01-01", base_url: str = BASE_URL) -> DataFrame:
     """The archive requests that would close every hole in the landed history before a run date."""
     return requests.backfill_plan(read_table(spark, sf_dir, "locations"), _obs(spark, sf_dir), as_of, base_url)
+
+
+def _run_date(spark: SparkSession, sf_dir: str, run_id: int | None) -> tuple[int, object]:
+    """A scheduled run, by default the first one, with its date."""
+    runs = read_table(spark, sf_dir, "fetch_runs")
+    found = (runs if run_id is None else runs.where(F.col("run_id") == run_id)).orderBy("run_id").first()
+    if found is None:
+        raise ValueError(f"no scheduled run {run_id}")
+    return found.run_id, found.as_of
+
+
+def fetch_payloads(spark: SparkSession, sf_dir: str, run_id: int | None = None) -> DataFrame:
+    """One run's archive requests answered from recorded responses, one landed row per request."""
+    run_id, as_of = _run_date(spark, sf_dir, run_id)
+    return archive.fetch_payloads(spark, read_table(spark, sf_dir, "locations"), run_id, as_of, BASE_URL,
+                                  recorded_transport(read_table(spark, sf_dir, "recorded_responses")), _folder(spark, sf_dir, "fetch_payloads"))
+
+
+def archive_refresh(spark: SparkSession, sf_dir: str, run_id: int | None = None) -> DataFrame:
+    """The whole daily run from requests to published tables; returns the monthly table."""
+    run_id, as_of = _run_date(spark, sf_dir, run_id)
+    folder = _folder(spark, sf_dir, "archive_refresh")
+    own = folder.rpartition("-")[2]  # each input folder has tables of its own, as earlier rows stay in them
+    tables = etl.Tables(join_path(folder, "warehouse"), f"archive_raw_{own}", f"archive_analytics_{own}")
+    return archive.archive_refresh(spark, read_table(spark, sf_dir, "locations"), run_id, as_of, BASE_URL,
+                                   recorded_transport(read_table(spark, sf_dir, "recorded_responses")), folder, tables)
+
+
+def consolidated_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One daily history from landed rows, provider responses and raw CSV files, the latest value winning."""
+    folder = _folder(spark, sf_dir, "consolidated_history")
+    responses, files = _payloads(spark, sf_dir), _csv_files(spark, sf_dir)
+    landed = daily_rows(_obs(spark, sf_dir), ("location_id", "loaded_at")).withColumnRenamed("loaded_at", "landed_at")
+    parsed = etl.accepted_rows(spark, responses, folder).join(responses.select("payload_id", F.col("requested_at").alias("landed_at")), "payload_id")
+    etl.quarantine(spark, csv_text.rejected_files(files), join_path(folder, "csv_files"))
+    scanned = csv_text.csv_scan(files).join(files.select("file_id", F.col("written_at").alias("landed_at")), "file_id")
+    return write_version(history.consolidated_history(landed, parsed, scanned), join_path(folder, "history"))
+
+
+def warehouse_load_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily, monthly and seasonal results as load files for an outside warehouse; returns the daily files."""
+    folder = _folder(spark, sf_dir, "warehouse_load_files")
+    daily = write_version(_enriched(spark, sf_dir), join_path(folder, "_enriched"))
+    results = {"daily": daily, "monthly": summaries.monthly_summary(daily, ordered=False), "seasonal": summaries.seasonal_summary(daily, ordered=False)}
+    load_files.write_load_files(spark, results, join_path(folder, "load"))
+    return load_files.read_load_files(spark, join_path(folder, "load"), "daily")

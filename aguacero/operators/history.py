@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aguacero.sources.tables import DEFAULT_KEYS, STORED_MEASURES, stored_measures_clean
+from aguacero.sources.tables import DAILY_NUMERIC, DEFAULT_KEYS, STORED_MEASURES, stored_measures_clean
 
 CURRENT_COLUMNS = ("location_id", "date", *STORED_MEASURES, "run_id", "loaded_at")
 
@@ -199,3 +199,26 @@ def payload_rejections(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("run_id", "reason").agg(
         F.count(F.lit(1)).alias("payloads"), F.count_distinct("location_id").alias("locations")
     )
+
+
+# Where daily rows come from; of rows landed at the same time the first source counts.
+SOURCES = ("observations", "payloads", "csv_files")
+
+
+def consolidated_history(observations: DataFrame, payload_rows: DataFrame, csv_rows: DataFrame) -> DataFrame:
+    """One row per location and day from three stores of daily rows: the one landed last, taken whole.
+
+    Each input has ``location_id, date``, the six values of a daily row and
+    ``landed_at``. Rows without a date or any value are left out. Ties go to the
+    earlier of :data:`SOURCES`, then to the greatest values in column order, NULL
+    lowest. ``sources`` counts the stores that hold the day. The maximum of a struct
+    is combined before the shuffle, however many rows a location has.
+    """
+    parts = [rows.select("location_id", "date", *DAILY_NUMERIC, "landed_at", F.lit(-rank).alias("rank"))
+             for rank, rows in enumerate((observations, payload_rows, csv_rows))]
+    rows = reduce(DataFrame.unionByName, parts).where(F.col("date").isNotNull() & F.coalesce(*DAILY_NUMERIC).isNotNull())
+    best = rows.groupBy("location_id", "date").agg(
+        F.max(F.struct("landed_at", "rank", *DAILY_NUMERIC)).alias("best"),
+        sum(F.max((F.col("rank") == -rank).cast("int")) for rank in range(len(SOURCES))).alias("sources"))
+    source = F.element_at(F.array(*map(F.lit, SOURCES)), 1 - F.col("best.rank"))
+    return best.select("location_id", "date", *[F.col(f"best.{c}").alias(c) for c in (*DAILY_NUMERIC, "landed_at")], source.alias("source"), "sources")

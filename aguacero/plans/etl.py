@@ -2,8 +2,9 @@
 
 Each job takes its inputs as DataFrames and a folder for its outputs, writes its
 intermediate results to that folder and reads them back, so later stages start
-from stored data rather than recomputing (and re-parsing) the lineage. Exports
-overwrite their previous contents, so re-running a job leaves one copy.
+from stored data rather than recomputing (and re-parsing) the lineage. Every output
+takes the place of the former one once it is complete, so re-running a job leaves
+one copy.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from aguacero.operators.cleaning import clean_daily
 from aguacero.operators.enrichment import enrich_daily
 from aguacero.operators.summaries import monthly_summary, seasonal_summary
-from aguacero.plans.storage import counted_write, join_path
+from aguacero.plans.storage import counted_write, join_path, new_version, write_version
 from aguacero.sources.csv_text import csv_scan, rejected_files
 from aguacero.sources.payloads import parse_bodies, rejected, rows_from_parsed
 from aguacero.sources.sinks import create_table, ensure_database, read_csv, table_refresh, write_csv
@@ -73,18 +74,13 @@ class Tables:
             create_table(spark, name, schema, join_path(self.folder, name.replace(".", "/")))
 
 
-def _persist_frame(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write a frame as Parquet and read it back, cutting its lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 @dataclass
 class Landing:
-    """Landed rows read back from the raw CSV folder, the quarantine and their counts."""
+    """Landed rows read back from the raw CSV folder, the quarantine, accepted locations and counts."""
 
     rows: DataFrame
     quarantine: DataFrame
+    accepted: DataFrame
     rows_landed: int
     rejected: int
 
@@ -95,24 +91,24 @@ def land_payloads(spark: SparkSession, payloads: DataFrame, folder: str) -> Land
     Bodies are parsed once: the parsed arrays are stored, then rejections and rows
     are both taken from the stored result and counted while they are written.
     """
-    parsed = _persist_frame(spark, parse_bodies(payloads), join_path(folder, "_parsed"))
-    quarantine_path = join_path(folder, "quarantine")
-    rejected_n = counted_write(rejected(parsed), lambda d: d.write.mode("overwrite").parquet(quarantine_path))
-    landed_n = counted_write(rows_from_parsed(parsed), lambda d: write_csv(d, join_path(folder, "raw_csv")))
+    parsed = write_version(parse_bodies(payloads), join_path(folder, "_parsed"))
+    quarantine_path, csv_path = new_version(join_path(folder, "quarantine")), new_version(join_path(folder, "raw_csv"))
+    rejected_n = counted_write(rejected(parsed), lambda d: d.write.parquet(quarantine_path))
+    landed_n = counted_write(rows_from_parsed(parsed), lambda d: write_csv(d, csv_path))
     record = spark.createDataFrame([(landed_n, rejected_n)], "rows_landed BIGINT, rejected_payloads BIGINT")
-    record.coalesce(1).write.mode("overwrite").json(join_path(folder, "landing_audit"))
-    return Landing(read_csv(spark, join_path(folder, "raw_csv"), LANDED_SCHEMA), spark.read.parquet(quarantine_path),
-                   landed_n, rejected_n)
+    write_version(record.coalesce(1), join_path(folder, "landing_audit"), "json")
+    accepted = parsed.where(F.col("reason").isNull()).select("location_id").distinct()
+    return Landing(read_csv(spark, csv_path, LANDED_SCHEMA), spark.read.parquet(quarantine_path), accepted, landed_n, rejected_n)
 
 
 def quarantine(spark: SparkSession, rejections: DataFrame, folder: str) -> DataFrame:
     """Store rejected input with its reasons and read it back."""
-    return _persist_frame(spark, rejections, join_path(folder, "quarantine"))
+    return write_version(rejections, join_path(folder, "quarantine"))
 
 
 def accepted_rows(spark: SparkSession, payloads: DataFrame, folder: str) -> DataFrame:
     """Daily rows of accepted responses; the rejected ones are quarantined. Bodies are parsed once."""
-    parsed = _persist_frame(spark, parse_bodies(payloads), join_path(folder, "_parsed"))
+    parsed = write_version(parse_bodies(payloads), join_path(folder, "_parsed"))
     quarantine(spark, rejected(parsed), folder)
     return rows_from_parsed(parsed)
 
@@ -154,7 +150,7 @@ def etl_run(spark: SparkSession, payloads: DataFrame, run_id: int, folder: str,
          (run_id, seasonal_name, seasonal_rows)],
         "run_id BIGINT, item STRING, rows BIGINT",
     )
-    audit.coalesce(1).write.mode("overwrite").parquet(join_path(folder, "audit"))
+    write_version(audit.coalesce(1), join_path(folder, "audit"))
     out = spark.table(monthly_name)
     return out.toDF(*[c.lower() for c in out.columns])
 
@@ -167,8 +163,8 @@ def export_summaries(spark: SparkSession, daily: DataFrame, folder: str,
     from it as read back, so cleaning runs once. Returns the three folders.
     """
     enriched = enrich_daily(clean_daily(daily, keys))
-    paths = {n: join_path(folder, n) for n in ("daily", "monthly", "seasonal")}
-    stored = _persist_frame(spark, enriched, join_path(folder, "_enriched"))
+    paths = {n: new_version(join_path(folder, n)) for n in ("daily", "monthly", "seasonal")}
+    stored = write_version(enriched, join_path(folder, "_enriched"))
     write_csv(stored, paths["daily"])
     write_csv(monthly_summary(stored, keys, ordered=False), paths["monthly"])
     write_csv(seasonal_summary(stored, keys, ordered=False), paths["seasonal"])
@@ -187,13 +183,14 @@ def standalone_transform(spark: SparkSession, csv_files: DataFrame, folder: str)
     Files missing a required column are quarantined. Files of one location are
     pooled before cleaning, so a line repeated in two files counts once.
     """
-    rejected_files(csv_files).write.mode("overwrite").parquet(join_path(folder, "quarantine"))
+    quarantine(spark, rejected_files(csv_files), folder)
     daily = csv_scan(csv_files).drop("file_id")
     paths = export_summaries(spark, daily, folder)
     return read_csv(spark, paths["monthly"], MONTHLY_SCHEMA).orderBy("location_id", "year", "month")
 
 
 def raw_csv_export(spark: SparkSession, daily: DataFrame, folder: str) -> DataFrame:
-    """Write raw daily rows as a CSV folder (overwriting) and read it back by header."""
-    write_csv(daily, folder)
-    return read_csv(spark, folder, RAW_DAILY_SCHEMA)
+    """Write raw daily rows as a CSV folder, in place of the former one, and read it back by header."""
+    path = new_version(folder)
+    write_csv(daily, path)
+    return read_csv(spark, path, RAW_DAILY_SCHEMA)

@@ -1,10 +1,9 @@
 """Upserts into the current daily table, and the resumable replay of runs.
 
-The current table holds one row per location and day: the latest landed value.
-It is a :class:`~aguacero.plans.storage.LatestTable`, so an upsert writes only
-the batch (reduced to one row per location-day) and commits it; reading the
-table reduces the base and the committed batches. A batch applied twice, or a
-job restarted after a stop, leaves the same table.
+The current table holds one row per location and day: the latest landed value. An
+upsert unites the stored table with the batch, reduces both to one row per
+location-day and writes the result to a new folder, which readers take from then
+on. A batch applied twice, or a job restarted after a stop, leaves the same table.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aguacero.operators.history import CURRENT_COLUMNS, landed_rows, latest_per_day
-from aguacero.plans.storage import CommitLog, LatestTable, counted_write, join_path, new_folder
+from aguacero.operators.history import CURRENT_COLUMNS, landed_rows, latest_per_day, merge_latest
+from aguacero.plans.storage import CommitLog, join_path, latest_version, new_folder, write_version
 from aguacero.sources.tables import STORED_MEASURES
 
 CURRENT_SCHEMA = T.StructType(
@@ -26,23 +25,21 @@ CURRENT_SCHEMA = T.StructType(
 REPLAY_SCHEMA = T.StructType(CURRENT_SCHEMA.fields + [T.StructField("as_of", T.DateType())])
 
 
-def current_table(spark: SparkSession, folder: str) -> LatestTable:
-    """The current daily table kept under ``folder``: latest ``loaded_at``, then ``run_id``, wins."""
-    return LatestTable(spark, join_path(folder, "current"), CURRENT_SCHEMA,
-                       lambda rows: latest_per_day(rows, ("loaded_at", "run_id")))
+def current_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current daily table kept under ``folder``, empty before the first merge."""
+    path = latest_version(spark, join_path(folder, "current"))
+    return spark.read.schema(CURRENT_SCHEMA).parquet(path) if path else spark.createDataFrame([], CURRENT_SCHEMA)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, folder: str, batch_name: str) -> DataFrame:
-    """Upsert one batch of landed rows; undated rows are set aside.
+    """Upsert one batch of landed rows and return the new current table.
 
-    Undated rows go to a folder of their own, which the commit names with their
-    count; of a repeated batch the last one counts. Returns the current table.
+    Latest ``loaded_at``, then ``run_id``, wins. The rule gives the same table for any
+    order and repetition of batches. Undated rows are set aside under the batch's
+    name, so a repeated batch replaces its own.
     """
-    table = current_table(spark, folder)
-    aside = new_folder(join_path(folder, "undated"), "batch")
-    undated = counted_write(batch.where(F.col("date").isNull()), lambda d: d.write.parquet(aside))
-    table.add(landed_rows(batch), batch_name, undated_rows=undated, undated_path=aside)
-    return table.read().select(*CURRENT_COLUMNS)
+    batch.where(F.col("date").isNull()).write.mode("overwrite").parquet(join_path(folder, "undated", f"batch={batch_name}"))
+    return write_version(merge_latest(current_table(spark, folder), batch), join_path(folder, "current"))
 
 
 def incremental_merge(spark: SparkSession, observations: DataFrame, folder: str,
@@ -53,8 +50,7 @@ def incremental_merge(spark: SparkSession, observations: DataFrame, folder: str,
 
 def undated_count(spark: SparkSession, folder: str) -> int:
     """Rows set aside for having no date, over all merged batches."""
-    latest = {r["name"]: r["undated_rows"] for r in current_table(spark, folder).log.records() if r["kind"] == "delta"}
-    return sum(latest.values())
+    return spark.read.parquet(join_path(folder, "undated")).count()
 
 
 def successful_runs(fetch_runs: DataFrame) -> DataFrame:
@@ -95,16 +91,10 @@ def run_replay(spark: SparkSession, observations: DataFrame, fetch_runs: DataFra
         path = new_folder(join_path(folder, "replay"), "runs")
         chosen = spark.createDataFrame([(r["run_id"],) for r in pending], "run_id BIGINT")
         staged = rows.join(runs, "run_id").join(F.broadcast(chosen), "run_id", "left_semi")
-        staged.select(*REPLAY_SCHEMA.names).write.parquet(path)
+        staged.select(*REPLAY_SCHEMA.names, F.col("run_id").alias("run")).repartition("run", F.pmod(F.xxhash64("location_id", "date"), F.lit(16))).write.partitionBy("run").parquet(path)
         for run in pending:
             log.append({**run, "path": path})
             applied[run["run_id"]] = {**run, "path": path}
-    if not applied:
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    where = spark.createDataFrame([(i, r["path"]) for i, r in applied.items()], "run_id BIGINT, path STRING")
-    stored = None
-    for path in {r["path"] for r in applied.values()}:
-        live = F.broadcast(where.where(F.col("path") == path).select("run_id"))
-        part = spark.read.schema(REPLAY_SCHEMA).parquet(path).join(live, "run_id", "left_semi")
-        stored = part if stored is None else stored.unionByName(part)
+    live = [join_path(r["path"], f"run={i}") for i, r in applied.items() if r["rows"]]
+    stored = spark.read.schema(REPLAY_SCHEMA).parquet(*live) if live else spark.createDataFrame([], REPLAY_SCHEMA)
     return latest_per_day(stored, ("as_of", "run_id", "loaded_at")).select(*CURRENT_COLUMNS)

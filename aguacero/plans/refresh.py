@@ -18,7 +18,7 @@ from aguacero.operators.cleaning import clean_daily
 from aguacero.operators.enrichment import enrich_daily
 from aguacero.operators.summaries import monthly_summary, seasonal_summary
 from aguacero.plans.etl import Tables, etl_run
-from aguacero.plans.storage import join_path
+from aguacero.plans.storage import join_path, write_version
 from aguacero.sources.sinks import ensure_database, switch_table, table_refresh
 from aguacero.sources.tables import DEFAULT_KEYS
 
@@ -78,16 +78,20 @@ def refresh_table(spark: SparkSession, df: DataFrame, table: str, folder: str, t
     """Refresh the existing ``table`` with ``df``, record the rows of each load and read the table back."""
     loads = [(table, n + 1, table_refresh(spark, df, table)) for n in range(times)]
     record = spark.createDataFrame(loads, "table_name STRING, load INT, rows_loaded BIGINT")
-    record.coalesce(1).write.mode("overwrite").json(join_path(folder, "loads"))
+    write_version(record.coalesce(1), join_path(folder, "loads"), "json")
     return spark.table(table)
 
 
+def write_status(spark: SparkSession, folder: str, run_id: int | None, status: str) -> None:
+    """Record how a run ended: ``success`` or ``failed``."""
+    write_version(spark.createDataFrame([(run_id, status)], "run_id BIGINT, status STRING").coalesce(1), join_path(folder, "run_status"), "json")
+
+
 def store_report(spark: SparkSession, report: DataFrame, folder: str, run_id: int | None = None) -> DataFrame:
     """Store a quality report with the status it gives its run: ``failed`` when any check fails."""
-    report.write.mode("overwrite").parquet(join_path(folder, "quality_report"))
-    stored = spark.read.parquet(join_path(folder, "quality_report"))
+    stored = write_version(report, join_path(folder, "quality_report"))
     status = "success" if stored.where(~F.col("passed")).isEmpty() else "failed"
-    spark.createDataFrame([(run_id, status)], "run_id BIGINT, status STRING").coalesce(1).write.mode("overwrite").json(join_path(folder, "run_status"))
+    write_status(spark, folder, run_id, status)
     return stored
 
 

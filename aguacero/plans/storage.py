@@ -1,26 +1,21 @@
-"""Where jobs keep their outputs: commit records and a latest-value table.
+"""Where jobs keep their outputs.
 
-Every write goes to a new folder and counts only once a small commit record
-names it, so a job that fails half-way leaves what was there before.
-
-:class:`LatestTable` keeps one row per key as a *base* plus *deltas*. Adding a
-batch writes only that batch, reduced to one row per key. Readers reduce the base
-and the committed deltas with the same latest-value rule. The rule (maximum of a
-struct) is associative, commutative and idempotent, so this gives exactly the
-table an in-place upsert would, and a batch added twice changes nothing.
-:meth:`LatestTable.compact` folds the deltas into a new base when asked to.
+Each output is written to a new folder below its root, and the newest complete one
+counts. So a run that fails half-way leaves what was there before, and frames read
+from an earlier run stay readable. Clear the earlier folders as for any Spark
+output, when nothing reads them any more.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 OUTPUT_SETTING = "spark.aguacero.outputFolder"
 
@@ -36,7 +31,29 @@ def new_folder(root: str, name: str) -> str:
 
 
 def join_path(root: str, *parts: str) -> str:
-    return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
+    return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts if p]])
+
+
+def write_version(df: DataFrame, root: str, form: str = "parquet", **options: object) -> DataFrame:
+    """Write ``df`` to a new folder below ``root`` and read it back with its own columns and types."""
+    path = new_version(root)
+    df.write.format(form).options(**options).save(path)
+    return df.sparkSession.read.schema(df.schema).format(form).options(**options).load(path)
+
+
+def new_version(root: str) -> str:
+    """A path below ``root`` that sorts after all earlier ones."""
+    return join_path(root, f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_version(spark: SparkSession, root: str, last: str = "") -> str | None:
+    """The newest folder below ``root`` whose write has ended; ``last`` names the part of it that is written last."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop.Path(root)):
+        return None
+    found = sorted((f.getPath().toString() for f in files.listStatus(hadoop.Path(root)) if f.getPath().getName().startswith("v")), reverse=True)
+    return next((path for path in found if files.exists(hadoop.Path(join_path(path, last, "_SUCCESS")))), None)
 
 
 def counted_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
@@ -84,68 +101,3 @@ class CommitLog:
         if not self._files.rename(partial, self._path(f"c_{seq:010d}.json")):
             raise RuntimeError(f"another job has committed to {self.folder}")
         self._records = [*done, {"seq": seq, **json.loads(text)}]
-
-
-@dataclass
-class LatestTable:
-    """One row per key, kept as a compacted base plus committed deltas.
-
-    ``reduce`` turns any union of rows (base and deltas) into one row per key; it
-    must be associative, commutative and idempotent. ``schema`` lists the stored
-    columns, including any ordering column the rule reads.
-    """
-
-    spark: SparkSession
-    root: str
-    schema: T.StructType
-    reduce: Callable[[DataFrame], DataFrame]
-    keys: tuple[str, ...] = ("location_id", "date")
-
-    def __post_init__(self) -> None:
-        self.log = CommitLog(self.spark, join_path(self.root, "_commits"))
-
-    def _live(self) -> tuple[str | None, dict[str, str]]:
-        """The folder of the base, and of the latest delta of each name since."""
-        base, deltas = None, {}
-        for r in self.log.records():
-            if r["kind"] == "base":
-                base, deltas = r["path"], {}
-            elif r["kind"] == "delta":
-                deltas[r["name"]] = r["path"]
-        return base, deltas
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
-
-    def read(self) -> DataFrame:
-        """The current table: the base and every committed delta, reduced.
-
-        The base holds one row per key already, so only keys that a delta touches
-        go through the rule; the rest of the base passes through an anti-join
-        with the touched keys (broadcast by adaptive execution when small).
-        """
-        base, deltas = self._live()
-        delta_rows = self._scan(list(deltas.values()))
-        if base is None:
-            return self.reduce(delta_rows)
-        base_rows = self._scan([base])
-        if not deltas:
-            return base_rows
-        keys = list(self.keys)
-        touched = delta_rows.select(*keys).distinct()
-        untouched = base_rows.join(touched, keys, "left_anti")
-        affected = base_rows.join(touched, keys, "left_semi").unionByName(delta_rows)
-        return untouched.unionByName(self.reduce(affected).select(*untouched.columns))
-
-    def _write(self, rows: DataFrame, name: str) -> str:
-        path = new_folder(self.root, name)
-        rows.select(*self.schema.names).write.parquet(path)
-        return path
-
-    def add(self, batch: DataFrame, name: str, **meta) -> None:
-        """Commit one batch of rows (any number per key) as a reduced delta."""
-        self.log.append({"kind": "delta", "path": self._write(self.reduce(batch), "delta"), "name": name, **meta})
-
-    def compact(self) -> None:
-        """Fold every committed delta into a new base."""
-        self.log.append({"kind": "base", "path": self._write(self.read(), "base")})

@@ -1,60 +1,57 @@
-"""Archive requests executed on executors, one response row per request.
-
-Each request row (from :func:`aguacero.sources.requests.request_plan`) becomes
-one response row. The requests are spread over ``concurrency`` partitions,
-which caps the number of simultaneous connections to the provider; each task
-issues its partition's requests one after another with a timeout. HTTP error
-statuses are recorded with their body, so a failed request is a row to
-quarantine, not a failed job; a transport error (timeout, refused connection)
-fails the task, and Spark's task retry repeats it. Responses should be landed
-(written) before parsing, so a retried parse never repeats a request.
-
-The transport is injected: a callable ``(url, timeout) -> (status, body)``. The
-default uses the standard library's HTTP client.
+"""Archive requests answered through an exchangeable transport.
+
+A transport takes a table of distinct ``url``s and the number of the attempt, and
+returns ``url, http_status, body`` for those that got an answer. One replays
+recorded answers; the other asks the provider from the executors, where the number
+of partitions caps the connections.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-Transport = Callable[[str, float], tuple[int, str | None]]
+Transport = Callable[[DataFrame, int], DataFrame]
+
+
+def recorded_transport(recordings: DataFrame) -> Transport:
+    """Answers attempt n of a request with the n-th recording of exactly its url, by ``recording_id``.
+
+    A url without such a recording gets no answer, and neither does one whose recording has no status.
+    """
+    numbered = recordings.withColumn("n", F.row_number().over(Window.partitionBy("request_url").orderBy("recording_id")))
+
+    def ask(urls: DataFrame, attempt: int) -> DataFrame:
+        answers = numbered.where((F.col("n") == attempt) & F.col("http_status").isNotNull())
+        return urls.join(answers.select(F.col("request_url").alias("url"), "http_status", "body"), "url")
 
-RESPONSE_SCHEMA = (
-    "location_id BIGINT, request_url STRING, requested_at TIMESTAMP, http_status INT, attempt INT, body STRING"
-)
+    return ask
 
 
-def http_get(url: str, timeout: float) -> tuple[int, str | None]:
-    """One GET; an HTTP error status is returned with its body, other errors raise."""
+def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
+    """One GET; an HTTP error status comes with its body, and a request without an answer gives nothing."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8")
-    except urllib.error.HTTPError as err:
-        body = err.read().decode("utf-8", errors="replace") if err.fp is not None else None
-        return err.code, body
+        with urllib.request.urlopen(url, timeout=timeout) as answer:
+            return answer.status, answer.read().decode("utf-8", errors="replace")
+    except urllib.error.HTTPError as error:
+        return error.code, error.read().decode("utf-8", errors="replace") if error.fp is not None else None
+    except OSError:
+        return None, None
 
 
-def fetch_payloads(requests: DataFrame, transport: Transport | None = None, concurrency: int = 4,
-                   timeout: float = 30.0) -> DataFrame:
-    """Issue every request and return one response row each (attempt 1)."""
-    send = transport or http_get
+def http_transport(send: Callable[[str, float], tuple[int | None, str | None]] = http_get, connections: int = 4, timeout: float = 30.0) -> Transport:
+    """Asks the provider, at most ``connections`` requests at a time."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for loc, url in zip(pdf["location_id"], pdf["url"]):
-                at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        for batch in batches:
+            for url in batch["url"]:
                 status, body = send(url, timeout)
-                rows.append((int(loc), url, at, int(status), 1, body))
-            yield pd.DataFrame(rows, columns=["location_id", "request_url", "requested_at", "http_status",
-                                              "attempt", "body"])
+                if status is not None:
+                    yield pd.DataFrame({"url": [url], "http_status": [status], "body": [body]})
 
-    spread = requests.select("location_id", "url").repartition(concurrency, F.col("location_id"))
-    return spread.mapInPandas(run, RESPONSE_SCHEMA)
+    return lambda urls, attempt: urls.repartition(connections).mapInPandas(run, "url STRING, http_status INT, body STRING")

@@ -20,8 +20,8 @@ class TableMismatch(ValueError):
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder: header line, no index, NULL as an empty field."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a new CSV folder: header line, no index, NULL as an empty field."""
+    df.write.option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

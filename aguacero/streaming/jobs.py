@@ -7,10 +7,9 @@ restart neither lose nor repeat input:
 
 * parsed rows and quarantines are written to a folder named after the batch id,
   overwritten if the batch is replayed;
-* aggregations keep their state in the checkpoint and rewrite a small summary
-  table from the complete result of each batch;
-* upserts merge each batch into the versioned current table with an idempotent
-  rule.
+* aggregations keep their state in the checkpoint and write the complete result of
+  each batch to a new folder;
+* upserts merge each batch into the current table with an idempotent rule.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import types as T
 from aguacero.functions.rounding import EXACT, HALF_AWAY, round_ratio
 from aguacero.operators.models import enriched_model, staging_model
 from aguacero.plans.merge import current_table, merge_batch
-from aguacero.plans.storage import join_path
+from aguacero.plans.storage import join_path, latest_version, write_version
 from aguacero.sources.csv_text import csv_scan, rejected_files
 from aguacero.sources.payloads import parse_bodies, rejected, rows_from_parsed
 from aguacero.sources.tables import DEFAULT_KEYS, STORED_MEASURES, daily_rows
@@ -95,9 +94,9 @@ def _read_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("basePath", root).parquet(join_path(root, "batch=*")).drop("batch")
 
 
-def _overwrite_with(result_fn: Callable[[DataFrame], DataFrame], path: str):
+def _replace_with(result_fn: Callable[[DataFrame], DataFrame], path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        result_fn(batch).write.mode("overwrite").parquet(path)
+        write_version(result_fn(batch), path)
     return handle
 
 
@@ -131,8 +130,8 @@ def stream_monthly_summary(spark: SparkSession, observations: DataFrame, folder:
         )
 
     path = join_path(folder, "monthly_summary")
-    _run(state, _overwrite_with(finish, path), join_path(folder, "_checkpoint"), "complete")
-    return spark.read.parquet(path)
+    _run(state, _replace_with(finish, path), join_path(folder, "_checkpoint"), "complete")
+    return spark.read.parquet(latest_version(spark, path))
 
 
 def stream_quality_counts(spark: SparkSession, observations: DataFrame, folder: str) -> DataFrame:
@@ -146,8 +145,8 @@ def stream_quality_counts(spark: SparkSession, observations: DataFrame, folder:
         F.sum(nan_cells).cast("long").alias("nan_values"),
     )
     path = join_path(folder, "quality_counts")
-    _run(counts, _overwrite_with(lambda df: df, path), join_path(folder, "_checkpoint"), "complete")
-    return spark.read.parquet(path)
+    _run(counts, _replace_with(lambda df: df, path), join_path(folder, "_checkpoint"), "complete")
+    return spark.read.parquet(latest_version(spark, path))
 
 
 def stream_latest_daily(spark: SparkSession, observations: DataFrame, folder: str) -> DataFrame:
@@ -157,4 +156,4 @@ def stream_latest_daily(spark: SparkSession, observations: DataFrame, folder: st
         merge_batch(spark, batch, folder, f"{batch_id:010d}")
 
     _run(observations, handle, join_path(folder, "_checkpoint"))
-    return current_table(spark, folder).read()
+    return current_table(spark, folder)

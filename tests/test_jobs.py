@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aguacero import entrypoints
 from aguacero.operators import cleaning, exploration, history
 from aguacero.plans import etl, merge, refresh
-from aguacero.plans.storage import CommitLog
+from aguacero.plans.storage import CommitLog, latest_version
 from aguacero.sources.sinks import TableMismatch, create_table, table_refresh
 from aguacero.sources.tables import STORED_MEASURES, daily_rows, read_table
 from aguacero.streaming import jobs as streams
@@ -30,7 +30,7 @@ def test_merge_in_batches_in_any_order_and_twice(spark, sf0001, scratch):
     for i, part in enumerate(reversed(parts)):
         merge.merge_batch(spark, part, folder, f"b{i}")
     merge.merge_batch(spark, parts[0], folder, "again")
-    assert_same_rows(merge.current_table(spark, folder).read().toPandas(), whole.toPandas())
+    assert_same_rows(merge.current_table(spark, folder).toPandas(), whole.toPandas())
     assert merge.undated_count(spark, os.path.join(scratch, "one")) == obs.where(F.col("date").isNull()).count()
 
 
@@ -70,7 +70,7 @@ def test_table_refresh_is_idempotent_and_checks_columns(spark, sf0001, scratch):
     daily = daily_rows(_obs(spark, sf0001))
     create_table(spark, "t_refresh_test", daily.schema, os.path.join(scratch, "t"))
     out = refresh.refresh_table(spark, daily, "t_refresh_test", scratch)
-    assert [r.rows_loaded for r in spark.read.json(os.path.join(scratch, "loads")).collect()] == [daily.count()] * 2
+    assert [r.rows_loaded for r in spark.read.json(latest_version(spark, os.path.join(scratch, "loads"))).collect()] == [daily.count()] * 2
     assert out.columns == [c.upper() for c in daily.columns]
     assert out.count() == daily.count()
     with pytest.raises(TableMismatch):
@@ -281,7 +281,7 @@ def test_scheduled_refresh_twice_gives_the_same_report(spark, sf0001, scratch):
     second = refresh.scheduled_refresh(spark, pl, rules, run_id, scratch).toPandas()
     assert_same_rows(second, first)
     assert len(first) == rules.count()
-    status = spark.read.json(os.path.join(scratch, "run_status")).first().status
+    status = spark.read.json(latest_version(spark, os.path.join(scratch, "run_status"))).first().status
     assert status == ("failed" if (~first.passed).any() else "success")
 
 
@@ -298,16 +298,20 @@ def test_publish_stops_at_the_first_failed_load(spark, sf0001, scratch):
     assert spark.table(seasonal_name).count() == 0
 
 
-def test_batch_repeated_after_compaction_changes_nothing(spark, sf0001, scratch):
+def test_repeated_jobs_keep_earlier_results_readable(spark, sf0001):
+    for name in ("payload_to_rows", "payload_validation", "quality_report", "processed_export", "raw_csv_export", "incremental_merge", "stream_quality_counts"):
+        first = getattr(entrypoints, name)(spark, sf0001)
+        again = getattr(entrypoints, name)(spark, sf0001)
+        assert_same_rows(first.toPandas(), again.toPandas())
+
+
+def test_failed_rerun_leaves_the_earlier_output(spark, sf0001, scratch):
     obs = _obs(spark, sf0001)
-    parts = obs.randomSplit([0.5, 0.5], seed=11)
-    folder = os.path.join(scratch, "compacted")
-    merge.merge_batch(spark, parts[0], folder, "a")
-    merge.current_table(spark, folder).compact()
-    merge.merge_batch(spark, parts[1], folder, "b")
-    got = merge.merge_batch(spark, parts[0], folder, "a")
-    whole = merge.incremental_merge(spark, obs, os.path.join(scratch, "whole"))
-    assert_same_rows(got.toPandas(), whole.toPandas())
+    whole = merge.incremental_merge(spark, obs, scratch).toPandas()
+    stopped = obs.withColumn("loaded_at", F.raise_error(F.lit("stopped on purpose")).cast("timestamp"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        merge.incremental_merge(spark, stopped, scratch)
+    assert_same_rows(merge.current_table(spark, scratch).toPandas(), whole)
 
 
 def test_command_line_runner_writes_a_query(spark, sf0001, scratch):

@@ -47,12 +47,14 @@ def test_rejection_reasons_in_order(spark):
         (18, 9, 5, 200, _body(2, precipitation_sum=[0.0, float("inf")])),
         (19, 9, 5, 200, _body(2, precipitation_sum=[0.0, 7]).replace("7]", "1e999]")),
         (20, 9, 5, 200, f" {_body(2)}\n"),
+        *((21 + i, 9, 5, 200, _body(2) + more) for i, more in enumerate(("]}", '],"x":[0', "]", ",{}", '],"only":[{}'))),
     ]
     df = spark.createDataFrame(rows, PAYLOAD_SCHEMA)
     got = {r.payload_id: r.reason for r in payloads.payload_validation(df).collect()}
     assert got == {1: "body_null", 2: "not_json", 3: "no_daily", 4: "missing_array", 5: "length_mismatch",
                    6: "bad_date", 7: "bad_value", 11: "bad_date", 12: "not_json", 13: "bad_value", 14: "bad_value",
-                   15: "not_json", 16: "not_json", 17: "not_json", 18: "not_json", 19: "bad_value"}
+                   15: "not_json", 16: "not_json", 17: "not_json", 18: "not_json", 19: "bad_value",
+                   **dict.fromkeys(range(21, 26), "not_json")}
 
 
 def test_rows_from_accepted_bodies(spark):
@@ -111,19 +113,6 @@ def test_request_plan(spark):
                           "precipitation_sum,wind_speed_10m_max,sunshine_duration&timezone=Europe/Madrid")
 
 
-def test_fetch_with_an_injected_transport(spark):
-    from aguacero.sources.fetch import fetch_payloads
-
-    # made-up responses standing in for the provider
-    def fake(url, timeout):
-        return (200, '{"daily": {}}') if "latitude=1.0" in url else (503, '{"error": true}')
-
-    reqs = spark.createDataFrame([(1, "https://example.test/a?latitude=1.0"), (2, "https://example.test/a?latitude=2.0")],
-                                 "location_id BIGINT, url STRING")
-    got = {r.location_id: (r.http_status, r.attempt, r.body) for r in fetch_payloads(reqs, fake, 2).collect()}
-    assert got == {1: (200, 1, '{"daily": {}}'), 2: (503, 1, '{"error": true}')}
-
-
 def test_coordinate_text(spark):
     df = spark.createDataFrame([(38.118,), (-11.18,), (0.0005,), (10.0,), (0.0,)], "x double")
     got = [r[0] for r in df.select(requests.coordinate_text(F.col("x"))).collect()]
