@@ -1,130 +1,170 @@
-"""Tool calls of chat transcripts, linked to their results and written as canonical JSON.
-
-Calls and results are joined by conversation and identifier. A call may need the
-results of other calls; calls are placed in steps so that each comes after all it
-needs. Rows stay one message each and carry their place as columns, so a
-conversation of any length is never gathered into one task.
+"""Chats with tool calls as canonical JSON: linked to their results, put in steps and checked against schemas.
+
+Ids may return within a chat, so every use of an id is numbered, and calls and
+results are hash-joined by chat, id and number. A call may build on all results
+that came before its message: its step is one more than the highest step among
+them. As steps only rise along a chat, the latest such message decides, which
+leaves chains that are followed by doubling. Rows stay one call or message each, so
+no chat is gathered in one task.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aguacero.llm.store import stored
+from aguacero.operators._frames import highest_so_far
+from aguacero.sources.tables import read_table
 
 _KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
+_HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+# The tools of the weather assistant.
+_PLACE, _YEAR = {"type": "string"}, {"type": "integer"}
+WEATHER_TOOLS = {
+    "list_places": {"type": "object", "properties": {}},
+    "find_place": {"type": "object", "required": ["name"], "properties": {
+        "name": _PLACE, "near": {"type": ["object", "null"], "properties": {"latitude": {"type": "number"}, "longitude": {"type": "number"}, "radius_km": {"type": "number"}}}}},
+    "daily_weather": {"type": "object", "required": ["place", "from", "to"], "properties": {"place": _PLACE, "from": {"type": "string"}, "to": {"type": "string"}}},
+    "month_summary": {"type": "object", "required": ["place", "year", "month"], "properties": {"place": _PLACE, "year": _YEAR, "month": {"enum": list(range(1, 13))}}},
+    "rainy_days": {"type": "object", "required": ["places", "year"], "properties": {
+        "places": {"type": "array", "items": _PLACE}, "year": _YEAR, "season": {"enum": ["Invierno", "Primavera", "Verano", "Otoño"]}}},
+}
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys and no spare white space."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
-
-
-def argument_problem(arguments: object, schema: Mapping) -> str | None:
-    """What is wrong with a call's arguments: a missing, unknown or mistyped one, the first by name."""
-    if not isinstance(arguments, dict):
-        return "arguments are no object"
-    known = schema.get("properties", {})
-    for name in sorted(set(schema.get("required", [])) | set(arguments)):
-        if name not in arguments:
-            return f"missing argument {name}"
-        if name not in known:
-            return f"unknown argument {name}"
-        kind, value = known[name].get("type"), arguments[name]
-        if kind and (not isinstance(value, _KINDS[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-            return f"argument {name} is no {kind}"
-    return None
-
-
-def _messages(schemas: Mapping[str, Mapping]):
-    def message(call_id: str | None, name: str | None, arguments: str | None, result: str | None, problem: str | None, called: bool | None) -> tuple[str | None, str | None]:
-        if not called:
-            return canonical({"call": None, "result": result}), problem
+    """JSON with sorted keys and no spare white space; halves of characters stay escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return _HALF_CHARACTER.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def _is(value: object, kind: str) -> bool:
+    if isinstance(value, bool) and kind in ("integer", "number"):
+        return False
+    return isinstance(value, _KINDS[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
+def problem_of(value: object, schema: Mapping, path: str = "arguments") -> str | None:
+    """The first thing about a value that its JSON schema forbids.
+
+    Knows ``type`` (one or several), ``enum``, ``required``, ``properties``, which lists all that are allowed, and ``items``.
+    """
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return f"{path} is no {' or '.join(kinds)}"
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
+        return f"{path} has a value that is not allowed"
+    parts: list[tuple[object, Mapping, str]] = []
+    if isinstance(value, dict) and "properties" in schema:
+        for name in sorted({*schema.get("required", []), *value}):
+            if name not in value:
+                return f"{path} lacks {name}"
+            if name not in schema["properties"]:
+                return f"{path} has an unknown {name}"
+            parts.append((value[name], schema["properties"][name], f"{path}.{name}"))
+    elif isinstance(value, list) and "items" in schema:
+        parts = [(item, schema["items"], f"{path}[{i}]") for i, item in enumerate(value)]
+    return next(filter(None, (problem_of(*part) for part in parts)), None)
+
+
+def _forbidden(constant: str) -> None:
+    raise ValueError(constant)
+
+
+def _written(schemas: Mapping[str, Mapping]):
+    def write(kind: str, role: str | None, content: str | None, call: dict | None, results: list | None) -> tuple[str, str | None]:
+        if kind == "message":
+            return canonical({"role": role, "text": content}), None
+        if kind == "result":
+            return canonical({"call": call, "results": results}), "result answers no call"
+        problem = "no id" if call["id"] is None else None if len(results) == 1 else "several results" if results else "no result"
         try:
-            value = json.loads(arguments) if arguments is not None else {}
-            text = canonical({"call": {"arguments": value, "id": call_id, "name": name}, "result": result})
+            call["arguments"] = {} if call["arguments"] is None else json.loads(call["arguments"], parse_constant=_forbidden)
+            text = canonical({"call": call, "results": results})
+            problem = (problem_of(call["arguments"], schemas[call["name"]]) if call["name"] in schemas else "unknown tool") or problem
         except (ValueError, RecursionError):
-            return None, "arguments are no JSON"
-        return text, (argument_problem(value, schemas[name]) if name in schemas else "unknown tool") or problem
+            return canonical({"call": call if isinstance(call["arguments"], str) else call | {"arguments": None}, "results": results}), "arguments are no JSON"
+        return text, problem
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [message(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("call_id", "name", "arguments", "result", "problem", "called")), strict=True)]
-            columns = [batch.column(c) for c in ("conv_id", "turn", "step", "call_id")]
-            yield pa.RecordBatch.from_arrays([*columns, *[pa.array([m[i] for m in made], pa.string()) for i in (0, 1)]],
-                                             ["conv_id", "turn", "step", "call_id", "message", "problem"])
+            made = [write(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("kind", "role", "content", "call", "results")), strict=True)]
+            texts, problems = zip(*made, strict=True) if made else ((), ())
+            columns = {c: batch.column(c) for c in ("chat_id", "turn", "message_id", "position", "step")}
+            yield pa.RecordBatch.from_pydict(columns | {"message": pa.array(texts, pa.string()), "problem": pa.array(problems, pa.string())})
 
     return run
 
 
-def plain_messages(turns: DataFrame) -> DataFrame:
-    """One row per turn that is no call, in the columns of :func:`link_tool_calls`.
+def chain_steps(nodes: DataFrame) -> DataFrame:
+    """``chat_id, message_id, step`` of ``chat_id, message_id, after``: how many steps lead back to a message after none.
 
-    ``turns`` has ``conv_id, turn, role, text``. ``message`` is canonical JSON of
-    role and text; ``step``, ``call_id`` and ``problem`` are null.
+    Each round doubles the distance that every message looks back, so a chain of a thousand takes ten.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [canonical({"role": role, "text": text}) for role, text in zip(batch.column("role").to_pylist(), batch.column("text").to_pylist(), strict=True)]
-            empty = pa.nulls(len(batch), pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("conv_id"), batch.column("turn"), pa.nulls(len(batch), pa.int32()), empty, pa.array(made, pa.string()), empty],
-                                             ["conv_id", "turn", "step", "call_id", "message", "problem"])
-
-    kinds = dict(turns.dtypes)
-    schema = f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, step int, call_id string, message string, problem string"
-    return turns.select("conv_id", "turn", "role", "text").mapInArrow(run, schema)
-
-
-def _steps(calls: DataFrame) -> DataFrame:
-    """``conv_id, call_id, step``: one more than the highest step of the calls that a call needs; only calls that can be placed."""
-    needs = stored(calls.select("conv_id", "call_id", F.explode("needs").alias("need")).distinct(), "needs")
-    waiting = needs.select("conv_id", "call_id").distinct()
-    placed = stored(calls.select("conv_id", "call_id").distinct().join(waiting, ["conv_id", "call_id"], "left_anti").withColumn("step", F.lit(0)), "placed")
-    while True:
-        open_needs = needs.join(placed.select("conv_id", "call_id"), ["conv_id", "call_id"], "left_anti")
-        met = open_needs.join(placed.select("conv_id", F.col("call_id").alias("need"), "step"), ["conv_id", "need"], "left")
-        ready = (met.groupBy("conv_id", "call_id").agg(F.count(F.when(F.col("step").isNull(), 1)).alias("missing"), F.max("step").alias("step"))
-                 .where("missing = 0").select("conv_id", "call_id", (F.col("step") + 1).alias("step")))
-        ready = stored(ready, "ready")
-        if ready.isEmpty():
-            return placed
-        placed = stored(placed.unionByName(ready), "placed")
-
-
-def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """One row per call with its result, place and canonical JSON, and one per result that no call takes.
-
-    ``calls`` has ``conv_id, turn, call_id, name, arguments`` (JSON text) and
-    ``needs`` (ids of calls in the same conversation whose results it uses);
-    ``results`` has ``conv_id, call_id, result``. ``schemas`` gives each tool's
-    JSON schema (``properties`` with types, ``required``). Returns ``conv_id, turn,
-    step, call_id, message, problem``; reading a conversation by ``step, turn,
-    call_id`` puts every call after those it needs.
-
-    ``problem`` is null for a sound call, else the first of: arguments that are
-    no JSON (then ``message`` is null), unknown tool, wrong arguments, no id,
-    repeated id, no result, several results, or needs that are missing or
-    circular (then ``step`` is null). Null arguments count as an empty object. Of
-    several results the smallest text is linked. The others, and results without a
-    call, are rows of their own with a problem, without ``turn`` and ``step``. Other columns are ignored; empty tables give an empty result.
+    open_nodes = stored(nodes.withColumn("step", F.when(F.col("after").isNull(), 0).otherwise(1)), "steps")
+    while not open_nodes.where("after is not null").isEmpty():
+        further = open_nodes.select("chat_id", F.col("message_id").alias("after"), F.col("after").alias("next"), F.col("step").alias("more"))
+        open_nodes = stored(open_nodes.join(further, ["chat_id", "after"], "left").select(
+            "chat_id", "message_id", F.col("next").alias("after"), (F.col("step") + F.coalesce("more", F.lit(0))).alias("step")), "steps")
+    return open_nodes.drop("after")
+
+
+def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+    """One row per tool call with its results, and one per other message or result that answers no call.
+
+    ``messages`` has ``chat_id, message_id`` (unique), ``turn, role, content,
+    tool_calls`` (an array of ``call_id, name, arguments``) and ``tool_call_id``. A
+    result answers the latest earlier call with its id. Returns ``chat_id, turn,
+    message_id, position`` (of the call in its message), ``step``, ``message``
+    (canonical JSON) and ``problem``. Reading a chat by step, turn, message and
+    position puts each call after all that it builds on.
+
+    ``problem`` is null for a sound call, else the first of: arguments that are no
+    JSON (they stay text), unknown tool, arguments against the tool's schema, no id,
+    no result, several results. Null arguments count as an empty object. A message
+    with both text and calls gives a row for each. Other columns are ignored; an
+    empty table gives an empty result.
     """
-    key = ["conv_id", "call_id"]
-    calls = calls.select(*key, "turn", "name", "arguments", "needs")
-    # Results without a full key belong to no call, so they are dealt out by their text.
-    loose = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), F.xxhash64("result"))
-    order = Window.partitionBy(*key, loose).orderBy(F.col("result").asc_nulls_last())
-    answers = results.select(*key, "result", F.row_number().over(order).alias("place"), F.lead(F.lit(True), 1, False).over(order).alias("more"))
-    times = calls.groupBy(*key).agg(F.count(F.lit(1)).alias("times"))
-    linked = calls.drop("needs").join(times, key, "left").join(_steps(calls.where("call_id is not null and conv_id is not null")), key, "left")
-    linked = linked.withColumns({"called": F.lit(True), "place": F.when(F.col("times") > 0, 1)}).join(answers, [*key, "place"], "full")
-    problem = (F.when(F.col("called").isNull(), "result is linked to no call").when(F.col("call_id").isNull() | F.col("conv_id").isNull(), "no id").when(F.col("times") > 1, "repeated id")
-               .when(F.col("more").isNull(), "no result").when(F.col("more"), "several results")
-               .when(F.col("step").isNull(), "needs are missing or circular"))
-    kinds = dict(linked.dtypes)
-    schema = f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, step int, call_id string, message string, problem string"
-    return linked.withColumn("problem", problem).mapInArrow(_messages(schemas), schema)
+    calls = messages.select("chat_id", "turn", "message_id", F.posexplode("tool_calls").alias("position", "call")).where("call is not null").select(
+        "chat_id", "turn", "message_id", "position", "call.*", F.struct("turn", "message_id", "position").alias("use"))
+    results = messages.where("tool_call_id is not null").select("chat_id", "turn", "message_id", F.col("tool_call_id").alias("call_id"), "role", "content")
+    uses = calls.where("call_id is not null").select("chat_id", "call_id", "turn", "message_id", F.lit(1).alias("kind"), "use")
+    asked = results.select("chat_id", "call_id", "turn", "message_id", F.lit(0).alias("kind"), F.lit(None).cast(uses.schema["use"].dataType).alias("use"))
+    used = highest_so_far(uses.unionByName(asked), ["chat_id", "call_id"], ["turn", "message_id", "kind"], "use", "latest").where("kind = 0")
+    linked = stored(results.join(used.select("chat_id", "message_id", "latest"), ["chat_id", "message_id"]), "results")
+    answers = linked.where("latest is not null").groupBy("chat_id", "call_id", F.col("latest").alias("use")).agg(
+        F.array_sort(F.collect_list(F.struct("turn", "message_id", "content"))).alias("found"))
+
+    # What each calling message can build on: the latest calling message answered before it.
+    callers = calls.select("chat_id", "turn", "message_id").distinct()
+    answered = linked.where("latest is not null").select("chat_id", "turn", "message_id", F.lit(1).alias("kind"), F.struct("latest.turn", "latest.message_id").alias("caller"))
+    events = callers.select("chat_id", "turn", "message_id", F.lit(0).alias("kind"), F.lit(None).cast(answered.schema["caller"].dataType).alias("caller")).unionByName(answered)
+    before = highest_so_far(events, ["chat_id"], ["turn", "message_id", "kind"], "caller", "after").where("kind = 0")
+    steps = chain_steps(before.select("chat_id", "message_id", F.col("after.message_id").alias("after")))
+
+    none = lambda kind: F.lit(None).cast(kind)
+    call = lambda arguments, name: F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), name.alias("name"))
+    place = ["chat_id", "turn", "message_id"]
+    called = calls.join(answers, ["chat_id", "call_id", "use"], "left").join(steps, ["chat_id", "message_id"]).select(
+        *place, "position", "step", F.lit("call").alias("kind"), none("string").alias("role"), none("string").alias("content"), call(F.col("arguments"), F.col("name")).alias("call"),
+        F.coalesce("found.content", F.array().cast("array<string>")).alias("results"))
+    loose = linked.where("latest is null").select(
+        *place, none("int").alias("position"), none("int").alias("step"), F.lit("result").alias("kind"), "role", none("string").alias("content"),
+        call(none("string"), none("string")).alias("call"), F.array("content").alias("results"))
+    plain = messages.where("tool_call_id is null and (content is not null or coalesce(size(filter(tool_calls, c -> c is not null)), 0) <= 0)").select(
+        *place, none("int").alias("position"), none("int").alias("step"), F.lit("message").alias("kind"), "role", "content",
+        none(called.schema["call"].dataType).alias("call"), none("array<string>").alias("results"))
+    kinds = dict(messages.dtypes)
+    schema = f"chat_id {kinds['chat_id']}, turn {kinds['turn']}, message_id {kinds['message_id']}, position int, step int, message string, problem string"
+    return called.unionByName(loose).unionByName(plain).mapInArrow(_written(schemas), schema)
+
+
+def linked_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """The calls and messages of ``chat_messages`` as canonical JSON."""
+    return link_tool_calls(read_table(spark, folder, "chat_messages"), WEATHER_TOOLS)
