@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aguacero.operators import cleaning, enrichment, exploration, history, models, quality, summaries
+from aguacero.operators import chats, cleaning, enrichment, exploration, history, models, quality, summaries
 from aguacero.plans import archive, etl, load_files, merge, refresh
 from aguacero.plans.storage import join_path, output_folder, write_version
 from aguacero.sources import csv_text, payloads, requests, sinks, tables
@@ -502,3 +502,8 @@ def warehouse_load_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     results = {"daily": daily, "monthly": summaries.monthly_summary(daily, ordered=False), "seasonal": summaries.seasonal_summary(daily, ordered=False)}
     load_files.write_load_files(spark, results, join_path(folder, "load"))
     return load_files.read_load_files(spark, join_path(folder, "load"), "daily")
+
+
+def tool_calls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every tool call of the assistant's chats with the results that answer it."""
+    return chats.tool_calls(read_table(spark, sf_dir, "chat_messages"))

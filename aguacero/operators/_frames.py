@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,3 +39,18 @@ def attach(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
         cond = c if cond is None else cond & c
     joined = df.join(renamed, cond, "left")
     return joined.drop(*[f"__key_{k}" for k in keys])
+
+
+def highest_so_far(events: DataFrame, keys: Sequence[str], place: Sequence[str], value: str, name: str, stretch: int = 4096) -> DataFrame:
+    """``events`` with ``name``, the greatest ``value`` of its group up to each row in order of ``place``.
+
+    The first column of ``place`` is a number. Each stretch of it is a window of its
+    own, and what earlier stretches reach is joined to it, so a group of any length
+    is spread over many tasks.
+    """
+    cut = events.withColumn("__stretch", F.floor(F.col(place[0]) / stretch))
+    tops = cut.groupBy(*keys, "__stretch").agg(F.max(value).alias("__top"))
+    earlier = Window.partitionBy(*keys).orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
+    reached = tops.select(*keys, "__stretch", F.max("__top").over(earlier).alias("__reached"))
+    inside = F.max(value).over(Window.partitionBy(*keys, "__stretch").orderBy(*place).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return cut.withColumn("__inside", inside).join(reached, [*keys, "__stretch"]).withColumn(name, F.greatest("__inside", "__reached")).drop("__stretch", "__inside", "__reached")
