@@ -54,3 +54,14 @@ def highest_so_far(events: DataFrame, keys: Sequence[str], place: Sequence[str],
     reached = tops.select(*keys, "__stretch", F.max("__top").over(earlier).alias("__reached"))
     inside = F.max(value).over(Window.partitionBy(*keys, "__stretch").orderBy(*place).rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return cut.withColumn("__inside", inside).join(reached, [*keys, "__stretch"]).withColumn(name, F.greatest("__inside", "__reached")).drop("__stretch", "__inside", "__reached")
+
+
+def dated(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows that have a date.
+
+    A plain condition would move below the removal of duplicates, but only for the
+    rows and not for their medians, and the input would be read and shuffled once
+    for each. One that counts as random stays where it is.
+    """
+    never = F.lit(float("-inf"))
+    return cleaned.where(F.coalesce(F.unix_date("date") + F.rand(0), never) > never)

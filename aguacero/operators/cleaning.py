@@ -61,6 +61,19 @@ def group_medians(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     )
 
 
+def counted_medians(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """As :func:`group_medians`, from how often each value occurs.
+
+    Values are counted before and after the shuffle, which deals them out by value.
+    So the task that finds a group's medians gets one row per distinct value, not a
+    map of values from every task that read the group.
+    """
+    cells = F.array(*[F.struct(F.lit(i).alias("__column"), F.col(c).cast("double").alias("__value")) for i, c in enumerate(columns)])
+    counts = df.select(*keys, F.inline(cells)).where("__value is not null").groupBy(*keys, "__column", "__value").agg(F.count(F.lit(1)).alias("__n"))
+    return counts.groupBy(*keys).agg(*[F.percentile(F.when(F.col("__column") == i, F.col("__value")), 0.5, F.col("__n")).alias(_MEDIAN.format(c))
+                                       for i, c in enumerate(columns)])
+
+
 def fill_from(df: DataFrame, stats: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Replace NULLs of ``columns`` by the group's ``<column>__median``; columns as doubles."""
     joined = attach(df, stats, keys)
@@ -78,7 +91,8 @@ def impute_median(daily: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     A column NULL in every row of a group stays NULL. Keys are never filled.
     """
     cols = _fill_columns(daily, keys, columns)
-    return fill_from(daily, group_medians(daily, keys, cols, accuracy), keys, cols)
+    medians = counted_medians(daily, keys, cols) if accuracy is None else group_medians(daily, keys, cols, accuracy)
+    return fill_from(daily, medians, keys, cols)
 
 
 def clean_daily(daily: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aguacero.functions.labels import season_rank
-from aguacero.operators._frames import attach
+from aguacero.operators._frames import attach, dated
 from aguacero.sources.tables import DAILY_NUMERIC, DEFAULT_KEYS
 
 _VALUE = "temperature_2m_mean"
@@ -108,7 +108,7 @@ def first_days(clean: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, n: int = 10
         F.col("date").asc(), *[F.col(m).asc_nulls_first() for m in measures]
     )
     return (
-        clean.where(F.col("date").isNotNull())
+        dated(clean)
         .withColumn("pos", F.row_number().over(w))
         .where(F.col("pos") <= n)
         .select(*keys, F.col("pos").cast("int").alias("pos"), "date", *measures)
@@ -138,7 +138,7 @@ def season_order(seasonal: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Dat
 def temperature_series(clean: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Per group, dated rows' mean temperature in date order, filled values included."""
     return (
-        clean.where(F.col("date").isNotNull())
+        dated(clean)
         .select(*keys, "date", _VALUE)
         .orderBy(*keys, "date")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aguacero.functions.labels import season
 from aguacero.functions.rounding import EXACT, HALF_EVEN, exact, exact_extreme, exact_mean, exact_sum
-from aguacero.operators._frames import attach
+from aguacero.operators._frames import attach, dated
 from aguacero.sources.tables import DEFAULT_KEYS
 
 
@@ -85,7 +85,7 @@ def seasonal_rain_mix(enriched: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -
 
 def climatology_anomaly(enriched: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Each dated day's mean temperature minus its group's mean for that calendar month."""
-    days = enriched.where(F.col("date").isNotNull() & F.col("temperature_2m_mean").isNotNull())
+    days = dated(enriched).where(F.col("temperature_2m_mean").isNotNull())
     clim = month_of_year_mean(enriched, keys).withColumnRenamed("temp_mean", "climatology")
     joined = attach(days.select(*keys, "date", "month", "temperature_2m_mean"), clim, [*keys, "month"])
     return joined.select(

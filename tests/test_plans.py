@@ -48,7 +48,8 @@ def test_recommended_conf_scales_partitions():
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
-@pytest.mark.parametrize("name", ["monthly_summary", "latest_months", "rainy_day_count", "month_of_year_mean", "yearly_precipitation"])
+@pytest.mark.parametrize("name", ["monthly_summary", "latest_months", "rainy_day_count", "month_of_year_mean", "yearly_precipitation", "first_days", "temperature_series",
+                                  "climatology_anomaly", "monthly_anomaly"])
 def test_dated_summaries_read_their_input_once(spark, sf0001, name):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
