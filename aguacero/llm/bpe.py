@@ -127,18 +127,20 @@ def _assemble(kind: str, spelled: list[bytes] | None):
         ids = np.frombuffer(b"".join(words["ids"].to_pylist()), kind).astype(np.int32)
         order = np.argsort(places)
         starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
-        out, decoded = [], []
         if spelled is not None:
             ends, joined = join_slices(ids, starts, sizes)
             bounds, joined = ends.tolist(), list(map(spelled.__getitem__, joined.tolist()))
             known = [b"".join(joined[a:b]) for a, b in pairwise(bounds)]
             del joined, bounds
-        for text in map(_unpacked, texts["words"].to_pylist()):
-            out.append(join_slices(ids, starts[text], sizes[text])[1])
+        parts = []
+        for part in texts.to_batches(max_chunksize=256):  # texts and ids of few rows are held twice at a time
+            numbers = [_unpacked(packed) for packed in part.column("words").to_pylist()]
+            columns = {"doc_id": part.column("id"), "ids": pa.array([join_slices(ids, starts[text], sizes[text])[1] for text in numbers], pa.list_(pa.int32()))}
             if spelled is not None:
-                decoded.append(b"".join(map(known.__getitem__, text.tolist())).decode(errors="replace"))
-        columns = {"doc_id": texts["id"], "ids": pa.array(out, pa.list_(pa.int32()))}
-        return pa.table(columns | ({} if spelled is None else {"text": pa.array(decoded, pa.string())}))
+                columns["text"] = pa.array([b"".join(map(known.__getitem__, text.tolist())).decode(errors="replace") for text in numbers], pa.string())
+            parts.append(pa.RecordBatch.from_pydict(columns))
+        kinds = [("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), *[("text", pa.string())] * (spelled is not None)]
+        return pa.Table.from_batches(parts, pa.schema(kinds))
 
     return run
 
