@@ -166,5 +166,7 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
 
 
 def linked_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """The calls and messages of ``chat_messages`` as canonical JSON."""
-    return link_tool_calls(read_table(spark, folder, "chat_messages"), WEATHER_TOOLS)
+    """All chats as canonical JSON: ``chat_messages``, and ``conversations``, whose turns call no tools and have no message id."""
+    chats = read_table(spark, folder, "chat_messages").select("chat_id", "message_id", F.col("turn").cast("long").alias("turn"), "role", "content", "tool_calls", "tool_call_id")
+    turns = read_table(spark, folder, "conversations").select(F.col("conv_id").alias("chat_id"), "turn", "role", F.col("text").alias("content"))
+    return link_tool_calls(chats.unionByName(turns, allowMissingColumns=True), WEATHER_TOOLS)

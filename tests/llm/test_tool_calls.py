@@ -102,4 +102,5 @@ def test_whole_table(spark, sf001):
     made = linked_chats(spark, sf001)
     calls = spark.read.parquet(f"{sf001}/chat_messages.parquet").selectExpr("explode(tool_calls) as c").where("c is not null").count()
     assert made.where("position is not null").count() == calls
+    assert made.where("message_id is null").count() == spark.read.parquet(f"{sf001}/conversations.parquet").count()
     assert made.where("position is not null and problem is null").count() > calls / 2
