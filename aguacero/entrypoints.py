@@ -504,6 +504,25 @@ def warehouse_load_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_files.read_load_files(spark, join_path(folder, "load"), "daily")
 
 
+def dry_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per location, the spells of consecutive days without rain, after the latest landed values."""
+    return history.dry_spells(_obs(spark, sf_dir))
+
+
+def value_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of each location-day's values with the time it was valid, stored as a table."""
+    return write_version(history.value_history(_obs(spark, sf_dir)), _folder(spark, sf_dir, "value_history"))
+
+
+def warehouse_changes(spark: SparkSession, sf_dir: str, run_id: int | None = None) -> DataFrame:
+    """The inserts and updates that one run, by default the last, brings to the daily table; written as load files too."""
+    folder, obs = _folder(spark, sf_dir, "warehouse_changes"), _obs(spark, sf_dir)
+    run_id = obs.agg(F.max("run_id")).first()[0] if run_id is None else run_id
+    changes = write_version(history.changes_of_run(obs, run_id), join_path(folder, "changes"))
+    load_files.write_load_files(spark, {"changes": changes}, join_path(folder, "load"))
+    return changes
+
+
 def tool_calls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every tool call of the assistant's chats with the results that answer it."""
     return chats.tool_calls(read_table(spark, sf_dir, "chat_messages"))

@@ -86,6 +86,56 @@ def revision_lag(observations: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     )
 
 
+def _differ(one: str, other: str):
+    """Whether two structs differ in a stored measure, NULL equal to NULL."""
+    return reduce(or_, [~F.col(f"{one}.{m}").eqNullSafe(F.col(f"{other}.{m}")) for m in STORED_MEASURES])
+
+
+def value_history(observations: DataFrame) -> DataFrame:
+    """Each location-day's values over time: one row per version, valid from its landing to the next version's.
+
+    Rows landed at one time count as the upsert into the current table would take
+    them. A landing that repeats the values before it makes no version; values that
+    return later do. Undated rows are left out, and the last version has no end.
+    """
+    landings = latest_per_day(landed_rows(observations), ("run_id",), ("location_id", "loaded_at"))
+    in_order = Window.partitionBy("location_id", "date").orderBy("loaded_at")
+    measures = F.struct(*STORED_MEASURES)
+    versions = landings.withColumn("__before", F.lag(measures).over(in_order)).where(~measures.eqNullSafe(F.col("__before")))
+    return versions.select("location_id", "date", *STORED_MEASURES, "run_id", F.col("loaded_at").alias("valid_from"),
+                           F.lead("loaded_at").over(in_order).alias("valid_to"))
+
+
+def changes_of_run(observations: DataFrame, run_id: int | None) -> DataFrame:
+    """What one run's rows change in the current daily table: the location-days to insert or update, with their values.
+
+    The table with the run and the table without it come from one aggregation. A
+    run whose values were there already, or are outdated by later landings, changes nothing.
+    """
+    row = F.struct("loaded_at", "run_id", *STORED_MEASURES)
+    others = ~F.col("run_id").eqNullSafe(F.lit(run_id).cast("long"))
+    days = landed_rows(observations).groupBy("location_id", "date").agg(F.max(row).alias("after"), F.max(F.when(others, row)).alias("before"))
+    new = F.col("before").isNull()
+    return days.where(new | _differ("after", "before")).select(
+        "location_id", "date", F.when(new, "insert").otherwise("update").alias("action"), *[F.col(f"after.{m}").alias(m) for m in STORED_MEASURES])
+
+
+def dry_spells(observations: DataFrame) -> DataFrame:
+    """Per location, the longest possible runs of consecutive days without rain.
+
+    Days have their latest landed value. Trace amounts are rain. A day without a row
+    or without a value ends a spell.
+    """
+    dry = latest_per_day(landed_rows(observations)).where(F.col("precipitation_sum") <= 0)
+    place = F.row_number().over(Window.partitionBy("location_id").orderBy("date"))
+    return (
+        dry.select("location_id", "date", (F.unix_date("date") - place).alias("__spell"))
+        .groupBy("location_id", "__spell")
+        .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).cast("int").alias("days"))
+        .drop("__spell")
+    )
+
+
 def duplicate_places(locations: DataFrame, observations: DataFrame) -> DataFrame:
     """Places registered again under a greater id, with the id to keep and the stored rows and shared days.
 

@@ -3,8 +3,7 @@
 Checks come as rows of a rules table (``rule_id, model, column_name, check_name,
 accepted_values``). The rules are few and fixed, so they are read once on the
 driver to shape the plan; the data itself is only aggregated on executors. All
-``not_null`` and ``accepted_values`` rules of one model share a single
-aggregation pass; each ``unique`` rule is a two-level aggregation with map-side
+rules of one model share a single pass: a two-level aggregation with map-side
 combining, so one large group is split by value before it is counted.
 """
 
@@ -45,13 +44,34 @@ def _validate(models: dict[str, DataFrame], rules: Sequence[Row]) -> None:
             raise RuleError(f"rule {r['rule_id']}: model {r['model']!r} has no column {r['column_name']!r}")
 
 
-def _failure_expr(r: Row):
-    c = F.col(r["column_name"])
-    if r["check_name"] == NOT_NULL:
-        return F.count_if(c.isNull())
-    values = list(r["accepted_values"] or [])
-    outside = ~c.isin(*values) if values else F.lit(True)
-    return F.count_distinct(F.when(outside, c))
+def _count_failures(df: DataFrame, rules: Sequence[Row], keys: Sequence[str]) -> DataFrame:
+    """One row per group with the failures of each rule of a model, from one pass over its rows.
+
+    A row counts once for its NULLs, and once more under each column whose values a
+    rule compares. Equal values are counted together before anything is shuffled.
+    """
+    columns = {r["column_name"] for r in rules if r["check_name"] == NOT_NULL}
+    compared = sorted({r["column_name"] for r in rules if r["check_name"] != NOT_NULL})
+    nulls = {c: f"__null_{i}" for i, c in enumerate(sorted(columns))}
+    values = {c: f"__value_{i}" for i, c in enumerate(compared)}
+    part = F.col("__part")
+    uses = F.array_compact(F.array(F.lit(-1), *[F.when(F.col(c).isNotNull(), F.lit(i)) for i, c in enumerate(compared)]))
+    rows = df.select(*keys, F.explode(uses).alias("__part"), *[F.col(c).isNull().alias(n) for c, n in nulls.items()],
+                     *[F.col(c).alias(v) for c, v in values.items()])
+    own = rows.withColumns({v: F.when(part == i, F.col(v)) for i, v in enumerate(values.values())}) if values else rows
+    counted = own.groupBy(*keys, "__part", *values.values()).agg(
+        F.count(F.lit(1)).alias("__n"), *[F.count_if((part == -1) & F.col(n)).alias(n) for n in nulls.values()])
+
+    def failures(r: Row):
+        if r["check_name"] == NOT_NULL:
+            return F.coalesce(F.sum(nulls[r["column_name"]]), F.lit(0))
+        here = part == compared.index(r["column_name"])
+        if r["check_name"] == UNIQUE:
+            return F.count_if(here & (F.col("__n") > 1))
+        accepted = list(r["accepted_values"] or [])
+        return F.count_if(here & ~F.col(values[r["column_name"]]).isin(*accepted) if accepted else here)
+
+    return counted.groupBy(*keys).agg(*[failures(r).alias(f"__r{r['rule_id']}") for r in rules])
 
 
 def _per_rule_rows(wide: DataFrame, keys: Sequence[str], ids: Sequence[int]) -> DataFrame:
@@ -68,37 +88,19 @@ def evaluate(models: dict[str, DataFrame], rules: Sequence[Row],
 
     A group appears for a rule when it has at least one row in the rule's model.
     ``aligned`` maps a model to another that holds each of its rows exactly once
-    with the shared columns unchanged; row-wise rules (``not_null``,
-    ``accepted_values``) on such a model are evaluated in the other model's
-    aggregation, so both are checked in one pass over the data. Returns None
-    when there is no rule.
+    with the shared columns unchanged; rules on such columns are evaluated with
+    the other model's, so both are checked in one pass over the data. Returns
+    None when there is no rule.
     """
     _validate(models, rules)
     aligned = aligned or {}
     by_model: dict[str, list[Row]] = defaultdict(list)
     for r in rules:
         target = aligned.get(r["model"])
-        row_wise = r["check_name"] != UNIQUE
-        if row_wise and target in models and r["column_name"] in models[target].columns:
-            by_model[target].append(r)
-        else:
-            by_model[r["model"]].append(r)
-    parts: list[DataFrame] = []
-    for name, model_rules in by_model.items():
-        df = models[name]
-        single = [r for r in model_rules if r["check_name"] != UNIQUE]
-        if single:
-            wide = df.groupBy(*keys).agg(*[_failure_expr(r).alias(f"__r{r['rule_id']}") for r in single])
-            parts.append(_per_rule_rows(wide, keys, [r["rule_id"] for r in single]))
-        for r in model_rules:
-            if r["check_name"] != UNIQUE:
-                continue
-            c = r["column_name"]
-            counted = df.groupBy(*keys, c).agg(F.count(F.lit(1)).alias("__n"))
-            per_group = counted.groupBy(*keys).agg(
-                F.count_if(F.col(c).isNotNull() & (F.col("__n") > 1)).alias("failures")
-            )
-            parts.append(per_group.select(F.lit(r["rule_id"]).cast("int").alias("rule_id"), *keys, "failures"))
+        shared = target in models and r["column_name"] in models[target].columns
+        by_model[target if shared else r["model"]].append(r)
+    parts = [_per_rule_rows(_count_failures(models[name], found, keys), keys, [r["rule_id"] for r in found])
+             for name, found in by_model.items()]
     if not parts:
         return None
     out = parts[0]

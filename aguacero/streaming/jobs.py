@@ -7,8 +7,8 @@ restart neither lose nor repeat input:
 
 * parsed rows and quarantines are written to a folder named after the batch id,
   overwritten if the batch is replayed;
-* aggregations keep their state in the checkpoint and write the complete result of
-  each batch to a new folder;
+* aggregations keep their state in the checkpoint and write the groups that a batch
+  changed in the same way; the table takes them over once per run;
 * upserts merge each batch into the current table with an idempotent rule.
 """
 
@@ -94,10 +94,31 @@ def _read_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("basePath", root).parquet(join_path(root, "batch=*")).drop("batch")
 
 
-def _replace_with(result_fn: Callable[[DataFrame], DataFrame], path: str):
+def _keep_current(spark: SparkSession, groups: DataFrame, result: Callable[[DataFrame], DataFrame],
+                  keys: list[str], folder: str, name: str) -> DataFrame:
+    """Run a streamed aggregation and return its table, one row per ``keys``.
+
+    A batch writes only the groups that it changed. At the end of the run the table
+    takes over each group's newest row; a stopped run's batches are taken over by the next.
+    """
+    changes, table = join_path(folder, "changes"), join_path(folder, name)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_version(result_fn(batch), path)
-    return handle
+        result(batch).write.mode("overwrite").parquet(_batch_folder(changes, batch_id))
+
+    _run(groups, handle, join_path(folder, "_checkpoint"), "update")
+    rows = spark.read.option("basePath", changes).parquet(join_path(changes, "batch=*")).withColumn("batch", F.col("batch").cast("long"))
+    before = latest_version(spark, table)
+    if before is not None:
+        stored = spark.read.parquet(before)
+        taken = stored.agg(F.max("batch")).first()[0]
+        rows = rows if taken is None else rows.where(F.col("batch") > taken)
+        if rows.isEmpty():
+            return stored.drop("batch")
+        rows = stored.unionByName(rows)
+    values = [c for c in rows.columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+    return write_version(newest.select(*keys, "newest.*"), table).drop("batch")
 
 
 def stream_monthly_summary(spark: SparkSession, observations: DataFrame, folder: str) -> DataFrame:
@@ -105,7 +126,7 @@ def stream_monthly_summary(spark: SparkSession, observations: DataFrame, folder:
 
     Partial sums (exact decimals), counts and extremes live in the streaming
     state, one entry per location and month; no row is dropped for lateness. Each
-    micro-batch rounds the complete state and rewrites the summary table.
+    micro-batch rounds and writes only the months that it changed.
     """
     keys = list(DEFAULT_KEYS)
     enriched = enriched_model(staging_model(daily_rows(observations)))
@@ -129,9 +150,7 @@ def stream_monthly_summary(spark: SparkSession, observations: DataFrame, folder:
             round_ratio(F.col("s_sun"), F.col("n_sun"), HALF_AWAY).alias("horas_sol_media"),
         )
 
-    path = join_path(folder, "monthly_summary")
-    _run(state, _replace_with(finish, path), join_path(folder, "_checkpoint"), "complete")
-    return spark.read.parquet(latest_version(spark, path))
+    return _keep_current(spark, state, finish, [*keys, "year", "month", "month_name"], folder, "monthly_summary")
 
 
 def stream_quality_counts(spark: SparkSession, observations: DataFrame, folder: str) -> DataFrame:
@@ -144,9 +163,7 @@ def stream_quality_counts(spark: SparkSession, observations: DataFrame, folder:
         *missing,
         F.sum(nan_cells).cast("long").alias("nan_values"),
     )
-    path = join_path(folder, "quality_counts")
-    _run(counts, _replace_with(lambda df: df, path), join_path(folder, "_checkpoint"), "complete")
-    return spark.read.parquet(latest_version(spark, path))
+    return _keep_current(spark, counts, lambda df: df, ["location_id"], folder, "quality_counts")
 
 
 def stream_latest_daily(spark: SparkSession, observations: DataFrame, folder: str) -> DataFrame:

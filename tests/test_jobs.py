@@ -273,6 +273,24 @@ def test_monthly_stream_resumes_with_late_rows(spark, sf0001, scratch):
     assert_same_rows(got.toPandas(), entrypoints.monthly_mart(spark, sf0001).toPandas())
 
 
+def test_monthly_stream_writes_only_changed_months(spark, sf0001, scratch):
+    obs = _obs(spark, sf0001).where("date is not null")
+    place = obs.agg(F.min("location_id")).first()[0]
+    src, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    table = os.path.join(src, "observations.parquet")
+    obs.where(F.col("location_id") != place).coalesce(1).write.parquet(table)
+    first = streams.stream_monthly_summary(spark, streams.file_stream(spark, src, "observations", obs.schema), out)
+    before = first.toPandas()
+    obs.where(F.col("location_id") == place).coalesce(1).write.mode("append").parquet(table)
+    got = streams.stream_monthly_summary(spark, streams.file_stream(spark, src, "observations", obs.schema), out)
+    changed = spark.read.parquet(os.path.join(out, "changes")).where("batch = 1")
+    assert [r.location_id for r in changed.select("location_id").distinct().collect()] == [place]
+    assert_same_rows(first.toPandas(), before)
+    assert_same_rows(got.toPandas(), entrypoints.monthly_mart(spark, sf0001).toPandas())
+    again = streams.stream_monthly_summary(spark, streams.file_stream(spark, src, "observations", obs.schema), out)
+    assert_same_rows(again.toPandas(), got.toPandas())
+
+
 def test_scheduled_refresh_twice_gives_the_same_report(spark, sf0001, scratch):
     pl = read_table(spark, sf0001, "payloads")
     rules = read_table(spark, sf0001, "quality_rules")

@@ -110,3 +110,19 @@ def test_aligned_evaluation_gives_the_same_report(spark, rules):
     plain = quality.quality_report(built, rules).orderBy("rule_id").collect()
     merged = quality.quality_report(built, rules, aligned=models.ROW_ALIGNED).orderBy("rule_id").collect()
     assert plain == merged
+
+
+def test_each_model_is_read_once_for_all_its_rules(spark, rules, scratch):
+    dirty_daily(spark).write.parquet(f"{scratch}/daily")
+    report = quality.quality_report(models.build_all(spark.read.parquet(f"{scratch}/daily")), rules, aligned=models.ROW_ALIGNED)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3  # staging is checked with the intermediate model
+
+
+def test_rules_on_the_key_and_on_equal_columns(spark):
+    df = spark.createDataFrame([(1, "a", 1.0), (1, "a", None), (1, "b", 2.0), (2, None, 2.0)], "location_id BIGINT, c STRING, d DOUBLE")
+    wanted = [(1, "m", "location_id", "unique", None), (2, "m", "c", "unique", None), (3, "m", "c", "accepted_values", None),
+              (4, "m", "c", "accepted_values", ["b"]), (5, "m", "d", "not_null", None), (6, "m", "location_id", "not_null", None), (7, "m", "c", "not_null", None)]
+    found = quality.evaluate({"m": df}, quality.load_rules(spark.createDataFrame(wanted, RULES_SCHEMA))).collect()
+    got = {place: [r.failures for r in sorted(found, key=lambda r: r.rule_id) if r.location_id == place] for place in (1, 2)}
+    assert got == {1: [1, 1, 2, 1, 1, 0, 0], 2: [0, 0, 0, 0, 0, 0, 1]}
