@@ -59,16 +59,16 @@ def distinct_sunshine_hours(observations: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Spread rows over the cluster's cores when they arrive in fewer partitions.
+def spread(df: DataFrame, per_core: int = 2, few: int = 64) -> DataFrame:
+    """Spread the rows of a small table over the cluster's cores.
 
     Heavy per-row work (parsing response bodies or file texts) on a table whose
-    files are small on disk would otherwise run in one or two tasks. Inputs that
-    already have enough partitions are left as they are, so large landings are
-    not shuffled.
+    files are small on disk would otherwise run in one or two tasks. Tables read in
+    ``few`` partitions or more are left as they are, however many cores there are,
+    so large landings are never shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     target = cores * per_core
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= min(target, few):
         return df
     return df.repartition(target)
