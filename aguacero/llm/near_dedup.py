@@ -11,7 +11,9 @@
 3. Within a key, every document is compared with the smallest id only. The
    confirmed links are contracted to components, and then only documents of
    different components are compared with each other, so a group of thousands of
-   copies never gives all its pairs.
+   copies never gives all its pairs. Where a key still holds many documents of
+   different components, such as pages of one template, they are paired by their
+   rarest shingles instead, which loses no pair at the threshold.
 4. Before texts are moved, pairs pass a lossless filter: a parity sketch, whose
    differing bits never outnumber the shingles that only one of both sets has.
 """
@@ -23,10 +25,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aguacero.llm.components import connected_components
+from aguacero.llm.skew import join_by_frequency
 from aguacero.llm.store import stored
 from aguacero.llm.words import mix, run_hashes, word_hashes
 from aguacero.sources.tables import read_table
@@ -35,6 +38,7 @@ SHINGLE = 5
 SIMILARITY = (75, 100)
 CHUNKS, CHUNK, BITS = 10, 4, 16
 SKETCH = 16  # 64-bit words of the parity sketch
+CROWD = 10_000  # comparisons within one key beyond which its documents are paired by rare shingles
 _PARTS = [f"p{i}" for i in range(SKETCH)]
 _MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 31, CHUNKS * CHUNK, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -120,6 +124,40 @@ def _may_be_similar(left: str, right: str):
     return sizes & (bits * (full + most) <= both * (full - most))
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, shingles in enumerate(shingle_sets(batch.column(1))):
+            ids = np.full(len(shingles), batch.column(0)[row].as_py())
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(shingles.view(np.int64))], ["id", "shingle"])
+
+
+def _pairs_by_rare_shingles(crowd: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of ``crowd`` (``id, component, size`` and sketches) in different components that may be similar.
+
+    All sets order their shingles from rare to frequent. Two sets at a similarity
+    of ``s`` share one of the first ``n - 2s / (1 + s) n + 1`` of the smaller one,
+    which has ``n``, and the first ``m - s m + 1`` of the other. What a template
+    gives to all its pages comes last, so pages below the threshold do not meet.
+    """
+    most, full = SIMILARITY
+    shingles = stored(texts.join(crowd.select("id"), "id", "left_semi").mapInArrow(_shingles, "id long, shingle long"), "shingles")
+    uses = stored(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")), "shingle_uses")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("uses", "shingle"))
+    size = F.col("size")
+    first = (join_by_frequency(shingles, uses, "shingle", "uses", "id").select("id", "shingle", "uses", place.alias("place"))
+             .join(crowd.select("id", "component", "size"), "id").where((F.col("place") - 1) * full <= size * (full - most))
+             .where("uses > 1").withColumn("short", (F.col("place") - 1) * (full + most) <= size * (full - most)))
+    shared = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    first = stored(first.join(shared.select("shingle"), "shingle", "left_semi"), "rare_shingles")
+    x, y = first.where("short").alias("x"), first.alias("y")
+    ordered = F.struct("x.size", "x.id") < F.struct("y.size", "y.id")
+    near = F.col("x.size") * full >= F.col("y.size") * most
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & ordered & near)
+    pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().alias("p")
+    return (pairs.join(crowd.alias("x"), F.col("p.a") == F.col("x.id"))
+            .join(crowd.alias("y"), (F.col("p.b") == F.col("y.id")) & _may_be_similar("x", "y")).select("a", "b"))
+
+
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     one, other = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
     return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
@@ -157,14 +195,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labelled = (filed.select("id", "key").join(found, "id", "left")
                 .select("key", "id", F.coalesce("component", "id").alias("component")))
     counts = labelled.groupBy("key", "component").count()
-    mixed = (counts.groupBy("key").agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("parts"))
-             .where("parts > 1").select("key", "main"))
+    mixed = (counts.groupBy("key").agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("parts"),
+                                       F.sum("count").alias("all"), F.max("count").alias("most"))
+             .where("parts > 1").select("key", "main", ((F.col("all") - F.col("most")) * F.col("all") > CROWD).alias("crowded")))
     members = stored(labelled.join(mixed, "key").join(sketches, "id"), "members")
     apart = ((F.col("x.component") != F.col("y.component"))
              & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
-    across = (members.where("component != main").alias("x")
-              .join(members.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & _may_be_similar("x", "y"))
+    few = members.where("not crowded")
+    across = (few.where("component != main").alias("x")
+              .join(few.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & _may_be_similar("x", "y"))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    crowd = members.where("crowded").select("id", "component", "size", *_PARTS).dropDuplicates(["id"])
+    if not crowd.isEmpty():
+        across = across.unionByName(_pairs_by_rare_shingles(stored(crowd, "crowd"), texts)).distinct()
     more = _links(across, texts).unionByName(found.toDF("a", "b"))
     components = connected_components(more)
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from itertools import combinations
 
 import pytest
 
+from aguacero.llm import near_dedup
 from aguacero.llm.components import connected_components
 from aguacero.llm.exact_dedup import exact_duplicates
 from aguacero.llm.near_dedup import near_duplicates
+from aguacero.llm.skew import join_by_frequency
 from aguacero.llm.substring_dedup import remove_repeated_passages
-from tests.llm.rows import SCHEMA, documents
+from tests.llm.rows import SCHEMA, documents, sentence
 
 
 @pytest.fixture(scope="module")
@@ -33,21 +36,55 @@ def test_exact_duplicates_match_grouping_by_text(docs):
     assert {tuple(r) for r in exact_duplicates(docs).collect()} == want
 
 
-def test_near_duplicates_match_all_pairs(docs):
+def _near_groups(rows):
+    """Shingle sets and components of all documents, from comparing every pair."""
     sets = {}
-    for doc_id, text, *_ in documents():
+    for doc_id, text, *_ in rows:
         words = _words(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
         sets[doc_id] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    links = [(a, b) for a, b in combinations(sets, 2)
+             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     component = {i: i for i in sets}
     for _ in sets:
-        for a, b in combinations(sets, 2):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                component[a] = component[b] = min(component[a], component[b])
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return sets, component
+
+
+@pytest.mark.parametrize("crowd", [0, near_dedup.CROWD])
+def test_near_duplicates_match_all_pairs(docs, monkeypatch, crowd):
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
+    sets, component = _near_groups(documents())
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
     assert got == {i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
     assert len(set(component.values())) < len(sets) - 5
 
 
+def test_pages_of_one_template_are_linked_by_their_own_words_only(spark, monkeypatch):
+    rng = random.Random(8)
+    template, rows = sentence(rng, 160), []
+    for page in range(240):
+        own = sentence(rng, 36) if page % 6 else own_of_last[:30] + sentence(rng, 6) if page else sentence(rng, 36)
+        own_of_last = own
+        rows.append((page, " ".join(template + own)))
+    rng.shuffle(rows)
+    paired = []
+    pairs = near_dedup._pairs_by_rare_shingles
+    monkeypatch.setattr(near_dedup, "_pairs_by_rare_shingles", lambda *a: paired.append(pairs(*a)) or paired[-1])
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == _near_groups(rows)[1]
+    assert paired and paired[0].count() < 10 * len(rows)
+
+
+def test_join_by_frequency_deals_a_hot_key_to_slices(spark):
+    rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, 0, id) as k").unionByName(spark.createDataFrame([(9, None)], "id long, k long"))
+    table = rows.where("k is not null and k < 3000").groupBy("k").count()
+    got = join_by_frequency(rows, table, "k", "count", "id")
+    assert got.columns == ["k", "id", "count"]
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, rows.join(table, "k").collect()))
+    assert join_by_frequency(rows, table.limit(0), "k", "count", "id").count() == 0
+
+
 @pytest.mark.parametrize("base", [5, 10])
 def test_repeated_passages_match_a_scan_in_order(docs, base):
     seen, want = set(), {}
