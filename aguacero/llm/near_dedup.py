@@ -38,7 +38,7 @@ SHINGLE = 5
 SIMILARITY = (75, 100)
 CHUNKS, CHUNK, BITS = 10, 4, 16
 SKETCH = 16  # 64-bit words of the parity sketch
-CROWD = 10_000  # comparisons within one key beyond which its documents are paired by rare shingles
+CROWD = 100  # documents outside a key's main component, beyond which the key's are paired by rare shingles
 _PARTS = [f"p{i}" for i in range(SKETCH)]
 _MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 31, CHUNKS * CHUNK, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -196,8 +196,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .select("key", "id", F.coalesce("component", "id").alias("component")))
     counts = labelled.groupBy("key", "component").count()
     mixed = (counts.groupBy("key").agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("parts"),
-                                       F.sum("count").alias("all"), F.max("count").alias("most"))
-             .where("parts > 1").select("key", "main", ((F.col("all") - F.col("most")) * F.col("all") > CROWD).alias("crowded")))
+                                       (F.sum("count") - F.max("count")).alias("outside"))
+             .where("parts > 1").select("key", "main", (F.col("outside") > CROWD).alias("crowded")))
     members = stored(labelled.join(mixed, "key").join(sketches, "id"), "members")
     apart = ((F.col("x.component") != F.col("y.component"))
              & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
